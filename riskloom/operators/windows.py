@@ -153,7 +153,8 @@ class SplitWindow:
         rows = cuts.assign(rows, [F.col(name) for name in self._order]).withColumn("_is_row", F.lit(True))
         if self._delayed:
             effects = checkpoint(self._delayed_effects(rows.where(cuts.heavy.match), cuts))
-            with_effects = rows.drop(*self._delayed).unionByName(effects, allowMissingColumns=True)
+            only_light = {name: F.when(~cuts.heavy.match, F.col(name)) for name in self._delayed}
+            with_effects = rows.withColumns(only_light).unionByName(effects, allowMissingColumns=True)
         else:
             with_effects = rows
         carried = checkpoint(self._carried(with_effects.where(cuts.heavy.match), rows.where(cuts.heavy.match)))

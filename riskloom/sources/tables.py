@@ -22,7 +22,7 @@ class MissingColumnsError(ValueError):
     """The files lack a column that the job cannot do without."""
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class InputTable:
     """A Parquet input. `defaults` gives SQL for the optional columns, `aliases` other accepted names."""
 
