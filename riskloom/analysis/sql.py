@@ -150,7 +150,10 @@ judged AS (
 SELECT rule_name, count(is_fraud) FILTER (hit) AS flagged_count, avg(is_fraud) FILTER (hit) AS flagged_rate,
        count(is_fraud) FILTER (NOT hit) AS other_count, avg(is_fraud) FILTER (NOT hit) AS other_rate,
        flagged_rate / nullif(other_rate, 0) AS lift
-FROM (UNPIVOT judged ON COLUMNS(* EXCLUDE is_fraud) INTO NAME rule_name VALUE hit) GROUP BY rule_name"""
+FROM (SELECT unnest(['late_night', 'high_risk_hour', 'high_risk_amount', 'high_velocity', 'new_merchant',
+                     'only_merchant_visit']) AS rule_name)
+LEFT JOIN (UNPIVOT judged ON COLUMNS(* EXCLUDE is_fraud) INTO NAME rule_name VALUE hit) USING (rule_name)
+GROUP BY rule_name"""
 
 CUSTOMER_PROFILES = f"""
 WITH {TRANSACTIONS}

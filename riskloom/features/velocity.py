@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.features.timeline import RunningSpend, gap_micros, sample_payments, timeline
+from riskloom.features.timeline import PAYMENT_COLUMNS, RunningSpend, gap_micros, sample_payments, timeline
 from riskloom.functions.clock import DAY, HOUR, TICK, micros
 from riskloom.functions.columns import only_with
 from riskloom.operators.skew import KeySample, per_key
@@ -71,7 +71,7 @@ def preceding_in_day(history: SplitWindow) -> Column:
 
 
 def add_trailing_day(transactions: DataFrame) -> DataFrame:
-    """For rows with a customer, add `tx_count_24h`, `amount_sum_24h` and `hours_since_last`.
+    """The labels and payments of rows with a customer, and `tx_count_24h`, `amount_sum_24h` and `hours_since_last`.
 
     This is the analysts' view of a day: the payment itself and the preceding ones that are less
     than 24 hours older. The sum is null if none of them has an amount.
@@ -84,5 +84,5 @@ def add_trailing_day(transactions: DataFrame) -> DataFrame:
         "amount_sum_24h": F.when(amounts > 0, RunningSpend(history).since(RunningSpend(history, delay=DAY))),
         "hours_since_last": gap_micros(history) / HOUR,
     }
-    rows = transactions.where(F.col("customer_id").isNotNull())
+    rows = transactions.where(F.col("customer_id").isNotNull()).select(*PAYMENT_COLUMNS, "is_fraud")
     return history.with_columns(rows, columns, sample_payments(transactions))

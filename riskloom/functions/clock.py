@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import ColumnLike, as_column
+from riskloom.functions.columns import ColumnLike, as_column, using
 
 # Durations in microseconds, the unit of `micros`.
 TICK = 1
@@ -35,8 +35,8 @@ def moment(value: datetime) -> Column:
 
 def micros(time: ColumnLike) -> Column:
     """Microseconds since 1970."""
-    seconds = (as_column(time) - moment(datetime(1970, 1, 1))).cast("decimal(18,6)")
-    return (seconds * SECOND).cast("long")
+    since_epoch = as_column(time) - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return F.call_function("div", since_epoch, F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def date_of(time: ColumnLike) -> Column:
@@ -72,5 +72,4 @@ def parse_iso_time(text: Column) -> Column:
         return local - F.make_dt_interval(hours=part[6], mins=part[7])
 
     parts = F.split(F.regexp_replace(text, _ISO_TIME, _ISO_NUMBERS), " ")
-    # Passing the parts through a lambda matches the pattern once, not once for each part.
-    return F.when(text.rlike(_ISO_TIME), F.transform(F.array(parts), assemble)[0])
+    return F.when(text.rlike(_ISO_TIME), using(parts, assemble))

@@ -18,6 +18,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def using(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """`expression(value)`, with a costly value computed once however often the expression names it."""
+    return F.transform(F.array(value), expression)[0]
+
+
 def flag(condition: Column) -> Column:
     """1 where the condition holds, 0 where it doesn't or is unknown."""
     return F.when(condition, 1).otherwise(0)

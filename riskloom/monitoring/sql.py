@@ -134,4 +134,5 @@ shares AS (
     FROM input_values WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY x))
 SELECT feature, count(*) FILTER (is_training) AS baseline_count, count(*) FILTER (NOT is_training) AS current_count,
        max(abs(gap)) AS ks_distance
-FROM shares GROUP BY feature"""
+FROM (SELECT unnest(['amount', 'transaction_hour', 'seconds_since_last_transaction', 'tx_count_24h']) AS feature)
+LEFT JOIN shares USING (feature) GROUP BY feature"""

@@ -139,3 +139,9 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
     """
     summary = checkpoint(summary)
     return F.broadcast(summary) if summary.count() <= MAX_BROADCAST_ROWS else summary
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a table of few files before costly work on each row. Large tables and streams stay as they are."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)

@@ -6,14 +6,12 @@ import operator
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from riskloom.functions.columns import using
 from riskloom.operators.skew import HeavyKeys, KeySample, key_hash
-from riskloom.session import checkpoint
-
-SLICE = "_slice"
 
 
 @dataclass(frozen=True)
@@ -51,16 +49,16 @@ class Cuts:
         point_type = chosen.schema["point"].dataType
         return cls(heavy, F.sort_array(F.from_json(F.lit(text), ArrayType(point_type))), point_type, size, splits_ties)
 
-    def assign(self, rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-        """Add each row's slice; light keys are all in slice 0."""
+    def slice_of(self, order: Sequence[Column]) -> Column:
+        """The slice of a heavy key's row.
+
+        Rows that tie across several cuts, such as copies of one record, are dealt out at random.
+        Checkpoint the result, so that a retried task sees the same deal.
+        """
         first = self.first_slice_at(order)
         if not self.splits_ties:
-            return rows.withColumn(SLICE, F.when(self.heavy.match, first).otherwise(0))
-        # Rows that tie across several cuts, such as copies of one record, are dealt out at random.
-        # The checkpoint fixes the deal, so that a retried task sees the same one.
-        last = self._count_points(order, operator.le)
-        dealt = first + F.floor(F.rand(1) * (last - first + 1)).cast("int")
-        return checkpoint(rows.withColumn(SLICE, F.when(self.heavy.match, dealt).otherwise(0)))
+            return first
+        return first + F.floor(F.rand(1) * (self._count_points(order, operator.le) - first + 1)).cast("int")
 
     def first_slice_at(self, leading_order: Sequence[Column]) -> Column:
         """The first slice that can hold a row at or after the given leading order values."""
@@ -71,9 +69,12 @@ class Cuts:
         values = [key_hash(self.heavy.keys), *leading_order]
         values += [F.lit(None)] * (len(self.point_type) - len(values))
         position = F.struct(*[value.cast(f.dataType).alias(f.name) for value, f in zip(values, self.point_type)])
+        steps = [2**power for power in range(self.size.bit_length(), -1, -1)]
 
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(precedes(F.get(self.points, passed + step - 1), position), passed + step).otherwise(passed)
+        def search(target: Column) -> Column:
+            def advance(passed: Column, step: Column) -> Column:
+                return F.when(precedes(F.get(self.points, passed + step - 1), target), passed + step).otherwise(passed)
 
-        steps = [2**power for power in range(self.size.bit_length(), -1, -1)]
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+            return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+        return using(position, search)

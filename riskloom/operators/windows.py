@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import ColumnLike, as_column, named
 from riskloom.operators.skew import KeySample
-from riskloom.operators.slices import SLICE, Cuts
+from riskloom.operators.slices import Cuts
 from riskloom.session import checkpoint
 
+_SLICE = "_slice"
 _START = Window.unboundedPreceding
 _Over = Callable[[str, WindowSpec], Column]
 
@@ -97,19 +98,27 @@ class SplitWindow:
         """Add `columns` to `rows`.
 
         `sample` may come from any cheaper table with like keys and order values, such as the scan
-        behind `rows`. Without one, `rows` are checkpointed and sampled.
+        behind `rows`. Without one, `rows` are checkpointed and sampled. If there are heavy keys,
+        `rows` are read once for those and once for the others.
         """
         if sample is None:
             rows = checkpoint(rows)
             sample = KeySample.of(rows)
-        inputs = {name: measure.value for name, measure in self._measures.items()}
-        prepared = rows.withColumns({**self._order, **inputs})
-        if heavy := sample.heavy(self._keys):
-            delays = {measure.delay for measure in self._delayed.values()}
-            evaluated = self._evaluate_in_slices(prepared, Cuts.choose(sample, heavy, [*self._order.values()], delays))
-        else:
-            evaluated = self._evaluate(prepared, self._keys)
-        return evaluated.withColumns(dict(columns)).drop(*self._order, *self._measures, *self._overall)
+
+        def finish(evaluated: DataFrame) -> DataFrame:
+            return evaluated.withColumns(dict(columns)).drop(*self._order, *self._measures, *self._overall)
+
+        rows, heavy = rows.withColumns(self._order), sample.heavy(self._keys)
+        light_rows = rows.where(~heavy.match) if heavy else rows
+        light = finish(self._evaluate(light_rows.withColumns(self._inputs), self._keys, self._overall))
+        if not heavy:
+            return light
+        cuts = Cuts.choose(sample, heavy, [*self._order.values()], {m.delay for m in self._delayed.values()})
+        return light.unionByName(finish(self._evaluate_in_slices(rows.where(heavy.match), cuts)))
+
+    @property
+    def _inputs(self) -> dict[str, Column]:
+        return {name: measure.value for name, measure in self._measures.items()}
 
     @property
     def _delayed(self) -> dict[str, _Measure]:
@@ -137,69 +146,69 @@ class SplitWindow:
         nearest = _nearest(direction)
         return self._register(_Measure(as_column(value), nearest, at_slice_edge, nearest, F.coalesce))
 
-    def _evaluate(self, rows: DataFrame, partition: Sequence[str]) -> DataFrame:
+    def _evaluate(self, rows: DataFrame, partition: Sequence[str], overall: Mapping[str, Column]) -> DataFrame:
         """Replace each measure's input column by its result within `partition`."""
         by_position = Window.partitionBy(*partition).orderBy(*self._order)
         by_first_value = Window.partitionBy(*partition).orderBy("_order_0")
         whole = by_position.rowsBetween(_START, Window.unboundedFollowing)
         # Spark plans windows in the order they are named, and the finer sort serves both.
-        results = {name: aggregate.over(whole) for name, aggregate in self._overall.items()}
+        results = {name: aggregate.over(whole) for name, aggregate in overall.items()}
         results |= {name: m.over_rows(name, by_position) for name, m in self._measures.items() if m.delay is None}
         results |= {name: m.over_rows(name, by_first_value) for name, m in self._delayed.items()}
         kept = [f"`{name}`" for name in rows.columns if name not in results]
         return rows.select(*kept, *named(results))
 
     def _evaluate_in_slices(self, rows: DataFrame, cuts: Cuts) -> DataFrame:
-        rows = cuts.assign(rows, [F.col(name) for name in self._order]).withColumn("_is_row", F.lit(True))
-        if self._delayed:
-            effects = checkpoint(self._delayed_effects(rows.where(cuts.heavy.match), cuts))
-            only_light = {name: F.when(~cuts.heavy.match, F.col(name)) for name in self._delayed}
-            with_effects = rows.withColumns(only_light).unionByName(effects, allowMissingColumns=True)
-        else:
-            with_effects = rows
-        carried = checkpoint(self._carried(with_effects.where(cuts.heavy.match), rows.where(cuts.heavy.match)))
-        merges = {name: measure.merge for name, measure in self._measures.items()}
-        merges |= dict.fromkeys(self._overall, lambda own, other: F.when(cuts.heavy.match, other).otherwise(own))
+        """A delayed input belongs to the slice in which it starts to count, which may be a later one."""
+        order = [F.col(name) for name in self._order]
+        due = {_due(measure): cuts.first_slice_at([order[0] + measure.delay]) for measure in self._delayed.values()}
+        placed = checkpoint(rows.withColumns({_SLICE: cuts.slice_of(order), **due}))
+        inputs = self._inputs | {
+            name: F.when(F.col(_due(measure)) == F.col(_SLICE), measure.value) for name, measure in self._delayed.items()
+        }
+        entries = placed.withColumns({**inputs, "_is_row": F.lit(True)}).drop(*due)
+        if due:
+            other_slices = F.array_except(F.array(*due), F.array(_SLICE))
+            forwarded = placed.withColumn(_SLICE, F.explode(other_slices)).withColumns(inputs)
+            entries = entries.unionByName(self._only_delayed(forwarded, cuts.splits_ties), allowMissingColumns=True)
+
+        carried = F.col("_carried")
+        results = {name: measure.merge(F.col(name), carried[name]) for name, measure in self._measures.items()}
         return (
-            self._evaluate(with_effects, [*self._keys, SLICE])
+            self._evaluate(entries, [_SLICE, *self._keys], overall={})
             .where("_is_row")
             .withColumn("_key", self._key)
-            .join(F.broadcast(carried), ["_key", SLICE], "left")
-            .withColumns({name: merge(F.col(name), F.col("_carried")[name]) for name, merge in merges.items()})
-            .drop("_key", SLICE, "_is_row", "_carried")
+            .join(F.broadcast(checkpoint(self._carried(entries, placed))), ["_key", _SLICE], "left")
+            .withColumns({**results, **{name: carried[name] for name in self._overall}})
+            .drop("_key", _SLICE, "_is_row", "_carried")
         )
 
+    def _only_delayed(self, forwarded: DataFrame, has_many_ties: bool) -> DataFrame:
+        """Inputs of one instant all go to the same slice, so a crowd of them is first added up."""
+        place = [*self._keys, "_order_0", _SLICE]
+        if not has_many_ties:
+            return forwarded.select(*place, *self._delayed)
+        return forwarded.groupBy(*place).agg(*[m.slice_total(name).alias(name) for name, m in self._delayed.items()])
+
+    def _carried(self, entries: DataFrame, rows: DataFrame) -> DataFrame:
+        """For each slice of a heavy key, what the key's other slices contribute."""
+        totals = {name: measure.slice_total(name) for name, measure in self._measures.items()}
+        slices = entries.groupBy(_SLICE, *self._keys).agg(F.count("*"), *named(totals)).withColumn("_key", self._key)
+        if self._overall:
+            whole_keys = rows.groupBy(*self._keys).agg(*named(self._overall))
+            slices = slices.join(whole_keys.select(self._key.alias("_key"), *self._overall), "_key")
+        in_order = Window.partitionBy("_key").orderBy(_SLICE)
+        others = {name: measure.over_slices(name, in_order) for name, measure in self._measures.items()}
+        return slices.select("_key", _SLICE, F.struct(*named(others), *self._overall).alias("_carried"))
+
     @property
     def _key(self) -> Column:
         """The keys as one value, which unlike the columns themselves joins on nulls."""
         return F.struct(F.lit(0).alias("_any"), *self._keys)
 
-    def _delayed_effects(self, heavy_rows: DataFrame, cuts: Cuts) -> DataFrame:
-        """Extra rows that take delayed inputs to the slice in which they start to count."""
-        totals = {name: measure.slice_total(name) for name, measure in self._delayed.items()}
-        due = {f"_due_{m.delay}": cuts.first_slice_at([F.col("_order_0") + m.delay]) for m in self._delayed.values()}
-        inputs = {
-            name: F.when(F.col(f"_due_{measure.delay}") == F.col(SLICE), F.col(name))
-            for name, measure in self._delayed.items()
-        }
-        return (
-            heavy_rows.groupBy(*self._keys, "_order_0")
-            .agg(*named(totals))
-            .withColumns(due)
-            .withColumn(SLICE, F.explode(F.array_distinct(F.array(*due))))
-            .select(*self._keys, "_order_0", SLICE, *named(inputs))
-        )
 
-    def _carried(self, heavy_inputs: DataFrame, heavy_rows: DataFrame) -> DataFrame:
-        """For each slice of a heavy key, what the key's other slices contribute."""
-        key = self._key.alias("_key")
-        totals = {name: measure.slice_total(name) for name, measure in self._measures.items()}
-        slices = heavy_inputs.groupBy(key, SLICE).agg(F.count("*"), *named(totals))
-        if self._overall:
-            slices = slices.join(heavy_rows.groupBy(key).agg(*named(self._overall)), "_key")
-        in_order = Window.partitionBy("_key").orderBy(SLICE)
-        others = {name: measure.over_slices(name, in_order) for name, measure in self._measures.items()}
-        return slices.select("_key", SLICE, F.struct(*named(others), *self._overall).alias("_carried"))
+def _due(measure: _Measure) -> str:
+    return f"_due_after_{measure.delay}"
 
 
 def with_rank(rows: DataFrame, name: str, order: Sequence[ColumnLike]) -> DataFrame:

@@ -8,7 +8,10 @@ instead, so that no task has to hold it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import SECOND, micros
@@ -25,15 +28,11 @@ def add_cache_answers(requests: DataFrame) -> DataFrame:
     arrivals = checkpoint(requests.withColumn("_at", micros("received_at")))
     sample = KeySample.of(arrivals.select(*_ARRIVAL, "request_id"))
     flooded = sample.heavy(["transaction_id"])
-    fresh = _fresh_by_walking(arrivals.where(~flooded.match))
+    answered = _answer_by_walking(arrivals.where(~flooded.match))
     if flooded:
-        fresh = fresh.unionByName(_fresh_by_jumping(arrivals.where(flooded.match), sample))
-    # The marks of fresh requests have no request id, so they sort before the requests of their instant.
-    in_order = SplitWindow(["transaction_id"], ["_at", "request_id"])
-    answered_by = in_order.max(F.when(F.isnull("request_id"), F.struct("_at", "_fresh_id")))["_fresh_id"]
-    answers = {"cache_hit": answered_by != F.col("request_id"), "answered_by": answered_by}
-    marked = in_order.with_columns(arrivals.unionByName(fresh, allowMissingColumns=True), answers, sample)
-    return marked.where(F.col("request_id").isNotNull()).select(*requests.columns, *answers)
+        answered = answered.unionByName(_answer_by_joins(arrivals.where(flooded.match), sample))
+    cache_hit = (F.col("answered_by") != F.col("request_id")).alias("cache_hit")
+    return answered.select(*requests.columns, cache_hit, "answered_by")
 
 
 def still_cached(answered: DataFrame) -> DataFrame:
@@ -42,17 +41,30 @@ def still_cached(answered: DataFrame) -> DataFrame:
     return answered.where(~F.col("cache_hit") & (now - micros("received_at") < CACHE_LIFETIME))
 
 
-def _fresh_by_walking(arrivals: DataFrame) -> DataFrame:
-    def keep_if_expired(fresh: Column, request: Column) -> Column:
-        is_hit = request["_at"] - F.element_at(fresh, -1)["_at"] < CACHE_LIFETIME
-        return F.when(is_hit, fresh).otherwise(F.array_append(fresh, request))
+def _answer_by_walking(arrivals: DataFrame) -> DataFrame:
+    """Stream through sorted partitions, remembering only the latest fresh request."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cached_for, expiry, answer = None, 0, None
+        for batch in batches:
+            answers = []
+            for transaction, at, request in zip(*batch.select([*_ARRIVAL, "request_id"]).to_pydict().values()):
+                if transaction != cached_for or at >= expiry:
+                    cached_for, expiry, answer = transaction, at + CACHE_LIFETIME, request
+                answers.append(answer)
+            yield batch.append_column("answered_by", pa.array(answers, pa.int64()))
 
-    in_order = F.sort_array(F.collect_list(F.struct("_at", F.col("request_id").alias("_fresh_id"))))
-    return (
-        arrivals.groupBy("transaction_id")
-        .agg(in_order.alias("requests"))
-        .select("transaction_id", F.inline(F.aggregate("requests", F.slice("requests", 1, 1), keep_if_expired)))
-    )
+    in_order = arrivals.repartition("transaction_id").sortWithinPartitions(*_ARRIVAL, "request_id")
+    return in_order.mapInArrow(walk, f"{arrivals.schema.toNullable().toDDL()}, answered_by bigint")
+
+
+def _answer_by_joins(arrivals: DataFrame, sample: KeySample) -> DataFrame:
+    """The marks of fresh requests have no request id, so they sort before the requests of their instant."""
+    in_order = SplitWindow(["transaction_id"], ["_at", "request_id"])
+    latest_mark = in_order.max(F.when(F.isnull("request_id"), F.struct("_at", "_fresh_id")))
+    marked = arrivals.unionByName(_fresh_by_jumping(arrivals, sample), allowMissingColumns=True)
+    answered = in_order.with_columns(marked, {"answered_by": latest_mark["_fresh_id"]}, sample)
+    return answered.where(F.col("request_id").isNotNull()).drop("_fresh_id")
 
 
 def _fresh_by_jumping(arrivals: DataFrame, sample: KeySample) -> DataFrame:

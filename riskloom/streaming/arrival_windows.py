@@ -21,54 +21,63 @@ def add_arrival_windows(shard: pa.Table, widths: Mapping[int, int]) -> pa.Table:
     shard = shard.sort_by([(name, "ascending") for name in ("customer_id", "block", "horizon", "transaction_id")])
     time, horizon, block = (shard[name].to_numpy() for name in ("time", "horizon", "block"))
     group = np.cumsum((np.diff(_codes(shard["customer_id"]), prepend=-1) != 0) | (np.diff(block, prepend=0) != 0))
-    arrival, group_start = np.arange(len(time)), np.searchsorted(group, group)
+    arrival, instants = np.arange(len(time)), np.unique(time)
 
-    def arrived_below(since: np.ndarray, keys: np.ndarray, weights: np.ndarray, bound: np.ndarray) -> np.ndarray:
-        """Per row, the weight of its group's items that date from earlier arrivals and have key < bound."""
-        order = np.argsort(since, kind="stable")
-        start, stop = np.searchsorted(since[order], [group_start, arrival])
-        return sum_below(keys[order], weights[order], start, stop, bound)
+    def on_axis(times: np.ndarray) -> np.ndarray:
+        """Each row's time as a rank on one axis, along which the groups follow one another."""
+        return group * (len(instants) + 1) + np.searchsorted(instants, times)
 
-    amount = shard["amount"].fill_null(0.0).to_numpy()
+    now, amount = on_axis(time), shard["amount"].fill_null(0.0).to_numpy()
     measures = np.column_stack([np.ones(len(time)), np.rint(amount), amount - np.rint(amount)])
-    before = arrived_below(arrival, time, measures, time)
+    before = _arrived_below(arrival, now, measures, now)
 
     since, first, last, sign = _merchant_spans(group, _codes(shard["merchant_id"]), time)
-    forgotten_since = np.maximum(since, _last_at_most(group, horizon, group[since], first))
-    merchants_on_hand = arrived_below(since, last, sign, time) - arrived_below(forgotten_since, last, sign, time)
+    forgotten_since = np.maximum(since, np.searchsorted(on_axis(horizon), now[first], side="right") - 1)
+    on_hand = _arrived_below(since, now[last], sign, now) - _arrived_below(forgotten_since, now[last], sign, now)
 
     for hours, width in widths.items():
-        lower = np.minimum(np.maximum(time - width, horizon), time)
-        count, units, fractions = (before - arrived_below(arrival, time, measures, lower)).T
-        fits = last - first <= width
-        ended, began_too_early = (
-            arrived_below(since[fits], edge[fits], sign[fits], bound) for edge, bound in ((last, time), (first, lower))
-        )
-        merchants = np.where(horizon > time - width, merchants_on_hand[:, 0], (ended - began_too_early)[:, 0])
+        lower = on_axis(np.clip(horizon, time - width, time))
+        count, units, fractions = (before - _arrived_below(arrival, now, measures, lower)).T
+        fits = time[last] - time[first] <= width
+        ended = _arrived_below(since[fits], now[last[fits]], sign[fits], now)
+        began_too_early = _arrived_below(since[fits], now[first[fits]], sign[fits], lower)
+        merchants = np.where(horizon > time - width, on_hand[:, 0], (ended - began_too_early)[:, 0])
         shard = shard.append_column(f"tx_count_{hours}h", pa.array(count.astype(np.int64)))
         shard = shard.append_column(f"tx_amount_sum_{hours}h", pa.array(np.where(count > 0, units + fractions, 0.0)))
         shard = shard.append_column(f"unique_merchants_{hours}h", pa.array(merchants))
     return shard
 
 
-def sum_below(
-    keys: np.ndarray, weights: np.ndarray, start: np.ndarray, stop: np.ndarray, bound: np.ndarray
-) -> np.ndarray:
-    """For each query, the sum of the rows `weights[start:stop]` whose key is below `bound`.
+def _arrived_below(since: np.ndarray, keys: np.ndarray, weights: np.ndarray, bound: np.ndarray) -> np.ndarray:
+    """For arrival i, the weight of the items with `since` < i and key < `bound[i]`.
 
-    All queries descend a wavelet matrix together, one bit of the keys'
-    ranks at a time.
+    That is all the weight below the bound, less that of later items. Only the few items that
+    arrived out of order can be both later and below.
+    """
+    by_key = np.argsort(keys, kind="stable")
+    sums = _running(weights[by_key])[np.searchsorted(keys[by_key], bound)]
+    late = np.flatnonzero(keys < np.maximum.accumulate(bound)[since])
+    late = late[np.argsort(since[late], kind="stable")]
+    start = np.searchsorted(since[late], np.arange(len(bound)))
+    least_to_come = np.minimum.accumulate(np.append(keys[late], bound.max())[::-1])[::-1]
+    affected = least_to_come[start] < bound
+    sums[affected] -= _sum_below(keys[late], weights[late], start[affected], bound[affected])
+    return sums
+
+
+def _sum_below(keys: np.ndarray, weights: np.ndarray, start: np.ndarray, bound: np.ndarray) -> np.ndarray:
+    """For each query, the sum of the rows `weights[start:]` whose key is below `bound`.
+
+    All queries descend a wavelet matrix together, one bit of the keys' ranks at a time.
     """
     distinct, ranks = np.unique(keys, return_inverse=True)
-    bound = np.searchsorted(distinct, bound)
+    bound, stop = np.searchsorted(distinct, bound), np.full_like(start, len(keys))
     sums = np.zeros((len(bound), weights.shape[1]), weights.dtype)
     for bit in reversed(range(len(distinct).bit_length())):
-        is_high = (ranks >> bit & 1).astype(bool)
-        lows_before = np.concatenate([[0], np.cumsum(~is_high)])
-        order = np.argsort(is_high, kind="stable")
-        ranks, weights = ranks[order], weights.take(order, axis=0)
-        running = np.insert(np.cumsum(weights, axis=0), 0, 0, axis=0)
-        low_start, low_stop, takes_lows = lows_before[start], lows_before[stop], (bound >> bit & 1).astype(bool)
+        is_high, takes_lows = (ranks >> bit & 1).astype(bool), (bound >> bit & 1).astype(bool)
+        lows_before, lows_first = _running(~is_high), np.argsort(is_high, kind="stable")
+        ranks, weights = ranks[lows_first], weights.take(lows_first, axis=0)
+        low_start, low_stop, running = lows_before[start], lows_before[stop], _running(weights)
         sums += (running.take(low_stop, axis=0) - running.take(low_start, axis=0)) * takes_lows[:, None]
         start = np.where(takes_lows, lows_before[-1] + start - low_start, low_start)
         stop = np.where(takes_lows, lows_before[-1] + stop - low_stop, low_stop)
@@ -76,7 +85,7 @@ def sum_below(
 
 
 def _merchant_spans(group: np.ndarray, merchant: np.ndarray, time: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Signed time spans (arrival, first, last, sign); those inside a window add up to its distinct merchants.
+    """Signed spans (since, first row, last row, sign); those inside a window add up to its distinct merchants.
 
     Every visit counts 1, and every two neighbouring visits to a merchant count -1. A late visit
     that lands between two others also cancels the pair that it splits.
@@ -94,17 +103,12 @@ def _merchant_spans(group: np.ndarray, merchant: np.ndarray, time: np.ndarray) -
     first, last = np.concatenate([visits, left, visits, left]), np.concatenate([visits, visits, right, right])
     real = (first >= 0) & (last >= 0)
     signs = np.repeat([1, -1, -1, 1], len(visits))
-    return np.tile(visits, 4)[real], time[first[real]], time[last[real]], signs[real, None]
-
-
-def _last_at_most(group: np.ndarray, values: np.ndarray, of_group: np.ndarray, limits: np.ndarray) -> np.ndarray:
-    """For rows sorted by group and value, the index of the last one at or before each (group, limit)."""
-    distinct = np.unique(values)
+    return np.tile(visits, 4)[real], first[real], last[real], signs[real, None]
 
-    def combined(groups: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-        return groups * (len(distinct) + 1) + np.searchsorted(distinct, numbers, side="right")
 
-    return np.searchsorted(combined(group, values), combined(of_group, limits), side="right") - 1
+def _running(values: np.ndarray) -> np.ndarray:
+    """The sum of the first k rows, for k from 0."""
+    return np.cumulative_sum(values, axis=0, include_initial=True)
 
 
 def _codes(ids: pa.ChunkedArray) -> np.ndarray:

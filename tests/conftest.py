@@ -7,7 +7,7 @@ import pytest
 from riskloom.operators.skew import MIN_SLICE_ROWS_SETTING
 from riskloom.session import build_session
 from tests.awkward_tables import write_awkward_tables
-from tests.helpers import session_setting
+from tests.helpers import INPUT_TABLES, session_setting, write_rows
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         # Generated code that is too large to compile should fail a test, not just run slowly.
         "spark.sql.codegen.fallback": "false",
         "spark.driver.memory": "6g",
+        # On tiny tables the optimizing compiler costs more time than it wins.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -42,6 +44,14 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("empty"))
+    for table in INPUT_TABLES:
+        write_rows(table.path(folder), table, [])
+    return folder
+
+
 @pytest.fixture
 def tiny_slices(spark):
     """Treat a few dozen rows as too many for one task, so that small tables get their heavy keys split."""

@@ -1,13 +1,23 @@
 """Every named query that has SQL returns what DuckDB computes from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from riskloom.catalog import named_queries
-from tests.helpers import assert_same_rows, run_sql, session_setting, sql_of
+from riskloom.operators.skew import MIN_SLICE_ROWS_SETTING
+from tests.helpers import assert_same_rows, records, run_sql, sql_of
+
+QUERIES = {name: query for name, query in named_queries().items() if sql_of(query)}
 
-QUERIES = [pytest.param(query, id=name) for name, query in named_queries().items() if sql_of(query)]
+# The fixtures that give the tables, with the session settings to use on them.
+SCENARIOS = {
+    "small_dir": {},
+    "awkward_dir": {MIN_SLICE_ROWS_SETTING: "4", "spark.sql.session.timeZone": "America/St_Johns"},
+    "empty_dir": {},
+}
 
-# A floating-point value that lies on a half may be rounded either way, by one unit of its last decimal.
+# A floating-point mean that lies on a half may be rounded either way, by one unit of its last decimal.
 ROUNDED = {
     "hourly_fraud_stats": {"avg_amount": 1e-4},
     "customer_profiles": {"avg_amount": 1e-2},
@@ -15,16 +25,25 @@ ROUNDED = {
 }
 
 
-def check(spark, query, data_dir):
-    assert_same_rows(query(spark, data_dir), run_sql(sql_of(query), data_dir), ROUNDED.get(query.__name__))
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Runs the selected cases ahead of their tests, several at a time, as one alone leaves most cores idle."""
+    folders = {scenario: request.getfixturevalue(scenario) for scenario in SCENARIOS}
 
+    def run(scenario: str, name: str) -> list[dict]:
+        session = spark.newSession()
+        for setting, value in SCENARIOS[scenario].items():
+            session.conf.set(setting, value)
+        return records(QUERIES[name](session, folders[scenario]))
 
-@pytest.mark.parametrize("query", QUERIES)
-def test_on_sample_tables(spark, small_dir, query):
-    check(spark, query, small_dir)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["scenario"], case["name"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", QUERIES)
-def test_on_awkward_tables_with_split_keys_in_another_time_zone(spark, awkward_dir, tiny_slices, query):
-    with session_setting(spark, "spark.sql.session.timeZone", "America/St_Johns"):
-        check(spark, query, awkward_dir)
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("scenario", SCENARIOS)
+def test_query_matches_its_sql(results, request, scenario, name):
+    expected = run_sql(sql_of(QUERIES[name]), request.getfixturevalue(scenario))
+    assert_same_rows(results[scenario, name].result(), expected, ROUNDED.get(name))

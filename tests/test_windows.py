@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import skew
 from riskloom.operators.skew import KeySample, broadcast_if_small, lookup, prefilter
-from riskloom.operators.slices import SLICE, Cuts
+from riskloom.operators.slices import Cuts
 from riskloom.operators.windows import SplitWindow, with_rank
 from riskloom.sources.tables import small_table
 from tests.helpers import assert_same_rows, records
@@ -91,8 +91,9 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_even_slices(spark, tiny_slic
     sample = KeySample.of(rows)
     heavy = sample.heavy(["key"])
     assert len(heavy.slices) == 1
-    sliced = Cuts.choose(sample, heavy, [F.col("at")], delays=[]).assign(rows, [F.col("at")])
-    assert sliced.groupBy("key", SLICE).count().agg(F.max("count")).first()[0] < 90_000 / 16
+    slice_number = Cuts.choose(sample, heavy, [F.col("at")], delays=[]).slice_of([F.col("at")])
+    sliced = rows.where(heavy.match).withColumn("slice", slice_number)
+    assert sliced.groupBy("slice").count().agg(F.max("count")).first()[0] < 90_000 / 16
 
 
 def test_small_tables_are_not_sampled(spark):
