@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.clock import whole_days
 from riskloom.functions.labels import fraud_count, labelled_count
-from riskloom.functions.numbers import rounded_fraction, total
+from riskloom.functions.numbers import rounded, rounded_fraction, total
 from riskloom.operators.quantiles import exact_percentiles
 from riskloom.operators.windows import with_rank
 
@@ -23,9 +23,9 @@ def profiles(transactions: DataFrame) -> DataFrame:
     """Activity, spending, fraud rate and lifetime per customer."""
     return by_customer(transactions).agg(
         F.count("*").alias("tx_count"),
-        F.bround(F.avg("amount"), DECIMALS).alias("avg_amount"),
-        F.bround(F.stddev_samp("amount"), DECIMALS).alias("std_amount"),
-        F.bround(total("amount"), DECIMALS).alias("total_amount"),
+        rounded(F.avg("amount"), DECIMALS).alias("avg_amount"),
+        rounded(F.stddev_samp("amount"), DECIMALS).alias("std_amount"),
+        rounded(total("amount"), DECIMALS).alias("total_amount"),
         _rounded_fraud_rate(),
         F.min("tx_time").alias("first_tx"),
         F.max("tx_time").alias("last_tx"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.clock import date_of
 from riskloom.functions.labels import fraud_count, fraud_rate, labelled_count
-from riskloom.functions.numbers import ceil_div, floor_div, rounded_fraction, total
+from riskloom.functions.numbers import ceil_div, floor_div, rounded, rounded_fraction, total
 from riskloom.functions.risk import MERCHANT_RISK_CLASSES, class_name, class_number
 from riskloom.operators.reports import fixed_rows, top_ranked
 from riskloom.operators.windows import with_rank
@@ -32,8 +32,8 @@ def profiles(transactions: DataFrame) -> DataFrame:
         by_merchant(transactions)
         .agg(
             F.count("*").alias("tx_count"),
-            F.bround(F.avg("amount"), DECIMALS).alias("avg_amount"),
-            F.bround(total("amount"), DECIMALS).alias("total_volume"),
+            rounded(F.avg("amount"), DECIMALS).alias("avg_amount"),
+            rounded(total("amount"), DECIMALS).alias("total_volume"),
             fraud_count().alias("fraud_count"),
             _rounded_fraud_rate(),
             F.count_distinct("customer_id").alias("unique_customers"),

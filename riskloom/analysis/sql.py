@@ -10,6 +10,10 @@ def _rounded_rate(decimals: int) -> str:
     return f"round_even({10**decimals} * {_FRAUDS} / nullif(count(is_fraud), 0), 0) / {10**decimals}"
 
 
+def _rounded(statistic: str, decimals: int) -> str:
+    return f"round_even(round({statistic} * {10**decimals}, 5), 0) / {10**decimals}"
+
+
 def _histogram_of_series(count_name: str) -> str:
     """Fifty bins for each series of the table `series_values(series, x)`."""
     return f""",
@@ -75,7 +79,7 @@ FROM ranges LEFT JOIN tx ON amount > above AND amount <= up_to GROUP BY ALL"""
 HOURLY_FRAUD_STATS = f"""
 WITH {TRANSACTIONS}
 SELECT hour(tx_time)::INT AS hour_of_day, {_FRAUDS} AS fraud_count, count(is_fraud) AS total_count,
-       {_rounded_rate(4)} AS fraud_rate, round_even(avg(amount), 4) AS avg_amount
+       {_rounded_rate(4)} AS fraud_rate, {_rounded("avg(amount)", 4)} AS avg_amount
 FROM tx GROUP BY 1"""
 
 DAILY_FRAUD_TREND = f"""
@@ -157,8 +161,8 @@ GROUP BY rule_name"""
 
 CUSTOMER_PROFILES = f"""
 WITH {TRANSACTIONS}
-SELECT customer_id, count(*) AS tx_count, round_even(avg(amount), 2) AS avg_amount,
-       round_even(stddev_samp(amount), 2) AS std_amount, round_even(coalesce(sum(amount), 0), 2) AS total_amount,
+SELECT customer_id, count(*) AS tx_count, {_rounded("avg(amount)", 2)} AS avg_amount,
+       {_rounded("stddev_samp(amount)", 2)} AS std_amount, {_rounded("coalesce(sum(amount), 0)", 2)} AS total_amount,
        {_rounded_rate(2)} AS fraud_rate, min(tx_time) AS first_tx, max(tx_time) AS last_tx,
        ((epoch_us(last_tx) - epoch_us(first_tx)) // 86400000000)::INT AS lifetime_days
 FROM tx WHERE customer_id IS NOT NULL GROUP BY customer_id"""
@@ -190,8 +194,8 @@ classes(risk_category, category_order, above, up_to) AS (
 MERCHANT_PROFILES = f"""
 WITH {TRANSACTIONS}, {_RISK_CLASSES},
 merchants AS (
-    SELECT merchant_id, count(*) AS tx_count, round_even(avg(amount), 4) AS avg_amount,
-           round_even(coalesce(sum(amount), 0), 4) AS total_volume, {_FRAUDS} AS fraud_count,
+    SELECT merchant_id, count(*) AS tx_count, {_rounded("avg(amount)", 4)} AS avg_amount,
+           {_rounded("coalesce(sum(amount), 0)", 4)} AS total_volume, {_FRAUDS} AS fraud_count,
            {_rounded_rate(4)} AS fraud_rate, count(DISTINCT customer_id) AS unique_customers
     FROM tx WHERE merchant_id IS NOT NULL GROUP BY merchant_id)
 SELECT merchants.*, risk_category FROM merchants LEFT JOIN classes ON fraud_rate > above AND fraud_rate <= up_to"""

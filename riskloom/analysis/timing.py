@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.clock import date_of
 from riskloom.functions.labels import fraud_count, fraud_rate, labelled_count, normal_count
-from riskloom.functions.numbers import rounded_fraction
+from riskloom.functions.numbers import rounded, rounded_fraction
 from riskloom.functions.risk import is_late_night
 
 
@@ -17,7 +17,7 @@ def fraud_by_hour(transactions: DataFrame) -> DataFrame:
         fraud_count().alias("fraud_count"),
         labelled_count().alias("total_count"),
         rounded_fraction(fraud_count(), labelled_count(), 4).alias("fraud_rate"),
-        F.bround(F.avg("amount"), 4).alias("avg_amount"),
+        rounded(F.avg("amount"), 4).alias("avg_amount"),
     )
 
 

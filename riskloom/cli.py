@@ -66,6 +66,7 @@ COMMANDS: dict[str, Callable] = {
     "rescore": batch_scoring.rescore_history,
     "check-performance": model_checks.check_performance,
     "check-drift": model_checks.check_feature_drift,
+    "publish-history": scoring.publish_history,
     "publish-profiles": requests.publish_profiles,
     "publish-baseline": requests.publish_amount_baseline,
     "stream-score": scoring.score_stream,

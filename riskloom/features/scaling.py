@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.features.timeline import count_within, distinct_payments, sample_payments, seconds_since_last, timeline
+from riskloom.features.timeline import count_within, sample_payments, seconds_since_last, timeline
 from riskloom.functions.clock import DAY
 from riskloom.functions.columns import only_with
 from riskloom.sources.files import read_json, write_json
@@ -27,8 +27,8 @@ def key_inputs(transactions: DataFrame) -> DataFrame:
     history = timeline("customer_id")
     pace = {"seconds_since_last_transaction": seconds_since_last(history), "tx_count_24h": count_within(history, DAY)}
     columns = {"transaction_hour": F.hour("tx_time"), **only_with("customer_id", pace)}
-    payments = distinct_payments(transactions, "customer_id", "tx_time", "amount")
-    rows = history.with_columns(payments, columns, sample_payments(transactions))
+    payments = transactions.select("transaction_id", "customer_id", "tx_time", "amount")
+    rows = history.over_distinct(payments, columns, sample_payments(transactions))
     return rows.select("transaction_id", "tx_time", *KEY_INPUTS)
 
 

@@ -147,26 +147,26 @@ def features_as_known(requests: DataFrame, transactions: DataFrame) -> DataFrame
         "velocity_24h": customer.sum("recent"),
         "amount_vs_historical_avg": F.try_divide(F.col("amount"), mean_amount + 1),
     }
-    changes = _customer_changes(prefilter(history, requests, "customer_id"))
-    rows = customer.with_columns(requests.unionByName(changes, allowMissingColumns=True), of_customer, sample)
+    changes = _customer_changes(prefilter(history, requests, "customer_id"), requests.agg(F.min("at")).first()[0])
+    rows = customer.over_distinct(requests.unionByName(changes, allowMissingColumns=True), of_customer, sample)
     rows = checkpoint(rows.where(is_request).select(*requests.columns, *of_customer))
 
     merchant = SplitWindow(["merchant_id"], order)
     risk_score = F.try_divide(merchant.sum("is_fraud"), merchant.count(F.col("is_fraud").isNotNull()))
     labelled = prefilter(history.where(F.col("is_fraud").isNotNull()), requests, "merchant_id")
-    rows = rows.unionByName(distinct_payments(labelled, "merchant_id", "at", "is_fraud"), allowMissingColumns=True)
-    rows = merchant.with_columns(rows, {"merchant_risk_score": risk_score}, sample)
+    labels = labelled.select("transaction_id", "merchant_id", "at", "is_fraud")
+    rows = rows.unionByName(labels, allowMissingColumns=True)
+    rows = merchant.over_distinct(rows, {"merchant_risk_score": risk_score}, sample)
     return rows.where(is_request).select("request_id", "transaction_id", *HEADLINE_FEATURES)
 
 
-def _customer_changes(history: DataFrame) -> DataFrame:
-    """A row for the moment a payment becomes known, and one for when it leaves the last 24 hours."""
+def _customer_changes(history: DataFrame, first_request: int | None) -> DataFrame:
+    """A row for when a payment becomes known and, if it can ever count as recent, one for when it stops."""
     paid_at = micros("tx_time")
     leaves_at = paid_at + DAY + TICK
-    is_recent, arrives = F.col("at") < leaves_at, F.col("arrives")
+    is_recent, arrives = F.greatest("at", F.lit(first_request)) < leaves_at, F.col("arrives")
     return (
-        distinct_payments(history, "customer_id", "tx_time", "amount", "at")
-        .withColumn("arrives", F.explode(F.lit([True, False])))
+        history.withColumn("arrives", F.explode(F.lit([True, False])))
         .where(arrives | is_recent)
         .select(
             "transaction_id",

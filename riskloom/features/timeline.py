@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.clock import SECOND, TICK, micros
+from riskloom.functions.clock import SECOND, TICK, micros, moment
 from riskloom.operators.skew import KeySample
 from riskloom.operators.windows import SplitWindow
 
@@ -17,6 +19,10 @@ def distinct_payments(transactions: DataFrame, *columns: str) -> DataFrame:
     return transactions.select(*dict.fromkeys(["transaction_id", *columns])).distinct()
 
 
+def made_before(end: datetime) -> Column:
+    return F.col("tx_time") < moment(end)
+
+
 def sample_payments(transactions: DataFrame) -> KeySample:
     """One sample that serves every customer and merchant window over these transactions."""
     return KeySample.of(transactions.select(*PAYMENT_COLUMNS))

@@ -32,6 +32,11 @@ def ceil_div(dividend: Column, divisor: int) -> Column:
     return floor_div(dividend + (divisor - 1), divisor)
 
 
+def rounded(statistic: Column, decimals: int) -> Column:
+    """Round half to even, after dropping the last digits, which vary with the order of summation."""
+    return F.bround(F.round(statistic, decimals + 5), decimals)
+
+
 def rounded_fraction(part: Column, whole: Column, decimals: int) -> Column:
     """`part / whole` of two counts, rounded half to even in integer arithmetic; null for 0 / 0."""
     scale = 10**decimals

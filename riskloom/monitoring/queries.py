@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.features.point_in_time import made_before
 from riskloom.features.scaling import KEY_INPUTS, key_inputs
+from riskloom.features.timeline import made_before
 from riskloom.functions.labels import confusion_metrics
 from riskloom.monitoring import drift, outcomes, performance, rollout, service
 from riskloom.operators import curves

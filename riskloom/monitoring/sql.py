@@ -87,7 +87,8 @@ QUALIFY row_number() OVER (PARTITION BY model_version ORDER BY f2_score DESC, cu
 DEGRADATION_ALERTS = f"""
 WITH {PREDICTIONS},
 last_week AS (
-    SELECT * FROM predictions p WHERE log_date > (SELECT max(log_date) - 7 FROM log WHERE model_version = p.model_version)),
+    SELECT * FROM predictions p
+    WHERE log_date > (SELECT max(log_date) - 7 FROM log WHERE model_version = p.model_version)),
 compared AS (
     SELECT model_version, metric, {AGAINST_BASELINE}
     FROM baseline_metrics LEFT JOIN ({measured("last_week", "model_version")}) USING (model_version))
@@ -130,7 +131,8 @@ WITH {KEY_INPUTS},
 shares AS (
     SELECT feature, is_training,
            count(*) FILTER (is_training) OVER up_to / nullif(count(*) FILTER (is_training) OVER whole, 0)
-           - count(*) FILTER (NOT is_training) OVER up_to / nullif(count(*) FILTER (NOT is_training) OVER whole, 0) AS gap
+           - count(*) FILTER (NOT is_training) OVER up_to / nullif(count(*) FILTER (NOT is_training) OVER whole, 0)
+               AS gap
     FROM input_values WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY x))
 SELECT feature, count(*) FILTER (is_training) AS baseline_count, count(*) FILTER (NOT is_training) AS current_count,
        max(abs(gap)) AS ks_distance

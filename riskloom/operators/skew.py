@@ -22,8 +22,8 @@ MIN_SLICE_ROWS = 100_000
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 10_000
 SAMPLED_ROWS_PER_SLICE = 32
-# A key is heavy when it fills more than this many slices.
-HEAVY_ABOVE_SLICES = 2
+# A key is heavy when it alone would fill more than a partition.
+HEAVY_ABOVE_SLICES = SLICES_PER_PARTITION
 
 # Key hashes take 8 bytes each, so a broadcast of this many stays within tens of megabytes.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -92,7 +92,7 @@ class KeySample:
 def per_key(
     rows: DataFrame, key: str, sample: KeySample, compute: Callable[[DataFrame, KeySample], DataFrame]
 ) -> DataFrame:
-    """Run several window steps that all partition by `key`, on light and heavy keys apart.
+    """Run several steps that all keep a key's rows together, such as windows, on light and heavy keys apart.
 
     Heavy keys are cut anew for each step. Keeping them apart lets all other rows go through every
     step on a single shuffle.

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import ColumnLike, as_column, named
-from riskloom.operators.skew import KeySample
+from riskloom.operators.skew import KeySample, per_key
 from riskloom.operators.slices import Cuts
 from riskloom.session import checkpoint
 
@@ -116,6 +116,14 @@ class SplitWindow:
         cuts = Cuts.choose(sample, heavy, [*self._order.values()], {m.delay for m in self._delayed.values()})
         return light.unionByName(finish(self._evaluate_in_slices(rows.where(heavy.match), cuts)))
 
+    def over_distinct(self, rows: DataFrame, columns: Mapping[str, Column], sample: KeySample) -> DataFrame:
+        """`with_columns` on the distinct `rows`. For light keys, dropping copies takes no shuffle of its own."""
+
+        def compute(part: DataFrame, part_sample: KeySample) -> DataFrame:
+            return self.with_columns(part.distinct(), columns, part_sample)
+
+        return per_key(rows, self._keys[0], sample, compute)
+
     @property
     def _inputs(self) -> dict[str, Column]:
         return {name: measure.value for name, measure in self._measures.items()}
@@ -163,9 +171,8 @@ class SplitWindow:
         order = [F.col(name) for name in self._order]
         due = {_due(measure): cuts.first_slice_at([order[0] + measure.delay]) for measure in self._delayed.values()}
         placed = checkpoint(rows.withColumns({_SLICE: cuts.slice_of(order), **due}))
-        inputs = self._inputs | {
-            name: F.when(F.col(_due(measure)) == F.col(_SLICE), measure.value) for name, measure in self._delayed.items()
-        }
+        due_here = {name: F.when(F.col(_due(m)) == F.col(_SLICE), m.value) for name, m in self._delayed.items()}
+        inputs = self._inputs | due_here
         entries = placed.withColumns({**inputs, "_is_row": F.lit(True)}).drop(*due)
         if due:
             other_slices = F.array_except(F.array(*due), F.array(_SLICE))

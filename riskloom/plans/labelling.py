@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.clock import date_of
 from riskloom.monitoring.outcomes import latest_verdicts
+from riskloom.operators.skew import KeySample, lookup
 from riskloom.session import checkpoint
 from riskloom.sources.sinks import append_new, finish_upsert, read_table, upsert
 from riskloom.sources.tables import TRANSACTIONS, VERDICTS
@@ -41,7 +42,9 @@ def merge_verdicts(spark: SparkSession, verdicts: str, output: str) -> DataFrame
     finish_upsert(spark, path, LABELLED_SCHEMA, "tx_date")
     stored, load = read_table(spark, path, LABELLED_SCHEMA), VERDICTS.read(spark, verdicts)
     rulings = checkpoint(latest_verdicts(load.unionByName(read_table(spark, unmatched_path, VERDICTS.schema))))
-    append_new(load.join(stored, "transaction_id", "left_anti").distinct(), unmatched_path, ["verdict_id"])
+    known, sample = stored.select("transaction_id"), KeySample.of(load.select("transaction_id"))
+    unmatched = lookup(load.distinct(), known, "transaction_id", sample, salt_by="verdict_id", how="left_anti")
+    append_new(unmatched, unmatched_path, ["verdict_id"])
 
     verdict_columns = ["decided_at", "verdict_id", "is_fraud"]
     carried = F.struct(*verdict_columns)

@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.features.point_in_time import made_before
 from riskloom.features.scaling import KEY_INPUTS, key_inputs
+from riskloom.features.timeline import made_before
 from riskloom.functions.clock import date_of, monday_of
 from riskloom.monitoring.drift import DriftBaseline, baseline_path
 from riskloom.monitoring.outcomes import labelled_predictions

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.features.timeline import PAYMENT_COLUMNS, count_within, distinct_payments, sample_payments, timeline
-from riskloom.features.wide import merchant_statistics
 from riskloom.functions import risk
 from riskloom.functions.clock import DAY, HOUR
 from riskloom.functions.columns import only_with
+from riskloom.functions.labels import fraud_rate
 from riskloom.models.importance import TOP_FACTORS, combine_members
 from riskloom.operators.skew import lookup
 
@@ -48,15 +48,16 @@ def explain(transactions: DataFrame, factors: dict[str, float]) -> DataFrame:
     Means span the whole table. Spark drops the work for values that no factor asks for.
     """
     sample = sample_payments(transactions)
-    payments = distinct_payments(transactions, *PAYMENT_COLUMNS, "is_fraud")
     history = timeline("customer_id")
     of_customer = {
         "amount_vs_personal_avg": F.try_divide("amount", history.overall(F.avg("amount")) + 1),
         "tx_count_1h": count_within(history, HOUR),
         "tx_count_24h": count_within(history, DAY),
     }
-    rows = history.with_columns(payments, only_with("customer_id", of_customer), sample)
-    rows = lookup(rows, merchant_statistics(payments), "merchant_id", sample, salt_by="transaction_id")
+    labels = distinct_payments(transactions, "merchant_id", "is_fraud")
+    merchants = labels.groupBy("merchant_id").agg(fraud_rate().alias("merchant_fraud_rate"))
+    rows = history.over_distinct(transactions.select(*PAYMENT_COLUMNS), only_with("customer_id", of_customer), sample)
+    rows = lookup(rows, merchants, "merchant_id", sample, salt_by="transaction_id")
     values = {
         "transaction_hour": F.hour("tx_time"),
         "is_late_night": risk.is_late_night("tx_time"),

@@ -126,7 +126,8 @@ features AS (
         'tx_count_1h': {with_customer(f"count(*) OVER {trailing(1)}")},
         'tx_count_24h': {with_customer(f"count(*) OVER {trailing(24)}")},
         'amount_vs_personal_avg': {with_customer("amount / nullif(avg(amount) OVER customer + 1, 0)")},
-        'merchant_fraud_rate': if(merchant_id IS NULL, NULL, avg(is_fraud) OVER (PARTITION BY merchant_id))}} AS value_of
+        'merchant_fraud_rate': if(merchant_id IS NULL, NULL, avg(is_fraud) OVER (PARTITION BY merchant_id))
+    }} AS value_of
     FROM payments WINDOW customer AS (PARTITION BY customer_id))
 SELECT transaction_id, factor_rank, factor, round_even(importance * value_of[factor], 4) AS contribution
 FROM (SELECT *, unnest((SELECT list(factors) FROM factors), recursive := true) FROM features)"""

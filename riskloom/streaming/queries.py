@@ -19,7 +19,8 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save an ensemble, then answer the stream of single calls with it."""
     transactions, output = TRANSACTIONS.path(data_dir), scratch_folder(spark, "stream-scoring")
     model = train_model(spark, transactions, output, TRAINING_END)
-    return scoring.score_stream(spark, SCORE_REQUESTS.path(data_dir), transactions, model, output)
+    history = scoring.publish_history(spark, transactions, output, TRAINING_END)
+    return scoring.score_stream(spark, SCORE_REQUESTS.path(data_dir), history, model, output)
 
 
 def stream_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:

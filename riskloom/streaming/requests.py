@@ -8,9 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.features.point_in_time import made_before
 from riskloom.features.store import attach_profiles, customer_statistics
-from riskloom.features.timeline import distinct_payments
+from riskloom.features.timeline import distinct_payments, made_before
 from riskloom.features.wide import merchant_statistics
 from riskloom.functions.clock import date_of, moment
 from riskloom.monitoring.drift import DriftBaseline, baseline_path
@@ -19,7 +18,7 @@ from riskloom.serving.requests import valid_requests
 from riskloom.session import checkpoint, run_together
 from riskloom.sources.sinks import read_table, replace_table
 from riskloom.sources.tables import SCORE_REQUESTS, TRANSACTIONS
-from riskloom.streaming.runner import CATCH_UP, Carryover, Pacing, run_queries, upserting, write_batch
+from riskloom.streaming.runner import CATCH_UP, Carryover, Pacing, appending, run_queries, upserting, write_batch
 
 _PASSED_SCHEMA = "request_id bigint, received_at timestamp_ntz, transaction_id string, amount double"
 _ENRICHED = (
@@ -72,7 +71,7 @@ def enrich_requests(
     customers, merchants = (spark.read.parquet(f"{profiles}/{name}") for name in ("customers", "merchants"))
     valid = valid_requests(SCORE_REQUESTS.stream(spark, requests, pacing.files_per_batch))
     enriched, path = attach_profiles(valid, customers, merchants).select(*_ENRICHED), f"{output}/enriched_requests"
-    run_queries({"enriched_requests": enriched.writeStream.format("parquet").option("path", path)}, output, pacing)
+    run_queries({"enriched_requests": appending(enriched, path)}, output, pacing)
     return read_table(spark, path, enriched.schema)
 
 

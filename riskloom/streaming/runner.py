@@ -46,6 +46,11 @@ def run_queries(writers: Mapping[str, DataStreamWriter], output: str, pacing: Pa
             query.stop()
 
 
+def appending(rows: DataFrame, path: str) -> DataStreamWriter:
+    """Append through Spark's file sink, whose own log hides the files of a failed micro-batch."""
+    return rows.writeStream.format("parquet").option("path", path)
+
+
 def upserting(changes: DataFrame, path: str, key: list[str], partition_by: str) -> DataStreamWriter:
     """Keep a table current with a streaming aggregate. Its rows are totals, so a replay does no harm."""
     return changes.writeStream.outputMode("update").foreachBatch(lambda rows, _: upsert(rows, path, key, partition_by))

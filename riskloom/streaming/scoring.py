@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.features.serving_history import ServingHistory
 from riskloom.functions.clock import date_of, hour_start, moment
 from riskloom.models.ensemble import FraudEnsemble
 from riskloom.monitoring.drift import DriftBaseline, baseline_path
@@ -25,18 +26,27 @@ _RESPONSE_SCHEMA = f"request_id bigint, transaction_id string, cache_hit boolean
 _CACHE_SCHEMA = f"request_id bigint, transaction_id string, received_at timestamp_ntz, {ANSWER_SCHEMA}"
 
 
+def publish_history(spark: SparkSession, transactions: str, output: str, training_end: datetime) -> str:
+    """Store the payment history in the compact form that `score_stream` reads; return its folder.
+
+    Payments before `training_end` are added up, and only their labels are used.
+    """
+    folder = f"{output}/serving_history"
+    ServingHistory.of(TRANSACTIONS.read(spark, transactions), training_end, exact_from=training_end).save(folder)
+    return folder
+
+
 def score_stream(
-    spark: SparkSession, requests: str, transactions: str, model: str, output: str, pacing: Pacing = CATCH_UP
+    spark: SparkSession, requests: str, history: str, model: str, output: str, pacing: Pacing = CATCH_UP
 ) -> DataFrame:
-    """Answer each valid request in `responses`, with the saved ensemble at `model`.
+    """Answer each valid request in `responses`, from a published history and a saved ensemble.
 
     Every micro-batch also adds to `errors`, `prediction_log`, `counters` and `feature_drift`.
-    `transactions` is read anew each time, so features follow the history as it grows.
     """
     service = _ScoringService(
         spark,
-        transactions,
         output,
+        ServingHistory.load(spark, history),
         FraudEnsemble.load(spark, model),
         DriftBaseline.load(spark, baseline_path(model)),
         Carryover(spark, f"{output}/answer_cache", _CACHE_SCHEMA),
@@ -49,8 +59,8 @@ def score_stream(
 @dataclass(frozen=True)
 class _ScoringService:
     spark: SparkSession
-    transactions: str
     output: str
+    history: ServingHistory
     model: FraudEnsemble
     baseline: DriftBaseline
     cache: Carryover
@@ -61,8 +71,7 @@ class _ScoringService:
         arrivals = accepted_requests(calls).withColumn("is_new", F.lit(True))
         requests = arrivals.unionByName(cached.drop(*ANSWER_COLUMNS), allowMissingColumns=True)
         requests = checkpoint(add_cache_answers(requests))
-        history = TRANSACTIONS.read(self.spark, self.transactions)
-        scored = checkpoint(score_requests(requests.where("is_new and not cache_hit"), history, self.model))
+        scored = checkpoint(score_requests(requests.where("is_new and not cache_hit"), self.history, self.model))
 
         answers = scored.select(*cached.columns).unionByName(cached)
         answers = answers.select(F.col("request_id").alias("answered_by"), *ANSWER_COLUMNS)

@@ -16,7 +16,7 @@ from riskloom.functions.numbers import total
 from riskloom.sources.sinks import key_bucket, read_table
 from riskloom.sources.tables import TRANSACTIONS
 from riskloom.streaming.deliveries import first_deliveries
-from riskloom.streaming.runner import CATCH_UP, Pacing, run_queries, upserting
+from riskloom.streaming.runner import CATCH_UP, Pacing, appending, run_queries, upserting
 
 # An hour is closed this long after its end.
 CLOSING_DELAY = 5 * MINUTE
@@ -72,7 +72,7 @@ def close_hours(spark: SparkSession, transactions: str, output: str, pacing: Pac
     )
     queries = {
         "payments": deliveries,
-        "late_payments": payments.where(is_late).writeStream.format("parquet").option("path", f"{output}/late_payments"),
+        "late_payments": appending(payments.where(is_late), f"{output}/late_payments"),
         "hourly_totals": upserting(totals, f"{output}/hourly_totals", ["hour_start"], "month"),
     }
     run_queries(queries, output, pacing)

@@ -11,16 +11,18 @@ import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
+from riskloom.functions.risk import MEMBER_WEIGHTS
 from riskloom.sources import tables
 from tests.helpers import write_rows
 
 START = datetime(2025, 5, 20)
-CUSTOMERS = ["company"] * 8 + [None, None, "", "Company", *(f"c{number}" for number in range(12))]
+CUSTOMERS = ["company"] * 10 + [None] * 5 + ["", "Company", *(f"c{number}" for number in range(12))]
 MERCHANTS = ["market"] * 5 + [None, "", *(f"m{number}" for number in range(8))]
 CATEGORIES = ["gambling", "Gambling", "crypto", "grocery", "grocery", "grocery", "", None]
 EDGE_AMOUNTS = [None, math.nan, 0.0, -25.5, 100.0, 100.01, 500.0, 1000.0, 5000.0, 10000.0, 10000.01]
 VERSIONS = ["v2"] * 5 + ["v1", "v3", "v3", "unregistered"]
 EDGE_SCORES = [None, math.nan, 0.0, 0.3, 0.5, 0.7, 1.0]
+FAULTS = {"amount": 0, "customer_id": 7, "timestamp": "2025-02-30T10:00:00", "device_id": {}, "location_lon": "?"}
 
 
 def write_awkward_tables(folder: Path, seed: int = 11) -> str:
@@ -101,8 +103,7 @@ def _request(chance: random.Random, share_broken: float) -> dict:
         "basket": {"amount": "ignored"},
     }
     if chance.random() < share_broken:
-        faults = {"amount": 0, "customer_id": 7, "timestamp": "2025-02-30T10:00:00", "device_id": {}, "location_lon": "?"}
-        request |= dict(chance.sample(sorted(faults.items()), 2))
+        request |= dict(chance.sample(sorted(FAULTS.items()), 2))
     return request
 
 
@@ -157,7 +158,7 @@ def _member_scores(chance: random.Random) -> list[dict]:
             "score_id": number,
             "transaction_id": _transaction_id(chance),
             "model_version": chance.choice(VERSIONS),
-            **{member: _score(chance) if number else None for member in ("weighted_trees", "balanced_trees", "neural_net")},
+            **{member: _score(chance) if number else None for member in MEMBER_WEIGHTS},
         }
         for number in range(300)
     ]

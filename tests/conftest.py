@@ -17,8 +17,7 @@ def spark(tmp_path_factory):
         # Generated code that is too large to compile should fail a test, not just run slowly.
         "spark.sql.codegen.fallback": "false",
         "spark.driver.memory": "6g",
-        # On tiny tables the optimizing compiler costs more time than it wins.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -37,7 +37,8 @@ def test_flags_follow_saved_insights_and_need_no_coordinates(spark, awkward_dir,
     [expected] = run_sql(sql.EXPLORE_AND_SAVE_INSIGHTS, awkward_dir)
     insights = json.loads(Path(output, "insights.json").read_text())
     assert insights == {name: expected[name] for name in (*exploration.SAVED_LIMITS, "fraud_base_rate")}
-    assert all(spark.read.parquet(f"{output}/{name}").count() for name in exploration.REPORTS | exploration.PACE_REPORTS)
+    for name in exploration.REPORTS | exploration.PACE_REPORTS:
+        assert spark.read.parquet(f"{output}/{name}").count() > 0
 
     rows = pq.read_table(TRANSACTIONS.path(awkward_dir))
     rows = rows.rename_columns({"latitude": "speed", "longitude": "geo_coord"})

@@ -41,7 +41,8 @@ def test_density_is_the_mean_of_all_kernels(spark, data_dir):
     curves = analysis.amount_density_curve(spark, data_dir).toPandas().sort_values("point_index")
     for series, values in {"all": amounts, "below_p95": amounts[amounts < np.quantile(amounts, 0.95)]}.items():
         grid, bandwidth = np.linspace(values.min(), values.max(), 200), len(values) ** -0.2 * values.std(ddof=1)
-        exact = np.exp(-0.5 * ((grid[:, None] - values) / bandwidth) ** 2).mean(axis=1) / bandwidth / math.sqrt(2 * math.pi)
+        kernels = np.exp(-0.5 * ((grid[:, None] - values) / bandwidth) ** 2) / bandwidth / math.sqrt(2 * math.pi)
+        exact = kernels.mean(axis=1)
         curve = curves[curves.series == series]
         np.testing.assert_allclose(curve.amount, grid, atol=1e-9)
         np.testing.assert_allclose(curve.density, exact, atol=1e-4 * exact.max())
@@ -105,7 +106,8 @@ def test_binned_auc_is_close_to_the_exact_one(spark, data_dir):
 def test_scores_that_crowd_into_one_bin_are_evaluated_exactly(spark):
     crowded = [("crowded", 0.6 + number * 1e-9, int(number >= 10)) for number in range(20)]
     rows = small_table(spark, [*crowded, ("wide", 0.1, 1), ("wide", 0.9, 0)], "model string, p double, is_fraud int")
-    assert {r["model"]: r["approx_auc"] for r in records(approx_auc(rows, "model", "p", 0.002))} == {"crowded": 1, "wide": 0}
+    aucs = approx_auc(rows, "model", "p", 0.002).select("model", "approx_auc")
+    assert dict(aucs.collect()) == {"crowded": 1, "wide": 0}
 
 
 def test_f2_is_compared_as_an_exact_fraction(spark):
@@ -144,7 +146,8 @@ def test_balanced_sample_has_every_fraud_and_as_many_others(spark, data_dir):
     frauds = sum(row["is_fraud"] == 1 for row in payments)
     assert Counter(row["is_fraud"] for row in drawn) == {0: frauds, 1: frauds}
     assert len({row["transaction_id"] for row in drawn}) == 2 * frauds
-    assert_proportional(*(Counter(r["tx_time"].month for r in rows if r["is_fraud"] == 0) for rows in (drawn, payments)))
+    months = (Counter(row["tx_time"].month for row in rows if row["is_fraud"] == 0) for rows in (drawn, payments))
+    assert_proportional(*months)
 
 
 def test_rollout_arms_are_nested_and_near_their_share(spark):

@@ -18,7 +18,7 @@ FEATURE_BUILDERS = [
     pytest.param(add_features, 1, id="wide"),
     pytest.param(add_velocity_features, 1, id="velocity"),
     pytest.param(lambda rows: add_fraud_flags(rows, Thresholds()), 1, id="flags"),
-    pytest.param(history_features, 3, id="point in time"),
+    pytest.param(history_features, 2, id="point in time"),
 ]
 
 

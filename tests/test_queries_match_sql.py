@@ -17,13 +17,6 @@ SCENARIOS = {
     "empty_dir": {},
 }
 
-# A floating-point mean that lies on a half may be rounded either way, by one unit of its last decimal.
-ROUNDED = {
-    "hourly_fraud_stats": {"avg_amount": 1e-4},
-    "customer_profiles": {"avg_amount": 1e-2},
-    "merchant_profiles": {"avg_amount": 1e-4},
-}
-
 
 @pytest.fixture(scope="module")
 def results(spark, request):
@@ -46,4 +39,4 @@ def results(spark, request):
 @pytest.mark.parametrize("scenario", SCENARIOS)
 def test_query_matches_its_sql(results, request, scenario, name):
     expected = run_sql(sql_of(QUERIES[name]), request.getfixturevalue(scenario))
-    assert_same_rows(results[scenario, name].result(), expected, ROUNDED.get(name))
+    assert_same_rows(results[scenario, name].result(), expected)

@@ -81,7 +81,7 @@ def test_one_bad_entry_rejects_its_whole_batch(spark):
     lists = [[VALID, VALID], [], [VALID, VALID | {"amount": 0, "device_id": 1}], [None], None, [VALID, 3]]
     rows = [(number, NOW, json.dumps({"transactions": entries})) for number, entries in enumerate(lists)]
     checked = check_batches(small_table(spark, rows, BATCH_REQUESTS.schema))
-    assert sorted((row["batch_id"], row["item_index"]) for row in records(accepted_entries(checked))) == [(0, 0), (0, 1)]
+    assert sorted(accepted_entries(checked).select("batch_id", "item_index").collect()) == [(0, 0), (0, 1)]
     assert {row["batch_id"]: row["reason"] for row in records(rejected_batches(checked))} == {
         2: "entry 1: bad amount, device_id",
         3: "entry 0: bad body",

@@ -30,7 +30,12 @@ def stored(spark, path):
 
 @pytest.mark.parametrize(
     "time",
-    [{"tx_time": NOON}, {"timestamp": NOON}, {"tx_time": "2025-06-01T09:00:00-03:00"}, {"tx_time": NOON.replace(tzinfo=UTC)}],
+    [
+        {"tx_time": NOON},
+        {"timestamp": NOON},
+        {"tx_time": "2025-06-01T09:00:00-03:00"},
+        {"tx_time": NOON.replace(tzinfo=UTC)},
+    ],
     ids=["plain", "other name", "text", "with zone"],
 )
 def test_a_minimal_table_is_read_in_the_declared_schema(spark, tmp_path, time):

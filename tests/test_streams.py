@@ -61,8 +61,8 @@ def test_retries_are_dropped_and_old_transactions_forgotten(spark, awkward_dir,
 
 def test_requests_are_enriched_once(spark, awkward_dir, tmp_path, output):
     profiles = requests.publish_profiles(spark, TRANSACTIONS.path(awkward_dir), output, SERVING_START)
-    enriched = replay(spark, requests.enrich_requests, [SCORE_REQUESTS], awkward_dir, tmp_path, output, profiles=profiles)
-    assert_same_rows(enriched, run_sql(sql.STREAM_ENRICH_REQUESTS, awkward_dir))
+    rows = replay(spark, requests.enrich_requests, [SCORE_REQUESTS], awkward_dir, tmp_path, output, profiles=profiles)
+    assert_same_rows(rows, run_sql(sql.STREAM_ENRICH_REQUESTS, awkward_dir))
 
 
 def test_daily_drift_is_kept_current(spark, awkward_dir, tmp_path, output):
@@ -104,7 +104,8 @@ def test_arrival_windows_match_brute_force(payments):
     for row in add_arrival_windows(pa.Table.from_pylist(payments, PAYMENT_SCHEMA), widths).to_pylist():
         on_hand = [other for other in payments if group(other) == group(row) and arrival(other) < arrival(row)]
         for hours, width in widths.items():
-            inside = [other for other in on_hand if max(row["time"] - width, row["horizon"]) <= other["time"] < row["time"]]
+            start = max(row["time"] - width, row["horizon"])
+            inside = [other for other in on_hand if start <= other["time"] < row["time"]]
             assert row[f"tx_count_{hours}h"] == len(inside)
             assert row[f"tx_amount_sum_{hours}h"] == pytest.approx(sum(other["amount"] or 0 for other in inside))
             assert row[f"unique_merchants_{hours}h"] == len({other["merchant_id"] for other in inside} - {None})
