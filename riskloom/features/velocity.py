@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.features.timeline import PAYMENT_COLUMNS, RunningSpend, gap_micros, sample_payments, timeline
 from riskloom.functions.clock import DAY, HOUR, TICK, micros
-from riskloom.functions.columns import only_with
+from riskloom.functions.columns import ddl, only_with
 from riskloom.operators.skew import KeySample, per_key
 from riskloom.operators.windows import SplitWindow
 
@@ -17,7 +17,7 @@ WINDOW_FEATURES = {
     for hours in WINDOW_HOURS
     for measure, kind in (("tx_count", "bigint"), ("tx_amount_sum", "double"), ("unique_merchants", "bigint"))
 }
-WINDOW_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in WINDOW_FEATURES.items())
+WINDOW_SCHEMA = ddl(WINDOW_FEATURES)
 VISIT_GAPS = ("_since_visit", "_until_visit")
 
 

@@ -8,6 +8,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnLike = Column | str
+# Column names with their SQL types.
+ColumnTypes = Mapping[str, str]
+
+
+def ddl(columns: ColumnTypes) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
 def as_column(column: ColumnLike) -> Column:

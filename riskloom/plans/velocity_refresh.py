@@ -12,7 +12,7 @@ from riskloom.features.velocity import WINDOW_FEATURES, WINDOW_HOURS, WINDOW_SCH
 from riskloom.functions.clock import date_of
 from riskloom.operators.skew import prefilter
 from riskloom.session import checkpoint
-from riskloom.sources.sinks import distinct_values, finish_upsert, read_table, upsert
+from riskloom.sources.sinks import distinct_values, finish_upsert, read_partitions, read_table, upsert
 from riskloom.sources.tables import TRANSACTIONS
 
 VELOCITY_SCHEMA = (
@@ -39,7 +39,7 @@ def merge_load(load: DataFrame, output: str, load_id: str) -> DataFrame:
     load = load.withColumn("tx_date", date_of("tx_time"))
     reach = [timedelta(days) for days in range(-_REACH_DAYS, _REACH_DAYS + 1)]
     dates = sorted({date + shift for date in distinct_values(load, "tx_date") for shift in reach})
-    nearby = read_table(spark, path, VELOCITY_SCHEMA).where(F.col("tx_date").isin(dates))
+    nearby = read_partitions(spark, path, VELOCITY_SCHEMA, "tx_date", dates)
 
     new = distinct_payments(load, *PAYMENT_COLUMNS, "tx_date").join(nearby, "transaction_id", "left_anti")
     new = checkpoint(new.withColumn("inserted_by", F.lit(load_id)))

@@ -22,6 +22,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The JVM never compiles a longer method; Spark then splits the stage's code instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A micro-batch generates more classes than the default 100, which would all be compiled anew each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (

@@ -7,12 +7,13 @@ partitions that a write touches is small.
 from __future__ import annotations
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskloom.operators.skew import broadcast_if_small, prefilter
 from riskloom.session import checkpoint
 from riskloom.sources import files
 
@@ -27,10 +28,14 @@ def key_bucket(key: str) -> Column:
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A table that a job keeps, in the given schema; empty if it hasn't been written yet."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    if not files.exists(spark, path):
-        return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields]).limit(0)
-    return spark.read.schema(fields).parquet(path).select(*[f"`{name}`" for name in fields.names])
+    return _read_existing(spark, path, [path], schema)
+
+
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType | str, partition_by: str, values: Iterable
+) -> DataFrame:
+    """Some partitions of a table. Unlike a filter, this doesn't list the files of all the others."""
+    return _read_existing(spark, path, [f"{path}/{partition_by}={value}" for value in values], schema)
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -48,7 +53,7 @@ def append_new(rows: DataFrame, path: str, key: Sequence[str], partition_by: str
     """Append those rows whose key isn't stored yet. A key must always fall in the same partition."""
     if files.exists(rows.sparkSession, path):
         rows = checkpoint(rows)
-        rows = rows.join(_stored_beside(rows, path, partition_by), list(key), "left_anti")
+        rows = rows.join(prefilter(_stored_beside(rows, path, partition_by), rows, key[0]), list(key), "left_anti")
     _append(rows, path, partition_by)
 
 
@@ -65,7 +70,8 @@ def upsert(rows: DataFrame, path: str, key: Sequence[str], partition_by: str) ->
         return
     rows = checkpoint(rows)
     if not rows.isEmpty():
-        unchanged = _stored_beside(rows, path, partition_by).join(rows, list(key), "left_anti")
+        changed_keys = broadcast_if_small(rows.select(*key))
+        unchanged = _stored_beside(rows, path, partition_by).join(changed_keys, list(key), "left_anti")
         unchanged.unionByName(rows).write.mode("overwrite").parquet(f"{path}.upsert/rows")
         files.write_json(spark, f"{path}.upsert/status.json", {"pending": True})
         finish_upsert(spark, path, rows.schema, partition_by)
@@ -83,9 +89,19 @@ def distinct_values(rows: DataFrame, partition_column: str) -> list:
     return [value for (value,) in rows.select(partition_column).distinct().collect()]
 
 
+def _read_existing(spark: SparkSession, table: str, folders: Sequence[str], schema: StructType | str) -> DataFrame:
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    folders = [folder for folder in folders if files.exists(spark, folder)]
+    if not folders:
+        return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields]).limit(0)
+    rows = spark.read.schema(fields).option("basePath", table).parquet(*folders)
+    return rows.select(*[f"`{name}`" for name in fields.names])
+
+
 def _stored_beside(rows: DataFrame, path: str, partition_by: str | None) -> DataFrame:
-    stored = read_table(rows.sparkSession, path, rows.schema)
-    return stored.where(F.col(partition_by).isin(distinct_values(rows, partition_by))) if partition_by else stored
+    if partition_by is None:
+        return read_table(rows.sparkSession, path, rows.schema)
+    return read_partitions(rows.sparkSession, path, rows.schema, partition_by, distinct_values(rows, partition_by))
 
 
 def _append(rows: DataFrame, path: str, partition_by: str | None) -> None:

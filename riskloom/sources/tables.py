@@ -10,11 +10,14 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from riskloom.functions.clock import parse_iso_time
+from riskloom.functions.columns import ColumnTypes, ddl, named
 from riskloom.functions.numbers import nan_to_null
 
 
@@ -24,16 +27,16 @@ class MissingColumnsError(ValueError):
 
 @dataclass(frozen=True, eq=False)
 class InputTable:
-    """A Parquet input. `defaults` gives SQL for the optional columns, `aliases` other accepted names."""
+    """A Parquet input. A column that the files lack is read from one of its `stand_ins`, or is null if `optional`."""
 
     name: str
-    columns: Mapping[str, str]
-    defaults: Mapping[str, str] = field(default_factory=dict)
-    aliases: Mapping[str, str] = field(default_factory=dict)
+    columns: ColumnTypes
+    optional: Sequence[str] = ()
+    stand_ins: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     @property
     def schema(self) -> str:
-        return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
+        return ddl(self.columns)
 
     def path(self, data_dir: str) -> str:
         return f"{data_dir.rstrip('/')}/{self.name}.parquet"
@@ -43,41 +46,49 @@ class InputTable:
         return self.read(spark, self.path(data_dir))
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """Exactly the declared columns, with defaults for optional ones that the files lack."""
-        rows = self.read_as_stored(spark, path)
-        return rows.select(
-            *[
-                name if name in rows.columns else F.expr(self.defaults[name]).cast(kind).alias(name)
-                for name, kind in self.columns.items()
-            ]
-        )
+        """Exactly the declared columns, in their declared types."""
+        return self._scan(spark.read, path, self._stored_types(spark, path), self.columns)
 
     def read_as_stored(self, spark: SparkSession, path: str) -> DataFrame:
-        """The files' own columns, of which the declared ones are checked and given their declared types.
-
-        The schema is enforced on what the files say they hold. Handing it to the Parquet reader
-        would hide an absent column behind nulls.
-        """
-        rows = spark.read.parquet(path)
-        rows = rows.withColumnsRenamed({old: new for old, new in self.aliases.items() if new not in rows.columns})
-        stored = dict(rows.dtypes)
-        absent = [name for name in self.columns if name not in stored and name not in self.defaults]
-        if absent:
-            raise MissingColumnsError(f"{path} lacks required columns of {self.name}: {', '.join(absent)}")
-        return self._with_declared_types(rows)
+        """Like `read`, but with the files' own columns: undeclared ones are kept, absent ones not added."""
+        stored = self._stored_types(spark, path)
+        declared_names = {self._stored_name(name, stored): name for name in reversed(self.columns)}
+        names = [declared_names.get(name, name) for name in stored]
+        return self._scan(spark.read, path, stored, {name: self.columns.get(name) or stored[name] for name in names})
 
     def stream(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-        """The files at `path` as a stream, oldest first."""
-        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        """The declared columns of the files at `path` as a stream, oldest file first."""
+        reader = spark.readStream.option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source takes a single file only in the form of a pattern, which suits folders too.
         parent, slash, leaf = path.rstrip("/").rpartition("/")
-        return self._with_declared_types(reader.parquet(f"{parent}{slash}{{{leaf}}}"))
+        return self._scan(reader, f"{parent}{slash}{{{leaf}}}", self._stored_types(spark, path), self.columns)
+
+    def _stored_types(self, spark: SparkSession, path: str) -> ColumnTypes:
+        """What the files say they hold. A declared schema alone would hide an absent column behind nulls."""
+        try:
+            stored = dict(spark.read.parquet(path).dtypes)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return self.columns
+        required = [name for name in self.columns if name not in self.optional]
+        if absent := [name for name in required if self._stored_name(name, stored) not in stored]:
+            raise MissingColumnsError(f"{path} lacks required columns of {self.name}: {', '.join(absent)}")
+        return stored
+
+    def _stored_name(self, name: str, stored: ColumnTypes) -> str:
+        return next((other for other in (name, *self.stand_ins.get(name, ())) if other in stored), name)
 
-    def _with_declared_types(self, rows: DataFrame) -> DataFrame:
-        declared = [(name, stored) for name, stored in rows.dtypes if name in self.columns]
-        return rows.withColumns({name: _convert(F.col(name), stored, self.columns[name]) for name, stored in declared})
+    def _scan(
+        self, reader: DataFrameReader | DataStreamReader, path: str, stored: ColumnTypes, wanted: ColumnTypes
+    ) -> DataFrame:
+        """Read with the declared schema. A column stored under another name or type is converted afterwards."""
+        sources = {name: self._stored_name(name, stored) for name in wanted}
+        types = {source: stored.get(source, wanted[name]) for name, source in sources.items()}
+        columns = {name: _convert(F.col(f"`{src}`"), types[src], wanted[name]) for name, src in sources.items()}
+        return reader.schema(ddl(types)).parquet(path).select(*named(columns))
 
 
 def _convert(column: Column, stored: str, declared: str) -> Column:
@@ -112,8 +123,9 @@ TRANSACTIONS = InputTable(
         "longitude": "double",
         "ingested_at": "timestamp_ntz",
     },
-    defaults={"merchant_category": "null", "latitude": "null", "longitude": "null", "ingested_at": "tx_time"},
-    aliases={"timestamp": "tx_time"},
+    optional=("merchant_category", "latitude", "longitude"),
+    # Without arrival times, payments are taken to have arrived as they were made.
+    stand_ins={"tx_time": ("timestamp",), "ingested_at": ("tx_time", "timestamp")},
 )
 
 SCORE_REQUESTS = InputTable(
@@ -180,5 +192,5 @@ RISK_THRESHOLDS = InputTable(
         "amount_zscore_threshold": "double",
         "max_possible_speed": "double",
     },
-    defaults={"amount_zscore_threshold": "null", "max_possible_speed": "null"},
+    optional=("amount_zscore_threshold", "max_possible_speed"),
 )

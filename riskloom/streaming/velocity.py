@@ -7,7 +7,7 @@ dates within `RETENTION` of its arrivals, and only its own customers. Older acti
 from __future__ import annotations
 
 import math
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from riskloom.features.velocity import WINDOW_FEATURES, WINDOW_HOURS, WINDOW_SCH
 from riskloom.functions.clock import HOUR, MINUTE, date_of, micros
 from riskloom.operators.skew import KeySample, prefilter
 from riskloom.session import checkpoint
-from riskloom.sources.sinks import append_new, read_table
+from riskloom.sources.sinks import append_new, distinct_values, read_partitions, read_table
 from riskloom.sources.tables import TRANSACTIONS
 from riskloom.streaming import arrival_windows
 from riskloom.streaming.runner import CATCH_UP, Pacing, run_queries
@@ -43,10 +43,7 @@ def stream_velocity(spark: SparkSession, transactions: str, output: str, pacing:
 
     def answer(batch: DataFrame, _: int) -> None:
         arrivals = checkpoint(distinct_payments(batch, *_ACTIVITY))
-        earliest = arrivals.agg(F.min("ingested_at")).first()[0]
-        if earliest is None:
-            return
-        recent = read_table(spark, path, _SCHEMA).where(F.col("tx_date") >= (earliest - RETENTION).date())
+        recent = read_partitions(spark, path, _SCHEMA, "tx_date", _dates_on_hand(arrivals))
         features = windows_at_arrival(arrivals, prefilter(recent, arrivals, "customer_id").select(*_ACTIVITY))
         append_new(features.withColumn("tx_date", date_of("tx_time")), path, ["transaction_id"], "tx_date")
 
@@ -84,3 +81,11 @@ def windows_at_arrival(arrivals: DataFrame, on_hand: DataFrame) -> DataFrame:
     )
     is_late = micros("ingested_at") - micros("tx_time") > LATE_AFTER
     return answered.select(*arrivals.columns, is_late.alias("is_late"), *WINDOW_FEATURES)
+
+
+def _dates_on_hand(arrivals: DataFrame) -> list[date]:
+    """The dates that are both within the retention and within the widest window of some arrival."""
+    first = F.greatest(F.col("ingested_at") - RETENTION, F.col("tx_time") - timedelta(hours=max(WINDOW_HOURS)))
+    spans = arrivals.select(date_of(first).alias("first"), date_of("tx_time").alias("last")).distinct()
+    dates = spans.where("first <= last").select(F.explode(F.sequence("first", "last")).alias("date"))
+    return distinct_values(dates, "date")

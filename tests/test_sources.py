@@ -47,10 +47,21 @@ def test_a_minimal_table_is_read_in_the_declared_schema(spark, tmp_path, time):
     assert (row.tx_time, row.ingested_at, row.amount, row.merchant_category) == (NOON, NOON, None, None)
 
 
-def test_an_absent_required_column_stops_the_job(spark, tmp_path):
+@pytest.mark.parametrize("read", [TRANSACTIONS.read, TRANSACTIONS.stream], ids=["table", "stream"])
+def test_an_absent_required_column_stops_the_job(spark, tmp_path, read):
     pq.write_table(pa.table({"transaction_id": ["t"], "tx_time": [NOON], "amount": [1.0]}), tmp_path / "in.parquet")
     with pytest.raises(MissingColumnsError, match="customer_id, merchant_id, is_fraud"):
-        TRANSACTIONS.read(spark, str(tmp_path / "in.parquet"))
+        read(spark, str(tmp_path / "in.parquet"))
+
+
+def test_an_optional_column_may_be_in_only_some_of_the_files(spark, tmp_path):
+    for name, extra in {"a": {}, "b": {"merchant_category": "crypto"}, "c": {}}.items():
+        pq.write_table(pa.Table.from_pylist([PAYMENT | {"tx_time": NOON} | extra]), tmp_path / f"{name}.parquet")
+    assert TRANSACTIONS.read(spark, str(tmp_path)).where("merchant_category = 'crypto'").count() == 1
+
+
+def test_a_folder_without_files_is_an_empty_table(spark, tmp_path):
+    assert TRANSACTIONS.read(spark, str(tmp_path)).isEmpty()
 
 
 def test_an_insights_file_sets_only_the_limits_it_has(spark, tmp_path):

@@ -34,7 +34,6 @@ def test_jobs_that_follow_arrival_order(spark, awkward_dir, tmp_path, output, jo
     [
         pytest.param(totals.track_fraud_rate, [TRANSACTIONS], sql.STREAM_SLIDING_FRAUD_RATE, id="fraud rate"),
         pytest.param(totals.maintain_profiles, [TRANSACTIONS], sql.STREAM_PROFILE_UPSERT, id="profiles"),
-        pytest.param(deliveries.store_prediction_log, [PREDICTION_LOG], sql.STREAM_PREDICTION_LOG, id="log"),
         pytest.param(
             performance.track_performance, [PREDICTION_LOG, VERDICTS], sql.STREAM_PERFORMANCE_TRACKING, id="performance"
         ),
@@ -44,6 +43,13 @@ def test_jobs_that_take_any_order(spark, awkward_dir, tmp_path, output, job, tab
     assert_same_rows(replay(spark, job, tables, awkward_dir, tmp_path, output), run_sql(expected, awkward_dir))
 
 
+def test_each_attempt_is_logged_once_as_a_prediction_or_an_error(spark, awkward_dir, tmp_path, output):
+    logged = replay(spark, deliveries.store_prediction_log, [PREDICTION_LOG], awkward_dir, tmp_path, output)
+    assert_same_rows(logged, run_sql(sql.STREAM_PREDICTION_LOG, awkward_dir))
+    failures = run_sql("SELECT DISTINCT log_id FROM prediction_log WHERE error_message IS NOT NULL", awkward_dir)
+    assert_same_rows(spark.read.parquet(f"{output}/errors").select("log_id"), failures)
+
+
 def test_late_payments_are_diverted_once(spark, awkward_dir, tmp_path, output):
     hours = records(replay(spark, totals.close_hours, [TRANSACTIONS], awkward_dir, tmp_path, output))
     assert_same_rows(hours, run_sql(sql.STREAM_LATE_ROWS, awkward_dir))
