@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.session import checkpoint
+from riskloom.session import checkpoint, shuffle_partitions
 
 # A slice is the share of a table that one task should get from a single key.
 MIN_SLICE_ROWS_SETTING = "spark.riskloom.minSliceRows"
@@ -66,12 +66,10 @@ class KeySample:
     @classmethod
     def of(cls, rows: DataFrame) -> KeySample:
         """Sample `rows`, which are read twice: pass a narrow scan or a checkpoint."""
-        spark = rows.sparkSession
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        row_count = rows.count()
+        spark, row_count = rows.sparkSession, rows.count()
         slice_rows = max(
             int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))),
-            math.ceil(row_count / min(partitions * SLICES_PER_PARTITION, MAX_SLICES)),
+            math.ceil(row_count / min(shuffle_partitions(spark) * SLICES_PER_PARTITION, MAX_SLICES)),
         )
         if row_count <= HEAVY_ABOVE_SLICES * slice_rows:
             return cls()

@@ -16,7 +16,10 @@ from riskloom.operators.skew import HeavyKeys, KeySample, key_hash
 
 @dataclass(frozen=True)
 class Cuts:
-    """A sorted array literal of (key hash, order values). A row's slice is the number of cuts before it."""
+    """A sorted array literal of (key hash, order values). A row's slice is the number of cuts before it.
+
+    `splits_ties` says that some rows equal in their first order value fill more than a slice.
+    """
 
     heavy: HeavyKeys
     points: Column
@@ -28,26 +31,19 @@ class Cuts:
     def choose(cls, sample: KeySample, heavy: HeavyKeys, order: Sequence[Column], delays: Collection[int]) -> Cuts:
         """Cut after each slice's worth of sampled rows.
 
-        Every cut is repeated `delays` later, so that the delayed effects of a burst of rows are
-        spread over as many slices as the burst itself.
+        A row also counts at each of the `delays` after it, where its delayed inputs will be sent.
+        Those of a burst are then spread over as many slices as the burst itself.
         """
         names = ["key", *[f"order_{index}" for index in range(len(order))]]
+        load = sample.rows.where(heavy.match).select(key_hash(heavy.keys), *order).toDF(*names)
+        if delays:
+            load = load.withColumn("order_0", F.explode(F.array(*[F.col("order_0") + d for d in (0, *delays)])))
         rank = F.row_number().over(Window.partitionBy("key").orderBy(*names[1:]))
-        chosen = (
-            sample.rows.where(heavy.match)
-            .select(key_hash(heavy.keys), *order)
-            .toDF(*names)
-            .withColumn("rank", rank)
-            .where(F.col("rank") % sample.rows_per_slice == 0)
-            .select(F.struct(*names).alias("point"))
-        )
-        point = F.col("point")
-        repeats = [F.collect_set(point.withField("order_0", point["order_0"] + delay)) for delay in delays]
-        points = F.concat(F.collect_list(point), *repeats)
-        has_ties = F.size(F.collect_set(point)) < F.count("*")
-        text, size, splits_ties = chosen.agg(F.to_json(points), F.size(points), has_ties).first()
-        point_type = chosen.schema["point"].dataType
-        return cls(heavy, F.sort_array(F.from_json(F.lit(text), ArrayType(point_type))), point_type, size, splits_ties)
+        chosen = load.withColumn("rank", rank).where(F.col("rank") % sample.rows_per_slice == 0)
+        has_ties = F.size(F.collect_set(F.struct("key", "order_0"))) < F.count("*")
+        text, size, ties = chosen.agg(F.to_json(F.collect_list(F.struct(*names))), F.count("*"), has_ties).first()
+        point_type = load.schema.toNullable()
+        return cls(heavy, F.sort_array(F.from_json(F.lit(text), ArrayType(point_type))), point_type, size, ties)
 
     def slice_of(self, order: Sequence[Column]) -> Column:
         """The slice of a heavy key's row.

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import ColumnLike, as_column, named
 from riskloom.operators.skew import KeySample, per_key
 from riskloom.operators.slices import Cuts
-from riskloom.session import checkpoint
+from riskloom.session import checkpoint, shuffle_partitions
 
 _SLICE = "_slice"
 _START = Window.unboundedPreceding
@@ -179,10 +179,12 @@ class SplitWindow:
             forwarded = placed.withColumn(_SLICE, F.explode(other_slices)).withColumns(inputs)
             entries = entries.unionByName(self._only_delayed(forwarded, cuts.splits_ties), allowMissingColumns=True)
 
+        # Dealt out in turn, slices neither collide by hash nor get merged again for compressing well.
+        dealt = entries.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
         carried = F.col("_carried")
         results = {name: measure.merge(F.col(name), carried[name]) for name, measure in self._measures.items()}
         return (
-            self._evaluate(entries, [_SLICE, *self._keys], overall={})
+            self._evaluate(dealt, [_SLICE, *self._keys], overall={})
             .where("_is_row")
             .withColumn("_key", self._key)
             .join(F.broadcast(checkpoint(self._carried(entries, placed))), ["_key", _SLICE], "left")

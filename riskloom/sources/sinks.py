@@ -19,6 +19,7 @@ from riskloom.sources import files
 
 # Part of the stored layout of tables that are upserted by id: changing it means rebuilding them.
 KEY_BUCKETS = 16
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def key_bucket(key: str) -> Column:
@@ -35,7 +36,8 @@ def read_partitions(
     spark: SparkSession, path: str, schema: StructType | str, partition_by: str, values: Iterable
 ) -> DataFrame:
     """Some partitions of a table. Unlike a filter, this doesn't list the files of all the others."""
-    return _read_existing(spark, path, [f"{path}/{partition_by}={value}" for value in values], schema)
+    folders = [f"{path}/{partition_by}={_NULL_PARTITION if value is None else value}" for value in values]
+    return _read_existing(spark, path, folders, schema)
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ import json
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -79,7 +80,15 @@ def test_ingestion_does_not_depend_on_how_loads_are_cut(spark, awkward_dir, tmp_
     dates = {row["tx_time"].date() for row in rows[200:]}
     assert_same_rows(report, [row for row in run_sql(sql.INGEST_TRANSACTIONS, awkward_dir) if row["tx_date"] in dates])
     reasons = {reason for row in records(spark.read.parquet(f"{output}/quarantine")) for reason in row["reasons"]}
-    assert reasons == set(ingestion.payment_faults())
+    assert reasons == {"missing_customer_id", "missing_merchant_id", "missing_amount", "amount_not_positive"}
+
+
+def test_a_payment_with_an_unreadable_time_is_quarantined_once(spark, tmp_path, output):
+    payment = {"transaction_id": "t", "customer_id": "c", "merchant_id": "m", "amount": 1.0, "is_fraud": 0}
+    pq.write_table(pa.Table.from_pylist([payment | {"tx_time": "yesterday"}]), tmp_path / "load.parquet")
+    for _ in range(2):
+        ingestion.load_transactions(spark, str(tmp_path / "load.parquet"), output)
+    assert [row["reasons"] for row in spark.read.parquet(f"{output}/quarantine").collect()] == [["unreadable_time"]]
 
 
 def test_verdicts_may_come_in_any_order_even_before_their_payment(spark, awkward_dir, tmp_path, output):

@@ -1,5 +1,8 @@
 """Streams give the batch answer however they are cut, stopped and replayed."""
 
+import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from operator import itemgetter
 from pathlib import Path
@@ -13,6 +16,7 @@ from riskloom.periods import SERVING_START, TRAINING_END
 from riskloom.sources.tables import PREDICTION_LOG, SCORE_REQUESTS, TRANSACTIONS, VERDICTS
 from riskloom.streaming import deliveries, performance, requests, sql, totals, travel, velocity
 from riskloom.streaming.arrival_windows import add_arrival_windows
+from riskloom.streaming.runner import Pacing
 from tests.helpers import assert_same_rows, records, run_sql
 from tests.replay import replay
 
@@ -83,6 +87,21 @@ def test_without_a_baseline_there_is_no_drift(spark, awkward_dir, output):
     assert [(day["psi"], day["drift_detected"]) for day in days] == [(None, False)] * 2
 
 
+def test_with_an_interval_a_job_keeps_taking_files_until_it_is_stopped(spark, awkward_dir, tmp_path, output):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(totals.maintain_profiles, spark, str(landing), output, Pacing(interval="1 second"))
+        while len(spark.streams.active) < 2 and not job.done():
+            time.sleep(0.2)
+        Path(shutil.copy(TRANSACTIONS.path(awkward_dir), tmp_path)).rename(landing / "payments.parquet")
+        for query in spark.streams.active * 2:
+            query.processAllAvailable()
+        spark.streams.active[0].stop()
+        assert_same_rows(job.result(), run_sql(sql.STREAM_PROFILE_UPSERT, awkward_dir))
+    assert not spark.streams.active
+
+
 PAYMENT = st.fixed_dictionaries(
     {
         "customer_id": st.sampled_from("aab"),

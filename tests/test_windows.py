@@ -85,15 +85,23 @@ def test_ranks_are_consecutive(spark, either_way):
     assert [row["rank"] for row in sorted(ranked, key=lambda r: (r["at"], r["id"]))] == list(range(1, 401))
 
 
-@pytest.mark.parametrize("at", [lambda: F.col("id"), lambda: F.lit(7)], ids=["spread in time", "exact copies"])
-def test_a_key_with_a_third_of_the_rows_is_cut_into_even_slices(spark, tiny_slices, at):
-    rows = spark.range(90_000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 5000).alias("key"), at().alias("at"))
-    sample = KeySample.of(rows)
-    heavy = sample.heavy(["key"])
-    assert len(heavy.slices) == 1
-    slice_number = Cuts.choose(sample, heavy, [F.col("at")], delays=[]).slice_of([F.col("at")])
-    sliced = rows.where(heavy.match).withColumn("slice", slice_number)
-    assert sliced.groupBy("slice").count().agg(F.max("count")).first()[0] < 90_000 / 16
+@pytest.mark.parametrize(
+    ("at", "name"), [("id", "id"), ("7L", "id"), ("7L", "1L")], ids=["spread in time", "one instant", "exact copies"]
+)
+def test_a_key_with_a_third_of_the_rows_is_shared_by_many_tasks(spark, tiny_slices, at, name):
+    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS key", f"{at} AS at", f"{name} AS name")
+    window = SplitWindow(["key"], ["at", "name"])
+    result = window.with_columns(rows, {"position": window.count(), "earlier": window.count(delay=1)})
+    hot = result.withColumn("task", F.spark_partition_id()).where("key = -1").toPandas()
+    assert hot.task.value_counts().max() < len(hot) / 3
+    assert sorted(hot.position) == list(range(1, 30_001))
+    assert (hot.earlier == (hot.position - 1 if at == "id" else 0)).all()
+
+
+def test_a_crowded_instant_is_noticed_even_if_its_rows_differ(spark, tiny_slices):
+    sample = KeySample.of(spark.range(1000))
+    for at, is_crowded in ((F.lit(7), True), (F.col("id"), False)):
+        assert Cuts.choose(sample, sample.heavy([]), [at, F.col("id")], delays=[1]).splits_ties == is_crowded
 
 
 def test_small_tables_are_not_sampled(spark):
