@@ -12,6 +12,7 @@ from riskloom.operators import curves
 from riskloom.periods import TRAINING_END
 from riskloom.sources.tables import (
     BASELINE_METRICS,
+    MEMBER_IMPORTANCES,
     MEMBER_SCORES,
     MODEL_REGISTRY,
     PREDICTION_LOG,
@@ -77,6 +78,12 @@ def service_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.hourly_counters(PREDICTION_LOG.load(spark, data_dir))
 
 
+def registered_model_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each registered model is, and how much it has served."""
+    registry, importances = MODEL_REGISTRY.load(spark, data_dir), MEMBER_IMPORTANCES.load(spark, data_dir)
+    return service.model_cards(registry, importances, PREDICTION_LOG.load(spark, data_dir))
+
+
 def latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact latency percentiles per model and day, against the 100 ms target."""
     return service.daily_latency(PREDICTION_LOG.load(spark, data_dir))

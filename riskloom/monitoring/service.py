@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import date_of, day_start, hour_start, month_start
+from riskloom.functions.risk import DEFAULT_THRESHOLD
+from riskloom.models.importance import TOP_ON_CARD, combine_members
 from riskloom.operators.quantiles import approx_percentiles, exact_percentiles
 
 LATENCY_PERCENTS = {"p50_ms": 50, "p95_ms": 95, "p99_ms": 99}
@@ -31,6 +33,27 @@ def hourly_counters(log: DataFrame) -> DataFrame:
     )
 
 
+def model_cards(registry: DataFrame, importances: DataFrame, log: DataFrame) -> DataFrame:
+    """Each registered model with its threshold, its leading features and the traffic that it has served."""
+    leading = F.when(F.col("feature_rank") <= TOP_ON_CARD, F.struct("feature_rank", "feature"))
+    features = (
+        combine_members(importances)
+        .groupBy("model_version")
+        .agg(F.count("*").alias("n_features"), F.sort_array(F.collect_list(leading))["feature"].alias("top_features"))
+    )
+    traffic = (
+        hourly_counters(log)
+        .groupBy("model_version")
+        .agg(
+            F.sum("prediction_count").alias("predictions_served"),
+            F.sum("error_count").alias("errors"),
+            F.max("hour_start").alias("last_active_hour"),
+        )
+    )
+    cards = registry.join(features, "model_version", "left").join(traffic, "model_version", "left")
+    return cards.fillna({"decision_threshold": DEFAULT_THRESHOLD, "predictions_served": 0, "errors": 0})
+
+
 def daily_latency(log: DataFrame) -> DataFrame:
     """Exact latency percentiles per model and date, and the share of calls that met the target."""
     timings = _timings(log, "model_version").withColumn("log_date", date_of("logged_at"))

@@ -1,7 +1,7 @@
 """The monitoring reports as DuckDB SQL, which the tests compare with the Spark queries."""
 
 from riskloom.features.sql import KEY_INPUTS
-from riskloom.serving.sql import RISK_TIER
+from riskloom.serving.sql import ENSEMBLE_FEATURE_IMPORTANCE, RISK_TIER
 from riskloom.sources.sql import LOG, RULINGS, TRANSACTIONS, number
 
 # `predictions` has the scored attempts whose transaction has a verdict.
@@ -126,6 +126,34 @@ FROM pairs
 LEFT JOIN results a ON a.trial = challenger_version AND a.model_version = champion_version
 LEFT JOIN results b ON b.trial = challenger_version AND b.model_version = challenger_version"""
 
+SERVICE_COUNTERS = f"""
+WITH {LOG},
+hours AS (
+    SELECT model_version, date_trunc('hour', logged_at) AS hour_start,
+           count(*) - count(error_message) AS prediction_count, count(error_message) AS error_count,
+           count(error_message) / count(*) AS error_rate
+    FROM log GROUP BY 1, 2)
+SELECT *, sum(prediction_count) OVER so_far::BIGINT AS predictions_total,
+       sum(error_count) OVER so_far::BIGINT AS errors_total
+FROM hours WINDOW so_far AS (PARTITION BY model_version ORDER BY hour_start)"""
+
+REGISTERED_MODEL_CARDS = f"""
+WITH features AS (
+    SELECT model_version, count(*) AS n_features, list(feature ORDER BY feature_rank)[:10] AS top_features
+    FROM ({ENSEMBLE_FEATURE_IMPORTANCE}) GROUP BY model_version),
+traffic AS (SELECT DISTINCT ON (model_version) * FROM ({SERVICE_COUNTERS}) ORDER BY hour_start DESC)
+SELECT model_version, stage, trained_at, coalesce({number("decision_threshold")}, 0.5) AS decision_threshold,
+       n_features, top_features, coalesce(predictions_total, 0) AS predictions_served,
+       coalesce(errors_total, 0) AS errors, hour_start AS last_active_hour
+FROM model_registry LEFT JOIN features USING (model_version) LEFT JOIN traffic USING (model_version)"""
+
+LATENCY_QUANTILES = f"""
+WITH {LOG}
+SELECT model_version, log_date, count(*) AS prediction_count, quantile_cont(inference_time_ms, 0.5) AS p50_ms,
+       quantile_cont(inference_time_ms, 0.95) AS p95_ms, quantile_cont(inference_time_ms, 0.99) AS p99_ms,
+       avg((inference_time_ms < 100)::INT) AS share_under_100ms
+FROM log WHERE error_message IS NULL AND inference_time_ms IS NOT NULL GROUP BY model_version, log_date"""
+
 FEATURE_DRIFT_KS = f"""
 WITH {KEY_INPUTS},
 shares AS (

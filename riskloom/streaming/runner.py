@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from riskloom.session import session_setting
 from riskloom.sources.sinks import read_table, replace_partitions, replace_table, upsert
 
 BATCH = "micro_batch"
@@ -53,7 +54,13 @@ def appending(rows: DataFrame, path: str) -> DataStreamWriter:
 
 def upserting(changes: DataFrame, path: str, key: list[str], partition_by: str) -> DataStreamWriter:
     """Keep a table current with a streaming aggregate. Its rows are totals, so a replay does no harm."""
-    return changes.writeStream.outputMode("update").foreachBatch(lambda rows, _: upsert(rows, path, key, partition_by))
+
+    def store(rows: DataFrame, _: int) -> None:
+        # Spark turns adaptive execution off for a stateful query, but the writer needs it to size its files.
+        with session_setting(rows.sparkSession, "spark.sql.adaptive.enabled", "true"):
+            upsert(rows, path, key, partition_by)
+
+    return changes.writeStream.outputMode("update").foreachBatch(store)
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:

@@ -5,9 +5,9 @@ import os
 import pytest
 
 from riskloom.operators.skew import MIN_SLICE_ROWS_SETTING
-from riskloom.session import build_session
+from riskloom.session import build_session, session_setting
 from tests.awkward_tables import write_awkward_tables
-from tests.helpers import INPUT_TABLES, session_setting, write_rows
+from tests.helpers import INPUT_TABLES, write_rows
 
 
 @pytest.fixture(scope="session")

@@ -5,7 +5,6 @@ from __future__ import annotations
 import importlib
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -83,19 +82,6 @@ def data_files(table_path: str) -> set[str]:
     return {str(file.relative_to(table_path)) for file in Path(table_path).rglob("*.parquet")}
 
 
-@contextmanager
-def session_setting(spark, name: str, value: str):
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
-
-
 def _sort_key(row: Mapping) -> tuple:
     exact = [repr(value) for value in row.values() if not isinstance(value, float)]
     return exact, [round(value, 3) for value in row.values() if isinstance(value, float)]

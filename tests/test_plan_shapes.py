@@ -12,7 +12,7 @@ from riskloom.features.wide import add_features
 from riskloom.serving.requests import valid_requests
 from riskloom.sources.tables import SCORE_REQUESTS, TRANSACTIONS
 from riskloom.sources.thresholds import Thresholds
-from tests.helpers import session_setting
+from riskloom.session import session_setting
 
 FEATURE_BUILDERS = [
     pytest.param(add_features, 1, id="wide"),

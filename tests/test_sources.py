@@ -11,13 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskloom.functions.columns import unique_names
-from riskloom.session import scratch_folder, shared_folder
+from riskloom.session import scratch_folder, session_setting, shared_folder
 from riskloom.sources import sinks
 from riskloom.sources.files import read_json, remembered, write_json
 from riskloom.sources.sinks import append_new, read_table, replace_table, upsert
 from riskloom.sources.tables import TRANSACTIONS, MissingColumnsError, small_table
 from riskloom.sources.thresholds import Thresholds
-from tests.helpers import data_files, records, session_setting
+from tests.helpers import data_files, records
 
 SCHEMA = "id int, value string, part int"
 NOON = datetime(2025, 6, 1, 12)

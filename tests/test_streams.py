@@ -2,8 +2,10 @@
 
 import shutil
 import time
+from collections import namedtuple
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
+from functools import partial
 from operator import itemgetter
 from pathlib import Path
 
@@ -20,67 +22,74 @@ from riskloom.streaming.runner import Pacing
 from tests.helpers import assert_same_rows, records, run_sql
 from tests.replay import replay
 
+EXPECTED = {
+    "velocity": sql.STREAM_VELOCITY_FEATURES,
+    "travel": sql.STREAM_IMPOSSIBLE_TRAVEL,
+    "retries": sql.STREAM_DEDUPE_REQUESTS,
+    "fraud rate": sql.STREAM_SLIDING_FRAUD_RATE,
+    "hours": sql.STREAM_LATE_ROWS,
+    "profiles": sql.STREAM_PROFILE_UPSERT,
+    "log": sql.STREAM_PREDICTION_LOG,
+    "performance": sql.STREAM_PERFORMANCE_TRACKING,
+    "enrichment": sql.STREAM_ENRICH_REQUESTS,
+    "drift": sql.STREAM_DRIFT_ALERTS,
+}
+Replayed = namedtuple("Replayed", "rows output")
+
+
+@pytest.fixture(scope="module")
+def replayed(spark, awkward_dir, tmp_path_factory):
+    """Replays all jobs side by side; gives a function from a job's name to its outcome."""
+    history, folder = TRANSACTIONS.path(awkward_dir), tmp_path_factory.mktemp("replays")
+    profiles = requests.publish_profiles(spark, history, str(folder), SERVING_START)
+    baseline = requests.publish_amount_baseline(spark, history, str(folder), TRAINING_END)
+    in_arrival_order = {
+        "velocity": (velocity.stream_velocity, TRANSACTIONS),
+        "travel": (travel.watch_travel, TRANSACTIONS),
+        "retries": (requests.drop_retries, SCORE_REQUESTS),
+    }
+    in_any_order = {
+        "fraud rate": (totals.track_fraud_rate, TRANSACTIONS),
+        "hours": (totals.close_hours, TRANSACTIONS),
+        "profiles": (totals.maintain_profiles, TRANSACTIONS),
+        "log": (deliveries.store_prediction_log, PREDICTION_LOG),
+        "performance": (performance.track_performance, PREDICTION_LOG, VERDICTS),
+        "enrichment": (partial(requests.enrich_requests, profiles=profiles), SCORE_REQUESTS),
+        "drift": (partial(requests.watch_amounts, baseline=baseline), SCORE_REQUESTS),
+    }
+
+    def run(name, job, *tables):
+        landing, output = folder / f"{name} input", str(folder / f"{name} output")
+        rows = replay(spark, job, tables, awkward_dir, landing, output, in_order=name in in_arrival_order)
+        return Replayed(records(rows), output)
+
+    with ThreadPoolExecutor(len(EXPECTED)) as pool:
+        runs = {name: pool.submit(run, name, *case) for name, case in (in_arrival_order | in_any_order).items()}
+    return lambda name: runs[name].result()
 
-@pytest.mark.parametrize(
-    ("job", "tables", "expected"),
-    [
-        pytest.param(velocity.stream_velocity, [TRANSACTIONS], sql.STREAM_VELOCITY_FEATURES, id="velocity"),
-        pytest.param(travel.watch_travel, [TRANSACTIONS], sql.STREAM_IMPOSSIBLE_TRAVEL, id="travel"),
-    ],
-)
-def test_jobs_that_follow_arrival_order(spark, awkward_dir, tmp_path, output, job, tables, expected):
-    result = replay(spark, job, tables, awkward_dir, tmp_path, output, in_order=True)
-    assert_same_rows(result, run_sql(expected, awkward_dir))
-
-
-@pytest.mark.parametrize(
-    ("job", "tables", "expected"),
-    [
-        pytest.param(totals.track_fraud_rate, [TRANSACTIONS], sql.STREAM_SLIDING_FRAUD_RATE, id="fraud rate"),
-        pytest.param(totals.maintain_profiles, [TRANSACTIONS], sql.STREAM_PROFILE_UPSERT, id="profiles"),
-        pytest.param(
-            performance.track_performance, [PREDICTION_LOG, VERDICTS], sql.STREAM_PERFORMANCE_TRACKING, id="performance"
-        ),
-    ],
-)
-def test_jobs_that_take_any_order(spark, awkward_dir, tmp_path, output, job, tables, expected):
-    assert_same_rows(replay(spark, job, tables, awkward_dir, tmp_path, output), run_sql(expected, awkward_dir))
 
+@pytest.mark.parametrize("name", EXPECTED)
+def test_a_stream_in_pieces_with_a_crash_gives_the_batch_answer(replayed, awkward_dir, name):
+    assert_same_rows(replayed(name).rows, run_sql(EXPECTED[name], awkward_dir))
 
-def test_each_attempt_is_logged_once_as_a_prediction_or_an_error(spark, awkward_dir, tmp_path, output):
-    logged = replay(spark, deliveries.store_prediction_log, [PREDICTION_LOG], awkward_dir, tmp_path, output)
-    assert_same_rows(logged, run_sql(sql.STREAM_PREDICTION_LOG, awkward_dir))
+
+def test_failed_attempts_are_set_aside_once(spark, replayed, awkward_dir):
     failures = run_sql("SELECT DISTINCT log_id FROM prediction_log WHERE error_message IS NOT NULL", awkward_dir)
-    assert_same_rows(spark.read.parquet(f"{output}/errors").select("log_id"), failures)
+    assert_same_rows(spark.read.parquet(f"{replayed('log').output}/errors").select("log_id"), failures)
 
 
-def test_late_payments_are_diverted_once(spark, awkward_dir, tmp_path, output):
-    hours = records(replay(spark, totals.close_hours, [TRANSACTIONS], awkward_dir, tmp_path, output))
-    assert_same_rows(hours, run_sql(sql.STREAM_LATE_ROWS, awkward_dir))
+def test_late_payments_are_diverted_once(spark, replayed):
+    hours, output = replayed("hours")
     late = [row["transaction_id"] for row in records(spark.read.parquet(f"{output}/late_payments"))]
     assert len(late) == len(set(late)) == sum(hour["late_count"] for hour in hours)
 
 
-def test_retries_are_dropped_and_old_transactions_forgotten(spark, awkward_dir, tmp_path, output):
-    passed = replay(spark, requests.drop_retries, [SCORE_REQUESTS], awkward_dir, tmp_path, output, in_order=True)
-    assert_same_rows(passed, run_sql(sql.STREAM_DEDUPE_REQUESTS, awkward_dir))
-    for slot in Path(output, "recently_passed").iterdir():
+def test_transactions_are_forgotten_after_five_minutes(spark, replayed):
+    for slot in Path(replayed("retries").output, "recently_passed").iterdir():
         times = [row["received_at"] for row in records(spark.read.parquet(str(slot)))]
         assert max(times) - min(times) < timedelta(seconds=300)
 
 
-def test_requests_are_enriched_once(spark, awkward_dir, tmp_path, output):
-    profiles = requests.publish_profiles(spark, TRANSACTIONS.path(awkward_dir), output, SERVING_START)
-    rows = replay(spark, requests.enrich_requests, [SCORE_REQUESTS], awkward_dir, tmp_path, output, profiles=profiles)
-    assert_same_rows(rows, run_sql(sql.STREAM_ENRICH_REQUESTS, awkward_dir))
-
-
-def test_daily_drift_is_kept_current(spark, awkward_dir, tmp_path, output):
-    baseline = requests.publish_amount_baseline(spark, TRANSACTIONS.path(awkward_dir), output, TRAINING_END)
-    days = replay(spark, requests.watch_amounts, [SCORE_REQUESTS], awkward_dir, tmp_path, output, baseline=baseline)
-    assert_same_rows(days, run_sql(sql.STREAM_DRIFT_ALERTS, awkward_dir))
-
-
 def test_without_a_baseline_there_is_no_drift(spark, awkward_dir, output):
     baseline = requests.publish_amount_baseline(spark, TRANSACTIONS.path(awkward_dir), output, datetime(2000, 1, 1))
     days = records(requests.watch_amounts(spark, SCORE_REQUESTS.path(awkward_dir), baseline, output))
