@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.features.timeline import distinct_payments
 from riskloom.functions.clock import date_of
 from riskloom.functions.labels import fraud_count, normal_count
 from riskloom.functions.numbers import total
 from riskloom.functions.risk import risk_tier
-from riskloom.operators.skew import KeySample, lookup
+from riskloom.operators.skew import KeySample, lookup, per_key
 
 
 def latest_verdicts(verdicts: DataFrame) -> DataFrame:
@@ -20,16 +19,19 @@ def latest_verdicts(verdicts: DataFrame) -> DataFrame:
 
 
 def scored_attempts(log: DataFrame) -> DataFrame:
-    """The distinct attempts that produced a score."""
+    """The attempts that produced a score, copies included."""
     scored = log.where(F.col("risk_score").isNotNull())
-    return scored.select("log_id", "logged_at", "transaction_id", "model_version", "risk_score").distinct()
+    return scored.select("log_id", "logged_at", "transaction_id", "model_version", "risk_score")
 
 
 def labelled_predictions(log: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The scored attempts whose transaction has a verdict, with `is_fraud` and `log_date`."""
-    sample = KeySample.of(log.select("transaction_id"))
+    """The distinct scored attempts whose transaction has a verdict, with `is_fraud` and `log_date`."""
     labels = latest_verdicts(verdicts).select("transaction_id", "is_fraud")
-    labelled = lookup(scored_attempts(log), labels, "transaction_id", sample, salt_by="log_id", how="inner")
+
+    def label(attempts: DataFrame, sample: KeySample) -> DataFrame:
+        return lookup(attempts.distinct(), labels, "transaction_id", sample, salt_by="log_id", how="inner")
+
+    labelled = per_key(scored_attempts(log), "transaction_id", KeySample.of(log.select("transaction_id")), label)
     return labelled.withColumn("log_date", date_of("logged_at"))
 
 
@@ -44,10 +46,11 @@ def tier_outcomes(log: DataFrame, verdicts: DataFrame, transactions: DataFrame)
         .agg(F.min_by("risk_score", F.struct("logged_at", "log_id")).alias("risk_score"))
     )
     rulings = latest_verdicts(verdicts).select("transaction_id", F.col("is_fraud").alias("verdict"))
+    payments = transactions.select("transaction_id", "amount", "is_fraud").dropDuplicates(["transaction_id"])
     label, amount = F.col("is_fraud"), F.col("amount")
     return (
         first_scores.join(rulings, "transaction_id", "left")
-        .join(distinct_payments(transactions, "amount", "is_fraud"), "transaction_id", "left")
+        .join(payments, "transaction_id", "left")
         .withColumn("is_fraud", F.coalesce("verdict", "is_fraud"))
         .groupBy("model_version", risk_tier("risk_score").alias("risk_category"))
         .agg(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.features.timeline import distinct_payments
 from riskloom.functions.clock import date_of
 from riskloom.functions.columns import named
 from riskloom.functions.labels import confusion_counts
@@ -30,7 +29,7 @@ def confusion_by(predictions: DataFrame, *keys: str) -> DataFrame:
 
 def member_aucs(member_scores: DataFrame, transactions: DataFrame) -> DataFrame:
     """The exact AUC of each member of each ensemble, against the transactions' own labels."""
-    labels = distinct_payments(transactions.where(F.col("is_fraud").isNotNull()), "is_fraud")
+    labels = transactions.select("transaction_id", "is_fraud").dropna().dropDuplicates(["transaction_id"])
     sample = KeySample.of(member_scores.select("transaction_id"))
     labelled = lookup(member_scores, labels, "transaction_id", sample, salt_by="score_id", how="inner")
     scores = labelled.unpivot(["model_version", "is_fraud"], list(MEMBER_WEIGHTS), "member_name", "score")

@@ -123,7 +123,7 @@ TRANSACTIONS = InputTable(
         "longitude": "double",
         "ingested_at": "timestamp_ntz",
     },
-    optional=("merchant_category", "latitude", "longitude"),
+    optional=("merchant_category", "latitude", "longitude", "ingested_at"),
     # Without arrival times, payments are taken to have arrived as they were made.
     stand_ins={"tx_time": ("timestamp",), "ingested_at": ("tx_time", "timestamp")},
 )

@@ -40,7 +40,7 @@ def track_performance(
 def _apply_events(output: str, batch: DataFrame, batch_id: int) -> None:
     spark, events = batch.sparkSession, checkpoint(batch)
     arrived = {
-        "predictions": scored_attempts(events),
+        "predictions": scored_attempts(events).distinct(),
         "verdicts": latest_verdicts(events.where(F.col("verdict_id").isNotNull())),
     }
 

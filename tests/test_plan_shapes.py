@@ -10,7 +10,8 @@ from riskloom.features.point_in_time import history_features
 from riskloom.features.velocity import add_velocity_features
 from riskloom.features.wide import add_features
 from riskloom.serving.requests import valid_requests
-from riskloom.sources.tables import SCORE_REQUESTS, TRANSACTIONS
+from riskloom.sources.tables import PREDICTION_LOG, SCORE_REQUESTS, TRANSACTIONS, VERDICTS
+from riskloom.monitoring.outcomes import labelled_predictions
 from riskloom.sources.thresholds import Thresholds
 from riskloom.session import session_setting
 
@@ -41,6 +42,12 @@ def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, small_
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
+def test_dropping_copies_and_joining_verdicts_shuffle_each_table_once(spark, small_dir):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        text = plan(labelled_predictions(PREDICTION_LOG.load(spark, small_dir), VERDICTS.load(spark, small_dir)))
+    assert text.count("Exchange hashpartitioning") == 2
+
+
 def test_a_report_reads_only_its_columns(spark, small_dir):
     text = plan(analysis.hourly_fraud_stats(spark, small_dir))
     assert "ReadSchema: struct<tx_time:timestamp_ntz,amount:double,is_fraud:int>" in text
