@@ -9,31 +9,45 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for `path`, and the path in Hadoop's form."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
-def write_json(spark: SparkSession, path: str, record: Any) -> None:
-    """Write one JSON document under a draft name and rename it, so that nobody reads a part of it."""
-    content = json.dumps(record, indent=2).encode()
-    file_system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path}.draft")
-    stream = file_system.create(draft, True)
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    file_system, location = locate(spark, path)
+    stream = file_system.create(location, True)
     try:
         stream.write(content)
     finally:
         stream.close()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    file_system, location = locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def write_json(spark: SparkSession, path: str, record: Any) -> None:
+    """Write one JSON document under a draft name and rename it, so that nobody reads a part of it."""
+    write_bytes(spark, f"{path}.draft", json.dumps(record, indent=2).encode())
+    file_system, location = locate(spark, path)
+    _, draft = locate(spark, f"{path}.draft")
     hadoop = spark._jvm.org.apache.hadoop.fs
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
@@ -41,12 +55,7 @@ def write_json(spark: SparkSession, path: str, record: Any) -> None:
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
-        return json.loads(stream.readAllBytes())
-    finally:
-        stream.close()
+    return json.loads(read_bytes(spark, path))
 
 
 def remembered(spark: SparkSession, path: str, stage: Callable[[], Any]) -> Any:
