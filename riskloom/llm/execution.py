@@ -60,6 +60,12 @@ def broadcast_if_small(rows: DataFrame, row_bytes: Column | int = 32) -> DataFra
     return F.broadcast(rows) if total <= MAX_BROADCAST_BYTES else rows
 
 
+def bounded_sample(rows: DataFrame, key: Column, size: int) -> DataFrame:
+    """At most `size` rows, chosen by the hash of a key, without sorting more than a few times as many."""
+    ticket = F.pmod(F.xxhash64(key), F.lit(1 << 62))
+    return rows.where(ticket <= 2 * size / max(rows.count(), 1) * (1 << 62)).orderBy(ticket).limit(size)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this library importable on the executors. A zipped one came by `--py-files` and already is."""
     context = spark.sparkContext
