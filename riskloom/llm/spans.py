@@ -26,12 +26,12 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, lambda bound: F.aggregate(passes(bound), bound, widen))
 
 
-def merge_overlaps(spans: Column) -> Column:
+def merge_overlaps(spans: Column, join_touching: bool = False) -> Column:
     """Join sorted (start, end, ...) structs that overlap. A joined span has the other fields of its first part."""
 
     def merged(ordered: Column, reach: Column) -> Column:
-        places = F.transform(ordered, lambda _, at: at)
-        openers = F.filter(places, lambda at: F.coalesce(ordered[at]["start"] >= F.get(reach, at - 1), F.lit(True)))
+        def opens(at: Column) -> Column:
+            return F.coalesce(ordered[at]["start"] >= F.get(reach, at - 1) + int(join_touching), F.lit(True))
 
         def closed(firsts: Column) -> Column:
             def last_part(number: Column) -> Column:
@@ -39,9 +39,20 @@ def merge_overlaps(spans: Column) -> Column:
 
             return F.transform(firsts, lambda at, number: ordered[at].withField("end", reach[last_part(number)]))
 
-        return let(openers, closed)
+        return let(F.filter(F.transform(ordered, lambda _, at: at), opens), closed)
 
-    return let(spans, lambda ordered: let(running(ordered["end"], F.greatest), lambda reach: merged(ordered, reach)))
+    return with_reach(spans, merged)
+
+
+def with_reach(spans: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """`body(spans, reach)`, where reach holds the furthest end up to each span."""
+    return let(spans, lambda ordered: let(running(ordered["end"], F.greatest), lambda reach: body(ordered, reach)))
+
+
+def gaps(spans: Column, length: Column) -> Column:
+    """The (start, end) before each of sorted, separate spans, and that after the last."""
+    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], length)
+    return F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
 
 
 def total_length(spans: Column) -> Column:
