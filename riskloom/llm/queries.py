@@ -2,12 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.archive import ContentArchive, capture_index
 from riskloom.llm.decontamination import find_contamination
+from riskloom.llm.embedding_duplicates import group_similar_vectors
+from riskloom.llm.execution import temporary_folder
 from riskloom.llm.near_duplicates import MinHashSettings, group_near_duplicates
+from riskloom.llm.pieces import encode_documents, read_model
+from riskloom.llm.pii.candidates import STRICT
+from riskloom.llm.pii.examples import planted_examples
+from riskloom.llm.pii.training import fit_detector
+from riskloom.llm.quality import MIN_SCORE, fit_quality, is_held_out, quality_score
+from riskloom.llm.repeats import remove_repeats
+from riskloom.llm.spans import total_length
+from riskloom.llm.style_tree import extract_main_text
 from riskloom.llm.tables import read_table
+from riskloom.llm.warc import page_records, read_warc_files, write_warc_files
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive all pages by content, export the archive as WARC files with revisits, and index those files."""
+    folder = temporary_folder(spark, "archive")
+    archive = ContentArchive.create(page_records(read_table(spark, sf_dir, "pages"), datetime.now(UTC)), folder)
+    write_warc_files(archive.deduplicated_records(), f"{folder}/warc")
+    return capture_index(read_warc_files(spark, f"{folder}/warc"))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's strictly validated personal data, counted and digested, and all spans chosen for redaction."""
+    docs = read_table(spark, sf_dir, "documents")
+    found = docs.select("doc_id", fit_detector(planted_examples(docs)).spans(F.col("text")).alias("spans"))
+    strict = F.filter("spans", lambda span: span["is_strict"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *(count(generator.kind) for generator in STRICT),
+        F.sha2(listed(strict), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -27,3 +69,37 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group at a similarity of 0.8 on four-word shingles."""
     return group_near_duplicates(read_table(spark, sf_dir, "documents"), MinHashSettings(shingle_words=4))
+
+
+def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every page, without its site's template."""
+    return extract_main_text(read_table(spark, sf_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document once all repeated strings of 200 bytes are removed."""
+    return remove_repeats(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        total_length(F.col("removed")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's quality score, from a network that has seen no held-out label."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), is_held_out(F.col("doc_id"))
+    network = fit_quality(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(docs, network).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's links and group at a cosine of 0.9."""
+    return group_similar_vectors(read_table(spark, sf_dir, "embeddings"))
+
+
+def sampled_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A sampled segmentation of every document, and whether it decodes to the text."""
+    return encode_documents(read_table(spark, sf_dir, "documents"), read_model())
