@@ -45,19 +45,3 @@ def seconds_since_last(history: SplitWindow) -> Column:
 def count_within(history: SplitWindow, width: int, where: Column | None = None) -> Column:
     """Payments in [t - width, t)."""
     return history.count(where, delay=TICK) - history.count(where, delay=width + TICK)
-
-
-class RunningSpend:
-    """A running sum of amounts that can be subtracted from another without losing the cents.
-
-    Whole units add up exactly in a double, so keeping them apart from the fractions stops a long
-    or costly history from blurring the sum of a short window.
-    """
-
-    def __init__(self, history: SplitWindow, delay: int | None = None):
-        units = F.rint("amount")
-        self._units = history.sum(units, delay)
-        self._fractions = history.sum(F.col("amount") - units, delay)
-
-    def since(self, earlier: RunningSpend) -> Column:
-        return (self._units - earlier._units) + (self._fractions - earlier._fractions)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.features.timeline import PAYMENT_COLUMNS, RunningSpend, gap_micros, sample_payments, timeline
+from riskloom.features.spend import RunningSpend
+from riskloom.features.timeline import PAYMENT_COLUMNS, gap_micros, sample_payments, timeline
 from riskloom.functions.clock import DAY, HOUR, TICK, micros
 from riskloom.functions.columns import ddl, only_with
 from riskloom.operators.skew import KeySample, per_key
@@ -54,9 +55,8 @@ def window_features(history: SplitWindow) -> dict[str, Column]:
         expiry = width + TICK
         begins_run, ends_run = (has_merchant & (F.isnull(gap) | (F.col(gap) > width)) for gap in VISIT_GAPS)
         in_window = count - history.count(delay=expiry)
-        spent = spend.since(RunningSpend(history, delay=expiry))
         features[f"tx_count_{hours}h"] = in_window
-        features[f"tx_amount_sum_{hours}h"] = F.when(in_window > 0, spent).otherwise(0.0)
+        features[f"tx_amount_sum_{hours}h"] = F.when(in_window > 0, spend.younger_than(expiry)).otherwise(0.0)
         features[f"unique_merchants_{hours}h"] = history.count(begins_run, TICK) - history.count(ends_run, expiry)
     return features
 
@@ -81,7 +81,7 @@ def add_trailing_day(transactions: DataFrame) -> DataFrame:
     amounts = history.count(has_amount) - history.count(has_amount, delay=DAY)
     columns = {
         "tx_count_24h": history.count() - history.count(delay=DAY),
-        "amount_sum_24h": F.when(amounts > 0, RunningSpend(history).since(RunningSpend(history, delay=DAY))),
+        "amount_sum_24h": F.when(amounts > 0, RunningSpend(history).younger_than(DAY)),
         "hours_since_last": gap_micros(history) / HOUR,
     }
     rows = transactions.where(F.col("customer_id").isNotNull()).select(*PAYMENT_COLUMNS, "is_fraud")

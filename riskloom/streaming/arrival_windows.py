@@ -1,116 +1,132 @@
-"""Trailing windows over what had arrived so far, for one shard of customers inside a task.
+"""Trailing windows over the payments that were on hand when each one arrived.
 
-A payment counts only if it arrived earlier and also lies in the window. That is a condition on
-two different orders, which no SQL window frame expresses. It is answered here in O(n log n).
+A payment is two events: it comes on hand when it arrives, and is forgotten once it is older than the retention.
+Each event changes its customer's count, spend and runs of visits (see `features.velocity.window_features`), and
+an arrival adds up the events before it through `operators.arrivals`. All steps are split windows, so a heavy
+customer is cut by row count, and all other customers share a single shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-import numpy as np
-import pyarrow as pa
-
-
-def add_arrival_windows(shard: pa.Table, widths: Mapping[int, int]) -> pa.Table:
-    """Append count, amount sum and distinct merchants for each window, given as hours: microseconds.
-
-    Rows belong together by `customer_id` and `block`. `time` is when a payment was made, and
-    `horizon`, which rises with arrival, is the earliest time still on hand for it.
-    """
-    shard = shard.sort_by([(name, "ascending") for name in ("customer_id", "block", "horizon", "transaction_id")])
-    time, horizon, block = (shard[name].to_numpy() for name in ("time", "horizon", "block"))
-    group = np.cumsum((np.diff(_codes(shard["customer_id"]), prepend=-1) != 0) | (np.diff(block, prepend=0) != 0))
-    arrival, instants = np.arange(len(time)), np.unique(time)
-
-    def on_axis(times: np.ndarray) -> np.ndarray:
-        """Each row's time as a rank on one axis, along which the groups follow one another."""
-        return group * (len(instants) + 1) + np.searchsorted(instants, times)
-
-    now, amount = on_axis(time), shard["amount"].fill_null(0.0).to_numpy()
-    measures = np.column_stack([np.ones(len(time)), np.rint(amount), amount - np.rint(amount)])
-    before = _arrived_below(arrival, now, measures, now)
-
-    since, first, last, sign = _merchant_spans(group, _codes(shard["merchant_id"]), time)
-    forgotten_since = np.maximum(since, np.searchsorted(on_axis(horizon), now[first], side="right") - 1)
-    on_hand = _arrived_below(since, now[last], sign, now) - _arrived_below(forgotten_since, now[last], sign, now)
-
-    for hours, width in widths.items():
-        lower = on_axis(np.clip(horizon, time - width, time))
-        count, units, fractions = (before - _arrived_below(arrival, now, measures, lower)).T
-        fits = time[last] - time[first] <= width
-        ended = _arrived_below(since[fits], now[last[fits]], sign[fits], now)
-        began_too_early = _arrived_below(since[fits], now[first[fits]], sign[fits], lower)
-        merchants = np.where(horizon > time - width, on_hand[:, 0], (ended - began_too_early)[:, 0])
-        shard = shard.append_column(f"tx_count_{hours}h", pa.array(count.astype(np.int64)))
-        shard = shard.append_column(f"tx_amount_sum_{hours}h", pa.array(np.where(count > 0, units + fractions, 0.0)))
-        shard = shard.append_column(f"unique_merchants_{hours}h", pa.array(merchants))
-    return shard
-
-
-def _arrived_below(since: np.ndarray, keys: np.ndarray, weights: np.ndarray, bound: np.ndarray) -> np.ndarray:
-    """For arrival i, the weight of the items with `since` < i and key < `bound[i]`.
-
-    That is all the weight below the bound, less that of later items. Only the few items that
-    arrived out of order can be both later and below.
-    """
-    by_key = np.argsort(keys, kind="stable")
-    sums = _running(weights[by_key])[np.searchsorted(keys[by_key], bound)]
-    late = np.flatnonzero(keys < np.maximum.accumulate(bound)[since])
-    late = late[np.argsort(since[late], kind="stable")]
-    start = np.searchsorted(since[late], np.arange(len(bound)))
-    least_to_come = np.minimum.accumulate(np.append(keys[late], bound.max())[::-1])[::-1]
-    affected = least_to_come[start] < bound
-    sums[affected] -= _sum_below(keys[late], weights[late], start[affected], bound[affected])
-    return sums
-
-
-def _sum_below(keys: np.ndarray, weights: np.ndarray, start: np.ndarray, bound: np.ndarray) -> np.ndarray:
-    """For each query, the sum of the rows `weights[start:]` whose key is below `bound`.
-
-    All queries descend a wavelet matrix together, one bit of the keys' ranks at a time.
-    """
-    distinct, ranks = np.unique(keys, return_inverse=True)
-    bound, stop = np.searchsorted(distinct, bound), np.full_like(start, len(keys))
-    sums = np.zeros((len(bound), weights.shape[1]), weights.dtype)
-    for bit in reversed(range(len(distinct).bit_length())):
-        is_high, takes_lows = (ranks >> bit & 1).astype(bool), (bound >> bit & 1).astype(bool)
-        lows_before, lows_first = _running(~is_high), np.argsort(is_high, kind="stable")
-        ranks, weights = ranks[lows_first], weights.take(lows_first, axis=0)
-        low_start, low_stop, running = lows_before[start], lows_before[stop], _running(weights)
-        sums += (running.take(low_stop, axis=0) - running.take(low_start, axis=0)) * takes_lows[:, None]
-        start = np.where(takes_lows, lows_before[-1] + start - low_start, low_start)
-        stop = np.where(takes_lows, lows_before[-1] + stop - low_stop, low_stop)
-    return sums
-
-
-def _merchant_spans(group: np.ndarray, merchant: np.ndarray, time: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Signed spans (since, first row, last row, sign); those inside a window add up to its distinct merchants.
-
-    Every visit counts 1, and every two neighbouring visits to a merchant count -1. A late visit
-    that lands between two others also cancels the pair that it splits.
-    """
-    visits = np.flatnonzero(merchant >= 0)
-    visits = visits[np.lexsort((time[visits], merchant[visits], group[visits]))]
-    linked = (np.diff(group[visits]) == 0) & (np.diff(merchant[visits]) == 0)
-    left, right = np.full((2, len(time) + 1), -1)
-    left[visits[1:][linked]], right[visits[:-1][linked]] = visits[:-1][linked], visits[1:][linked]
-    # Unlinking visits from the last arrival to the first leaves each with the neighbours it found.
-    left, right = left.tolist(), right.tolist()
-    for visit in reversed(range(len(time))):
-        right[left[visit]], left[right[visit]] = right[visit], left[visit]
-    left, right = np.array(left)[visits], np.array(right)[visits]
-    first, last = np.concatenate([visits, left, visits, left]), np.concatenate([visits, visits, right, right])
-    real = (first >= 0) & (last >= 0)
-    signs = np.repeat([1, -1, -1, 1], len(visits))
-    return np.tile(visits, 4)[real], first[real], last[real], signs[real, None]
-
-
-def _running(values: np.ndarray) -> np.ndarray:
-    """The sum of the first k rows, for k from 0."""
-    return np.cumulative_sum(values, axis=0, include_initial=True)
-
-
-def _codes(ids: pa.ChunkedArray) -> np.ndarray:
-    """A number per distinct id; -1 for null."""
-    return ids.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.features.spend import outlier_times, spend_of, spend_parts
+from riskloom.features.velocity import WINDOW_FEATURES, WINDOW_HOURS
+from riskloom.functions.clock import HOUR, TICK, micros
+from riskloom.functions.columns import named, only_with
+from riskloom.operators.arrivals import ASKS, GIVES, ROUND, given, in_rounds, sample_for_rounds
+from riskloom.operators.skew import KeySample, per_key
+from riskloom.operators.windows import SplitWindow
+
+RETENTION = timedelta(days=8)
+
+_KEPT = RETENTION // timedelta(microseconds=1)
+_WIDEST = max(WINDOW_HOURS) * HOUR
+_ARRIVAL = ["arrival", "is_forgotten", "transaction_id"]
+
+
+def windows_at_arrival(arrivals: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add `WINDOW_FEATURES` to distinct arrivals, given other payments that are only history."""
+    is_usable = F.isnotnull("customer_id") & (micros("ingested_at") - micros("tx_time") <= _KEPT).eqNullSafe(True)
+    rows = arrivals.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+
+    def compute(payments: DataFrame, sample: KeySample) -> DataFrame:
+        sample = sample_for_rounds(sample, "customer_id")
+        return _add_up(_with_neighbours(_events(payments, sample), sample), arrivals.columns, sample)
+
+    answered = per_key(rows.where(is_usable), "customer_id", KeySample.of(rows.select("customer_id")), compute)
+    nothing = only_with("customer_id", {name: F.lit(0).cast(kind) for name, kind in WINDOW_FEATURES.items()})
+    return answered.unionByName(arrivals.where(~is_usable).withColumns(nothing))
+
+
+def _reaches_past_retention() -> Column:
+    return F.col("is_new") & (F.col("time") - _WIDEST < F.col("arrival") - _KEPT)
+
+
+def _events(payments: DataFrame, sample: KeySample | None) -> DataFrame:
+    """Forgetting is left out unless a very late payment follows whose window could still hold the forgotten one."""
+    time, order = F.col("time"), SplitWindow(["customer_id"], _ARRIVAL)
+    events = (
+        payments.withColumns({"time": micros("tx_time")})
+        .withColumn("is_forgotten", F.explode(F.lit([False, True])))
+        .withColumn("arrival", F.when(F.col("is_forgotten"), time + _KEPT).otherwise(micros("ingested_at")))
+        .withColumn("is_new", F.col("is_new") & ~F.col("is_forgotten"))
+    )
+    is_needed = order.following(F.when(_reaches_past_retention(), F.col("arrival"))) <= F.col("arrival") + _WIDEST
+    facts = {
+        "is_overtaken": ~F.col("is_forgotten") & (time < order.max_before(F.when(F.col("is_new"), time))).eqNullSafe(True),
+        "is_needed": ~F.col("is_forgotten") | is_needed,
+    }
+    return order.with_columns(events, facts, sample).where("is_needed").drop("is_needed")
+
+
+def _with_neighbours(events: DataFrame, sample: KeySample | None) -> DataFrame:
+    """Add the times of the visits to the same merchant just `before` and `after`, among those then on hand."""
+    pair, is_visit = ["customer_id", "merchant_id"], F.isnotnull("merchant_id") & ~F.col("is_forgotten")
+    rounds = in_rounds(events, pair, _ARRIVAL, sample, is_mark=is_visit, is_held=is_visit, asks=F.lit(True))
+    by_time, visit = SplitWindow([*pair, ROUND], ["time", "transaction_id", "is_forgotten"]), F.when(is_visit, given("time"))
+    nearest = by_time.with_columns(rounds, {"before": by_time.previous(visit), "after": by_time.following(visit)}, sample)
+    still_on_hand = F.when(~F.col("is_forgotten") & (F.col("before") >= F.col("arrival") - _KEPT), F.col("before"))
+    neighbours = {"before": F.max(still_on_hand), "after": F.min("after")}
+    return nearest.where(ASKS).groupBy(*events.columns).agg(*named(neighbours))
+
+
+def _run_changes() -> Column:
+    """What a visit changes at its own time and at its neighbours': in each window, runs that begin and end there."""
+
+    def apart(first: str, last: str) -> list[Column]:
+        return [F.coalesce(F.col(last) - F.col(first) > hours * HOUR, F.lit(True)).cast("int") for hours in WINDOW_HOURS]
+
+    def change(at: str, begins: list[Column], ends: list[Column]) -> Column:
+        fields = {"at": F.col(at), "is_own": F.lit(at == "time"), "begins": F.array(*begins), "ends": F.array(*ends)}
+        return F.struct(*named(fields))
+
+    from_before, to_after, unchanged = apart("before", "time"), apart("time", "after"), [F.lit(0)] * len(WINDOW_HOURS)
+    ends, begins = ([now - was for now, was in zip(side, apart("before", "after"))] for side in (from_before, to_after))
+    is_near = {"before": F.col("time") - F.col("before") <= _WIDEST, "after": F.col("after") - F.col("time") <= _WIDEST}
+    return F.array(
+        change("time", from_before, to_after),
+        F.when(F.col(GIVES) & is_near["before"], change("before", unchanged, ends)),
+        F.when(F.col(GIVES) & is_near["after"], change("after", begins, unchanged)),
+    )
+
+
+def _add_up(events: DataFrame, columns: list[str], sample: KeySample | None) -> DataFrame:
+    is_mark, is_held = F.col("is_overtaken") | _reaches_past_retention(), F.col("is_overtaken") | F.col("is_forgotten")
+    changes = (
+        in_rounds(events, ["customer_id"], _ARRIVAL, sample, is_mark, is_held, asks=F.col("is_new"))
+        .select("*", F.inline(_run_changes()))
+        .where("at is not null")
+    )
+    sign = given(F.when(F.col("is_forgotten"), -1).otherwise(1))
+    own_sign, visit_sign = F.when(F.col("is_own"), sign), F.when(F.isnotnull("merchant_id"), sign)
+    additive = {"count": own_sign, **{name: own_sign * part for name, part in spend_parts().items()}}
+    outliers = {name: F.when(own_sign == 1, time) for name, time in outlier_times().items()}
+
+    history, sums = SplitWindow(["customer_id", ROUND], ["at"]), {}
+    so_far = {name: history.sum(name, TICK) for name in additive}
+    for index, hours in enumerate(WINDOW_HOURS):
+        expiry = hours * HOUR + TICK
+        begun, ended = (visit_sign * F.col(name)[index] for name in ("begins", "ends"))
+        sums[f"runs_{hours}"] = history.sum(begun, TICK) - history.sum(ended, expiry)
+        sums |= {f"{name}_{hours}": so_far[name] - history.sum(name, expiry) for name in additive}
+    latest = {f"latest_{name}": history.max(name, TICK) for name in outliers}
+    totals = (
+        history.with_columns(changes.withColumns(additive | outliers), sums | latest, sample)
+        .where(F.col(ASKS) & F.col("is_own"))
+        .groupBy(*columns)
+        .agg(*(F.sum(name).alias(name) for name in sums), *(F.max(name).alias(name) for name in latest))
+    )
+
+    features = {}
+    for hours in WINDOW_HOURS:
+        count, start = F.col(f"count_{hours}"), F.greatest(micros("tx_time") - hours * HOUR, micros("ingested_at") - _KEPT)
+        parts = {name: F.col(f"{name}_{hours}") for name in spend_parts()}
+        spend = spend_of(parts, {name: F.col(f"latest_{name}") for name in outliers}, start)
+        features[f"tx_count_{hours}h"] = count
+        features[f"tx_amount_sum_{hours}h"] = F.when(count > 0, spend).otherwise(0.0)
+        features[f"unique_merchants_{hours}h"] = F.col(f"runs_{hours}")
+    return totals.select(*columns, *named(features))

@@ -6,26 +6,22 @@ dates within `RETENTION` of its arrivals, and only its own customers. Older acti
 
 from __future__ import annotations
 
-import math
 from datetime import date, timedelta
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features.timeline import PAYMENT_COLUMNS, distinct_payments
 from riskloom.features.velocity import WINDOW_FEATURES, WINDOW_HOURS, WINDOW_SCHEMA
-from riskloom.functions.clock import HOUR, MINUTE, date_of, micros
-from riskloom.operators.skew import KeySample, prefilter
+from riskloom.functions.clock import MINUTE, date_of, micros
+from riskloom.operators.skew import prefilter
 from riskloom.session import checkpoint
 from riskloom.sources.sinks import append_new, distinct_values, read_partitions, read_table
 from riskloom.sources.tables import TRANSACTIONS
-from riskloom.streaming import arrival_windows
+from riskloom.streaming.arrival_windows import RETENTION, windows_at_arrival
 from riskloom.streaming.runner import CATCH_UP, Pacing, run_queries
 
-RETENTION = timedelta(days=8)
 LATE_AFTER = 5 * MINUTE
-SHARD_ROWS = 10_000
 
 _ACTIVITY = (*PAYMENT_COLUMNS, "ingested_at")
 _SCHEMA = (
@@ -33,9 +29,6 @@ _SCHEMA = (
     f"ingested_at timestamp_ntz, is_late boolean, {WINDOW_SCHEMA}, tx_date date"
 )
 
-# The only code that runs in Python workers travels with its tasks, so executors need no installation.
-cloudpickle.register_pickle_by_value(arrival_windows)
-
 
 def stream_velocity(spark: SparkSession, transactions: str, output: str, pacing: Pacing = CATCH_UP) -> DataFrame:
     """Append each payment once to `velocity`. A late one counts for later arrivals but revises nothing."""
@@ -44,8 +37,10 @@ def stream_velocity(spark: SparkSession, transactions: str, output: str, pacing:
     def answer(batch: DataFrame, _: int) -> None:
         arrivals = checkpoint(distinct_payments(batch, *_ACTIVITY))
         recent = read_partitions(spark, path, _SCHEMA, "tx_date", _dates_on_hand(arrivals))
-        features = windows_at_arrival(arrivals, prefilter(recent, arrivals, "customer_id").select(*_ACTIVITY))
-        append_new(features.withColumn("tx_date", date_of("tx_time")), path, ["transaction_id"], "tx_date")
+        on_hand = prefilter(recent, arrivals, "customer_id").select(*_ACTIVITY)
+        features = windows_at_arrival(arrivals, checkpoint(on_hand.join(arrivals, "transaction_id", "left_anti")))
+        facts = {"is_late": micros("ingested_at") - micros("tx_time") > LATE_AFTER, "tx_date": date_of("tx_time")}
+        append_new(features.withColumns(facts), path, ["transaction_id"], "tx_date")
 
     payments = TRANSACTIONS.stream(spark, transactions, pacing.files_per_batch)
     run_queries({"velocity": payments.writeStream.foreachBatch(answer)}, output, pacing)
@@ -53,36 +48,6 @@ def stream_velocity(spark: SparkSession, transactions: str, output: str, pacing:
     return stored.select("transaction_id", "customer_id", "tx_time", "is_late", *WINDOW_FEATURES)
 
 
-def windows_at_arrival(arrivals: DataFrame, on_hand: DataFrame) -> DataFrame:
-    """Add `is_late` and `WINDOW_FEATURES` to distinct arrivals, given the payments already on hand.
-
-    Customers are dealt into small shards. A heavy one is cut into weeks, each with a copy of the
-    week before it, which is as far back as a window reaches.
-    """
-    has_customer = F.col("customer_id").isNotNull()
-    earlier = on_hand.join(arrivals, "transaction_id", "left_anti")
-    rows = arrivals.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True).where(has_customer)
-    heavy = KeySample.of(rows.select("customer_id")).heavy(["customer_id"])
-    week = F.floor(micros("tx_time") / (max(WINDOW_HOURS) * HOUR))
-    blocks = F.when(heavy.match, F.array(week, week + 1)).otherwise(F.array(F.lit(0)))
-    rows = rows.select("*", F.posexplode(blocks).alias("copy", "block")).withColumns(
-        {
-            "time": micros("tx_time"),
-            "horizon": micros(F.col("ingested_at") - RETENTION),
-            "shard": F.pmod(F.xxhash64("customer_id", "block"), F.lit(math.ceil((rows.count() + 1) / SHARD_ROWS))),
-        }
-    )
-    widths, add_windows = {hours: hours * HOUR for hours in WINDOW_HOURS}, arrival_windows.add_arrival_windows
-    answered = (
-        rows.groupBy("shard")
-        .applyInArrow(lambda shard: add_windows(shard, widths), f"{rows.schema.toNullable().toDDL()}, {WINDOW_SCHEMA}")
-        .where(F.col("is_new") & (F.col("copy") == 0))
-        .unionByName(arrivals.where(~has_customer), allowMissingColumns=True)
-    )
-    is_late = micros("ingested_at") - micros("tx_time") > LATE_AFTER
-    return answered.select(*arrivals.columns, is_late.alias("is_late"), *WINDOW_FEATURES)
-
-
 def _dates_on_hand(arrivals: DataFrame) -> list[date]:
     """The dates that are both within the retention and within the widest window of some arrival."""
     first = F.greatest(F.col("ingested_at") - RETENTION, F.col("tx_time") - timedelta(hours=max(WINDOW_HOURS)))

@@ -6,18 +6,13 @@ from collections import namedtuple
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from functools import partial
-from operator import itemgetter
 from pathlib import Path
 
-import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from riskloom.periods import SERVING_START, TRAINING_END
 from riskloom.sources.tables import PREDICTION_LOG, SCORE_REQUESTS, TRANSACTIONS, VERDICTS
 from riskloom.streaming import deliveries, performance, requests, sql, totals, travel, velocity
-from riskloom.streaming.arrival_windows import add_arrival_windows
 from riskloom.streaming.runner import Pacing
 from tests.helpers import assert_same_rows, records, run_sql
 from tests.replay import replay
@@ -109,37 +104,3 @@ def test_with_an_interval_a_job_keeps_taking_files_until_it_is_stopped(spark, aw
         spark.streams.active[0].stop()
         assert_same_rows(job.result(), run_sql(sql.STREAM_PROFILE_UPSERT, awkward_dir))
     assert not spark.streams.active
-
-
-PAYMENT = st.fixed_dictionaries(
-    {
-        "customer_id": st.sampled_from("aab"),
-        "block": st.sampled_from([0, 0, 0, 1]),
-        "merchant_id": st.sampled_from(["m", "m", "n", None]),
-        "time": st.integers(0, 15),
-        "horizon": st.integers(-12, 12),
-        "amount": st.sampled_from([None, -2.5, 0.25, 1e15, 7.0]),
-    }
-)
-PAYMENT_SCHEMA = pa.schema(
-    {
-        **dict.fromkeys(["customer_id", "merchant_id", "transaction_id"], pa.string()),
-        **dict.fromkeys(["block", "time", "horizon"], pa.int64()),
-        "amount": pa.float64(),
-    }
-)
-
-
-@given(st.lists(PAYMENT, min_size=1, max_size=25).filter(lambda rows: sum(r["amount"] == 1e15 for r in rows) < 9))
-@settings(max_examples=300, deadline=None, database=None)
-def test_arrival_windows_match_brute_force(payments):
-    payments = [payment | {"transaction_id": str(number)} for number, payment in enumerate(payments)]
-    widths, group, arrival = {1: 1, 6: 6}, itemgetter("customer_id", "block"), itemgetter("horizon", "transaction_id")
-    for row in add_arrival_windows(pa.Table.from_pylist(payments, PAYMENT_SCHEMA), widths).to_pylist():
-        on_hand = [other for other in payments if group(other) == group(row) and arrival(other) < arrival(row)]
-        for hours, width in widths.items():
-            start = max(row["time"] - width, row["horizon"])
-            inside = [other for other in on_hand if start <= other["time"] < row["time"]]
-            assert row[f"tx_count_{hours}h"] == len(inside)
-            assert row[f"tx_amount_sum_{hours}h"] == pytest.approx(sum(other["amount"] or 0 for other in inside))
-            assert row[f"unique_merchants_{hours}h"] == len({other["merchant_id"] for other in inside} - {None})
