@@ -1,16 +1,14 @@
 """The five-minute answer cache, worked out from a log of requests.
 
 A request is fresh unless its transaction was freshly scored less than five minutes before. Hits
-don't prolong that time, so each fresh request depends on the one before it. Most transactions
-have a few requests, which are walked in order. The flood from a stuck client is resolved by joins
-instead, so that no task has to hold it.
+don't prolong that time, so each fresh request depends on the one before it. But a pause of five
+minutes always ends with a fresh request, which answers all of its burst's first five minutes. That
+settles ordinary retries in one window. What is left of longer bursts is resolved by joins, so that
+no task has to hold the flood from a stuck client.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,10 +25,16 @@ def add_cache_answers(requests: DataFrame) -> DataFrame:
     """Add `cache_hit` and `answered_by`, the id of the fresh request whose answer each request gets."""
     arrivals = checkpoint(requests.withColumn("_at", micros("received_at")))
     sample = KeySample.of(arrivals.select(*_ARRIVAL, "request_id"))
-    flooded = sample.heavy(["transaction_id"])
-    answered = _answer_by_walking(arrivals.where(~flooded.match))
-    if flooded:
-        answered = answered.unionByName(_answer_by_joins(arrivals.where(flooded.match), sample))
+    in_order = _by_arrival()
+    rows = in_order.with_columns(arrivals, {"_pause": F.col("_at") - in_order.previous("_at")}, sample)
+    in_order, begins_burst = _by_arrival(), F.isnull("_pause") | (F.col("_pause") >= CACHE_LIFETIME)
+    first = in_order.max(F.when(begins_burst, F.struct("_at", "request_id")))
+    answer = F.when(F.zeroifnull(F.col("_at") - first["_at"]) < CACHE_LIFETIME, first["request_id"])
+    rows = checkpoint(in_order.with_columns(rows, {"answered_by": answer}, sample).drop("_pause"))
+
+    answered, rest = rows.where(F.isnotnull("answered_by")), rows.where(F.isnull("answered_by")).drop("answered_by")
+    if not rest.isEmpty():
+        answered = answered.unionByName(_answer_by_joins(checkpoint(rest.hint("rebalance")), sample))
     cache_hit = (F.col("answered_by") != F.col("request_id")).alias("cache_hit")
     return answered.select(*requests.columns, cache_hit, "answered_by")
 
@@ -41,26 +45,13 @@ def still_cached(answered: DataFrame) -> DataFrame:
     return answered.where(~F.col("cache_hit") & (now - micros("received_at") < CACHE_LIFETIME))
 
 
-def _answer_by_walking(arrivals: DataFrame) -> DataFrame:
-    """Stream through sorted partitions, remembering only the latest fresh request."""
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cached_for, expiry, answer = None, 0, None
-        for batch in batches:
-            answers = []
-            for transaction, at, request in zip(*batch.select([*_ARRIVAL, "request_id"]).to_pydict().values()):
-                if transaction != cached_for or at >= expiry:
-                    cached_for, expiry, answer = transaction, at + CACHE_LIFETIME, request
-                answers.append(answer)
-            yield batch.append_column("answered_by", pa.array(answers, pa.int64()))
-
-    in_order = arrivals.repartition("transaction_id").sortWithinPartitions(*_ARRIVAL, "request_id")
-    return in_order.mapInArrow(walk, f"{arrivals.schema.toNullable().toDDL()}, answered_by bigint")
+def _by_arrival() -> SplitWindow:
+    return SplitWindow(["transaction_id"], ["_at", "request_id"])
 
 
 def _answer_by_joins(arrivals: DataFrame, sample: KeySample) -> DataFrame:
     """The marks of fresh requests have no request id, so they sort before the requests of their instant."""
-    in_order = SplitWindow(["transaction_id"], ["_at", "request_id"])
+    in_order = _by_arrival()
     latest_mark = in_order.max(F.when(F.isnull("request_id"), F.struct("_at", "_fresh_id")))
     marked = arrivals.unionByName(_fresh_by_jumping(arrivals, sample), allowMissingColumns=True)
     answered = in_order.with_columns(marked, {"answered_by": latest_mark["_fresh_id"]}, sample)

@@ -90,7 +90,7 @@ def test_one_bad_entry_rejects_its_whole_batch(spark):
     }
 
 
-@pytest.mark.parametrize("flooded", [False, True], ids=["walked", "resolved by joins"])
+@pytest.mark.parametrize("flooded", [False, True], ids=["whole key", "split key"])
 def test_hits_do_not_prolong_the_cache(spark, request, flooded):
     if flooded:
         request.getfixturevalue("tiny_slices")
