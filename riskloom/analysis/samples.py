@@ -17,7 +17,7 @@ BALANCED_HISTOGRAM_BINS = 30
 
 def uniform_sample(transactions: DataFrame, size: int = SAMPLE_ROWS, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly `size` rows, or all if there are fewer; repeated rows are separate candidates."""
-    return sample_with_copies(transactions.select(*PAYMENT_COLUMNS, "is_fraud"), "transaction_id", size, seed)
+    return sample_with_copies(transactions.select(*PAYMENT_COLUMNS, "is_fraud"), size, seed)
 
 
 def balanced_sample(transactions: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import uniform_hash
+from riskloom.operators.skew import broadcast_if_small
 from riskloom.operators.windows import with_rank
 
 DEFAULT_SEED = 42
@@ -15,33 +17,43 @@ DEFAULT_SEED = 42
 
 def sample_unique(rows: DataFrame, key: str, size: int, population: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """`size` of about `population` rows that are unique in `key`; all of them if there are fewer."""
-    return _lowest_tickets(rows.withColumn("_ticket", uniform_hash(seed, key)), key, size, population)
+    return _lowest_tickets(lambda _: rows.withColumn("_ticket", uniform_hash(seed, key)), key, size, population)
 
 
-def sample_with_copies(rows: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """`size` rows, where rows equal in `key` are copies and each copy is a candidate of its own.
+def sample_with_copies(rows: DataFrame, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """`size` rows, where each copy of a row is a candidate of its own.
 
     Copies are counted, not numbered. Of a row's m tickets only the lowest `size` can win, and those
     are generated directly in ascending order: the i-th gap between sorted exponential draws is
-    itself exponential with rate m - i (Rényi, 1953).
+    itself exponential with rate m - i (Rényi, 1953). Only a hash of each row is shuffled, only those
+    whose first ticket is low enough are sorted, and the winners are then fetched.
     """
     copies, copy = F.col("_copies"), F.col("_copy")
-    gap = -F.log(uniform_hash(seed, key, copy)) / (copies - copy)
-    running = Window.partitionBy(*rows.columns).orderBy(copy).rowsBetween(Window.unboundedPreceding, 0)
-    tickets = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least(copies - 1, F.lit(size)))))
-        .select(*rows.columns, (-F.expm1(-F.sum(gap).over(running))).alias("_ticket"))
-    )
-    return _lowest_tickets(tickets, key, size, rows.count())
-
-
-def _lowest_tickets(rows: DataFrame, key: str, size: int, population: int) -> DataFrame:
-    """Tickets are uniform, so only a shortlist needs ranking. It is widened should it fall short."""
+    hashed = rows.withColumn("_row", F.xxhash64(*rows.columns))
+    running = Window.partitionBy("_row").orderBy(copy).rowsBetween(Window.unboundedPreceding, 0)
+
+    def gap(number: Column) -> Column:
+        return -F.log(uniform_hash(seed, "_row", number)) / (copies - number)
+
+    def tickets(share: float) -> DataFrame:
+        return (
+            hashed.groupBy("_row")
+            .agg(F.count("*").alias("_copies"))
+            .where(-F.expm1(-gap(F.lit(0))) <= share)
+            .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least(copies - 1, F.lit(size)).cast("int"))))
+            .select("_row", (-F.expm1(-F.sum(gap(copy)).over(running))).alias("_ticket"))
+        )
+
+    winners = _lowest_tickets(tickets, "_row", size, rows.count()).groupBy("_row").agg(F.count("*").alias("_wins"))
+    fetched = hashed.join(broadcast_if_small(winners), "_row").dropDuplicates(["_row"])
+    return fetched.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_wins"))).select(*rows.columns)
+
+
+def _lowest_tickets(tickets: Callable[[float], DataFrame], key: str, size: int, population: int) -> DataFrame:
+    """Tickets are uniform, so only those up to a share need ranking. It is widened should they fall short."""
     share = (size + 6 * math.sqrt(size) + 10) / max(population, 1)
     while True:
-        shortlist = with_rank(rows.where(F.col("_ticket") <= share), "_rank", ["_ticket", key])
+        shortlist = with_rank(tickets(share).where(F.col("_ticket") <= share), "_rank", ["_ticket", key])
         if share >= 1 or shortlist.count() >= size:
             return shortlist.where(F.col("_rank") <= size).drop("_ticket", "_rank")
         share *= 2

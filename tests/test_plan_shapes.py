@@ -9,11 +9,13 @@ from riskloom.features.flags import add_fraud_flags
 from riskloom.features.point_in_time import history_features
 from riskloom.features.velocity import add_velocity_features
 from riskloom.features.wide import add_features
+from riskloom.monitoring.outcomes import labelled_predictions
+from riskloom.serving import queries as serving
 from riskloom.serving.requests import valid_requests
+from riskloom.session import session_setting
 from riskloom.sources.tables import PREDICTION_LOG, SCORE_REQUESTS, TRANSACTIONS, VERDICTS
-from riskloom.monitoring.outcomes import labelled_predictions
 from riskloom.sources.thresholds import Thresholds
-from riskloom.session import session_setting
+from riskloom.streaming.arrival_windows import windows_at_arrival
 
 FEATURE_BUILDERS = [
     pytest.param(add_features, 1, id="wide"),
@@ -62,3 +64,30 @@ def test_filters_reach_the_scan_and_top_lists_need_no_full_sort(spark, small_dir
 
 def test_a_request_body_is_parsed_once(spark, small_dir):
     assert plan(valid_requests(SCORE_REQUESTS.load(spark, small_dir))).count("from_json(") == 1
+
+
+@pytest.fixture
+def checkpointed_plans(spark, monkeypatch):
+    """The plans of the steps that a result's own plan no longer shows."""
+    plans, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: plans.append(plan(rows)) or checkpoint(rows))
+    return plans
+
+
+def test_the_retry_cache_runs_no_python(spark, awkward_dir, checkpointed_plans):
+    final = plan(serving.request_cache_hits(spark, awkward_dir))
+    assert not re.search("Python|Arrow|Pandas", "".join([final, *checkpointed_plans]))
+
+
+def test_arrival_windows_share_one_shuffle_and_run_no_python(spark, small_dir):
+    payments = TRANSACTIONS.load(spark, small_dir)
+    text = plan(windows_at_arrival(payments, payments.limit(0)))
+    assert text.count("Exchange") == 1 and not re.search("Python|Arrow|Pandas", text)
+
+
+def test_sampling_shuffles_only_a_hash_of_the_rows_that_it_does_not_draw(spark, small_dir, checkpointed_plans):
+    fetch = plan(analysis.sample_transactions(spark, small_dir))
+    assert re.findall(r"Exchange hashpartitioning\(([a-z_]+)#\d+L?, \d+\)", checkpointed_plans[0]) == ["_row"]
+    assert fetch.count("Exchange hashpartitioning") == 1
+    assert fetch.index("Exchange hashpartitioning") < fetch.index("BroadcastHashJoin")
