@@ -9,7 +9,7 @@ from riskloom.functions.clock import date_of
 from riskloom.monitoring.outcomes import latest_verdicts
 from riskloom.operators.skew import KeySample, lookup
 from riskloom.session import checkpoint
-from riskloom.sources.sinks import append_new, finish_upsert, read_table, upsert
+from riskloom.sources.sinks import append_new, distinct_values, finish_upsert, read_partitions, read_table, rewrite
 from riskloom.sources.tables import TRANSACTIONS, VERDICTS
 
 LABELLED_SCHEMA = (
@@ -36,25 +36,28 @@ def merge_verdicts(spark: SparkSession, verdicts: str, output: str) -> DataFrame
 
     A row changes only for a verdict later than the one it carries, so loads may come in any order
     and more than once. Verdicts on unknown transactions are kept in `unmatched_verdicts` and tried
-    again with every load.
+    again with every load, until their transaction is known. One narrow join finds the dates that
+    change, and only those are read in full and rewritten.
     """
     path, unmatched_path = f"{output}/labelled_transactions", f"{output}/unmatched_verdicts"
     finish_upsert(spark, path, LABELLED_SCHEMA, "tx_date")
-    stored, load = read_table(spark, path, LABELLED_SCHEMA), VERDICTS.read(spark, verdicts)
-    rulings = checkpoint(latest_verdicts(load.unionByName(read_table(spark, unmatched_path, VERDICTS.schema))))
-    known, sample = stored.select("transaction_id"), KeySample.of(load.select("transaction_id"))
-    unmatched = lookup(load.distinct(), known, "transaction_id", sample, salt_by="verdict_id", how="left_anti")
-    append_new(unmatched, unmatched_path, ["verdict_id"])
+    finish_upsert(spark, unmatched_path, VERDICTS.schema)
+    waiting = read_table(spark, unmatched_path, VERDICTS.schema)
+    pending = checkpoint(VERDICTS.read(spark, verdicts).unionByName(waiting).distinct())
 
     verdict_columns = ["decided_at", "verdict_id", "is_fraud"]
-    carried = F.struct(*verdict_columns)
-    overruled = (
-        stored.join(rulings.select("transaction_id", carried.alias("ruling")), "transaction_id")
-        .where(F.isnull("verdict_id") | (F.col("ruling") > carried))
-        .withColumns({name: F.col("ruling")[name] for name in verdict_columns})
-        .drop("ruling")
-    )
-    upsert(overruled, path, ["transaction_id"], "tx_date")
+    carried, ruling = F.struct(*verdict_columns), F.col("ruling")
+    rulings = checkpoint(latest_verdicts(pending).select("transaction_id", carried.alias("ruling")))
+    is_overruled = ruling.isNotNull() & (F.isnull("verdict_id") | (ruling > carried))
+    matched = read_table(spark, path, LABELLED_SCHEMA).join(rulings, "transaction_id")
+    matched = checkpoint(matched.select("transaction_id", "tx_date", is_overruled.alias("is_overruled")))
+    if dates := distinct_values(matched.where("is_overruled"), "tx_date"):
+        affected = read_partitions(spark, path, LABELLED_SCHEMA, "tx_date", dates)
+        labels = {name: F.when(is_overruled, ruling[name]).otherwise(F.col(name)) for name in verdict_columns}
+        rewrite(affected.join(rulings, "transaction_id", "left").withColumns(labels).drop("ruling"), path, "tx_date")
+
+    known, sample = matched.select("transaction_id"), KeySample.of(pending.select("transaction_id"))
+    rewrite(lookup(pending, known, "transaction_id", sample, salt_by="verdict_id", how="left_anti"), unmatched_path)
     label_changed = ~F.col("is_fraud").eqNullSafe(F.col("original_is_fraud"))
     return read_table(spark, path, LABELLED_SCHEMA).select(
         "transaction_id", "tx_time", "is_fraud", "verdict_id", "decided_at", label_changed.alias("label_changed")

@@ -43,12 +43,14 @@ def check_feature_drift(spark: SparkSession, transactions: str, output: str, tra
     """Weekly stability of the key inputs against the training period.
 
     The baseline is saved for later checks, and `drift_alerts` lists each drifting feature and week.
+    A feature without values in the training period has no rows.
     """
     features, is_baseline = list(KEY_INPUTS), made_before(training_end)
     inputs = checkpoint(key_inputs(TRANSACTIONS.read(spark, transactions)).drop("transaction_id"))
     baseline = DriftBaseline.fit(inputs.where(is_baseline), features)
     baseline.save(spark, baseline_path(output))
     weeks = inputs.where(~is_baseline).withColumn("week_start", monday_of("tx_time"))
-    report = replace_table(baseline.stability(weeks, features, "week_start"), f"{output}/weekly_stability")
+    compared = baseline.stability(weeks, features, "week_start").where(F.col("psi").isNotNull())
+    report = replace_table(compared, f"{output}/weekly_stability")
     replace_table(report.where("drift_detected"), f"{output}/drift_alerts")
     return report

@@ -9,7 +9,7 @@ from __future__ import annotations
 import secrets
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,19 +17,12 @@ from riskloom.operators.skew import broadcast_if_small, prefilter
 from riskloom.session import checkpoint
 from riskloom.sources import files
 
-# Part of the stored layout of tables that are upserted by id: changing it means rebuilding them.
-KEY_BUCKETS = 16
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def key_bucket(key: str) -> Column:
-    """A partition column for a table that has no date to be split by."""
-    return F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).cast("int")
-
-
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A table that a job keeps, in the given schema; empty if it hasn't been written yet."""
-    return _read_existing(spark, path, [path], schema)
+    return read_folders(spark, [path], schema)
 
 
 def read_partitions(
@@ -37,7 +30,17 @@ def read_partitions(
 ) -> DataFrame:
     """Some partitions of a table. Unlike a filter, this doesn't list the files of all the others."""
     folders = [f"{path}/{partition_by}={_NULL_PARTITION if value is None else value}" for value in values]
-    return _read_existing(spark, path, folders, schema)
+    return read_folders(spark, folders, schema, basePath=path)
+
+
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType | str, **options: str) -> DataFrame:
+    """The rows of those Parquet folders that exist."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    folders = [folder for folder in folders if files.exists(spark, folder)]
+    if not folders:
+        return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields]).limit(0)
+    rows = spark.read.schema(fields).options(**options).parquet(*folders)
+    return rows.select(*[f"`{name}`" for name in fields.names])
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -60,11 +63,7 @@ def append_new(rows: DataFrame, path: str, key: Sequence[str], partition_by: str
 
 
 def upsert(rows: DataFrame, path: str, key: Sequence[str], partition_by: str) -> None:
-    """Insert or update rows by key, rewriting only their partitions.
-
-    Swapping partitions isn't atomic, so their new content is first written in full beside the
-    table. `finish_upsert` can then redo a swap that was interrupted.
-    """
+    """Insert or update rows by key, rewriting only their partitions."""
     spark = rows.sparkSession
     finish_upsert(spark, path, rows.schema, partition_by)
     if not files.exists(spark, path):
@@ -74,16 +73,26 @@ def upsert(rows: DataFrame, path: str, key: Sequence[str], partition_by: str) ->
     if not rows.isEmpty():
         changed_keys = broadcast_if_small(rows.select(*key))
         unchanged = _stored_beside(rows, path, partition_by).join(changed_keys, list(key), "left_anti")
-        unchanged.unionByName(rows).write.mode("overwrite").parquet(f"{path}.upsert/rows")
-        files.write_json(spark, f"{path}.upsert/status.json", {"pending": True})
-        finish_upsert(spark, path, rows.schema, partition_by)
+        rewrite(unchanged.unionByName(rows), path, partition_by)
 
 
-def finish_upsert(spark: SparkSession, path: str, schema: StructType | str, partition_by: str) -> None:
-    """Complete a pending upsert, if any. A job calls this before it reads a table that it upserts."""
+def rewrite(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Replace a table, or the partitions that `rows` fall in, by rows that may be derived from it.
+
+    Swapping files isn't atomic, so the new content is first written in full beside the table.
+    `finish_upsert` can then redo a swap that was interrupted.
+    """
+    rows.write.mode("overwrite").parquet(f"{path}.upsert/rows")
+    files.write_json(rows.sparkSession, f"{path}.upsert/status.json", {"pending": True})
+    finish_upsert(rows.sparkSession, path, rows.schema, partition_by)
+
+
+def finish_upsert(spark: SparkSession, path: str, schema: StructType | str, partition_by: str | None = None) -> None:
+    """Complete a pending upsert or rewrite, if any. A job calls this before it reads a table that it so changes."""
     status = f"{path}.upsert/status.json"
     if files.exists(spark, status) and files.read_json(spark, status)["pending"]:
-        replace_partitions(read_table(spark, f"{path}.upsert/rows", schema), path, partition_by)
+        swap = replace_partitions if partition_by else replace_table
+        swap(read_table(spark, f"{path}.upsert/rows", schema), path, partition_by)
         files.write_json(spark, status, {"pending": False})
 
 
@@ -91,15 +100,6 @@ def distinct_values(rows: DataFrame, partition_column: str) -> list:
     return [value for (value,) in rows.select(partition_column).distinct().collect()]
 
 
-def _read_existing(spark: SparkSession, table: str, folders: Sequence[str], schema: StructType | str) -> DataFrame:
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    folders = [folder for folder in folders if files.exists(spark, folder)]
-    if not folders:
-        return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields]).limit(0)
-    rows = spark.read.schema(fields).option("basePath", table).parquet(*folders)
-    return rows.select(*[f"`{name}`" for name in fields.names])
-
-
 def _stored_beside(rows: DataFrame, path: str, partition_by: str | None) -> DataFrame:
     if partition_by is None:
         return read_table(rows.sparkSession, path, rows.schema)

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from riskloom.functions.labels import CONFUSION_CELLS, confusion_metrics
 from riskloom.monitoring.outcomes import labelled_predictions, latest_verdicts, scored_attempts
 from riskloom.monitoring.performance import confusion_by
-from riskloom.operators.skew import prefilter
 from riskloom.session import checkpoint, run_together
+from riskloom.sources.keyed_log import KeyedLog
 from riskloom.sources.sinks import read_table, upsert
 from riskloom.sources.tables import PREDICTION_LOG, VERDICTS
-from riskloom.streaming.runner import BATCH, CATCH_UP, Pacing, run_queries, write_batch
+from riskloom.streaming.runner import CATCH_UP, Carryover, Pacing, run_queries
 
 _DAY = ["model_version", "log_date"]
 _RATES = ("precision", "recall", "f1_score")
@@ -43,21 +43,20 @@ def _apply_events(output: str, batch: DataFrame, batch_id: int) -> None:
         "predictions": scored_attempts(events).distinct(),
         "verdicts": latest_verdicts(events.where(F.col("verdict_id").isNotNull())),
     }
-
-    def stored_earlier(name: str) -> DataFrame:
-        stored = read_table(spark, f"{output}/{name}", f"{arrived[name].schema.toDDL()}, {BATCH} bigint")
-        return checkpoint(prefilter(stored.where(F.col(BATCH) < batch_id).drop(BATCH), events, "transaction_id"))
-
-    before = {name: stored_earlier(name) for name in arrived}
+    logs = {
+        name: KeyedLog(spark, f"{output}/{name}", rows.schema.toNullable().toDDL(), "transaction_id")
+        for name, rows in arrived.items()
+    }
+    before = {name: checkpoint(log.lookup(events, batch_id)) for name, log in logs.items()}
     after = {name: before[name].unionByName(arrived[name]) for name in arrived}
     added, removed = (confusion_by(labelled_predictions(*sides.values()), *_DAY) for sides in (after, before))
-    removed = removed.withColumns({cell: -F.col(cell) for cell in CONFUSION_CELLS})
-    tables = {**arrived, "count_changes": _add_up(added.unionByName(removed))}
-    write = partial(write_batch, batch_id=batch_id)
-    run_together(spark, {name: partial(write, rows, f"{output}/{name}") for name, rows in tables.items()})
+    changes = checkpoint(added.unionByName(removed.withColumns({cell: -F.col(cell) for cell in CONFUSION_CELLS})))
+    counts = Carryover(spark, f"{output}/counts", _COUNTS_SCHEMA)
+    totals = _add_up(changes.unionByName(counts.before(batch_id)))
+    writes = {name: partial(log.append, arrived[name], batch_id) for name, log in logs.items()}
+    run_together(spark, {**writes, "counts": partial(counts.leave, totals, batch_id)})
 
-    changes = read_table(spark, f"{output}/count_changes", f"{_COUNTS_SCHEMA}, {BATCH} bigint")
-    days = _add_up(changes.join(changes.where(F.col(BATCH) == batch_id), _DAY, "left_semi"))
+    days = totals.join(checkpoint(changes.select(*_DAY)), _DAY, "left_semi")
     rates = {name: rate for name, rate in confusion_metrics().items() if name in _RATES}
     metrics = days.withColumns({**rates, "month": F.trunc("log_date", "month")})
     upsert(metrics, f"{output}/daily_performance", _DAY, "month")

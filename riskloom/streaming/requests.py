@@ -12,26 +12,28 @@ from riskloom.features.store import attach_profiles, customer_statistics
 from riskloom.features.timeline import distinct_payments, made_before
 from riskloom.features.wide import merchant_statistics
 from riskloom.functions.clock import date_of, moment
+from riskloom.functions.columns import ddl
 from riskloom.monitoring.drift import DriftBaseline, baseline_path
 from riskloom.serving.cache import add_cache_answers, still_cached
 from riskloom.serving.requests import valid_requests
 from riskloom.session import checkpoint, run_together
-from riskloom.sources.sinks import read_table, replace_table
+from riskloom.sources.keyed_log import KeyedLog
+from riskloom.sources.sinks import read_table
 from riskloom.sources.tables import SCORE_REQUESTS, TRANSACTIONS
 from riskloom.streaming.runner import CATCH_UP, Carryover, Pacing, appending, run_queries, upserting, write_batch
 
 _PASSED_SCHEMA = "request_id bigint, received_at timestamp_ntz, transaction_id string, amount double"
-_ENRICHED = (
-    "request_id",
-    "transaction_id",
-    "customer_tx_count",
-    "customer_amount_mean",
-    "amount_vs_personal_avg",
-    "amount_zscore",
-    "merchant_tx_count",
-    "merchant_fraud_rate",
-    "is_new_merchant",
-)
+_ENRICHED = {
+    "request_id": "bigint",
+    "transaction_id": "string",
+    "customer_tx_count": "bigint",
+    "customer_amount_mean": "double",
+    "amount_vs_personal_avg": "double",
+    "amount_zscore": "double",
+    "merchant_tx_count": "bigint",
+    "merchant_fraud_rate": "double",
+    "is_new_merchant": "int",
+}
 
 
 def drop_retries(spark: SparkSession, requests: str, output: str, pacing: Pacing = CATCH_UP) -> DataFrame:
@@ -58,9 +60,9 @@ def publish_profiles(spark: SparkSession, transactions: str, output: str, as_of:
     """Store the statistics of the payments ingested before `as_of`; return the folder for `enrich_requests`."""
     arrived = TRANSACTIONS.read(spark, transactions).where(F.col("ingested_at") < moment(as_of))
     payments = checkpoint(distinct_payments(arrived, "customer_id", "merchant_id", "amount", "is_fraud"))
-    tables = {"customers": customer_statistics(payments), "merchants": merchant_statistics(payments)}
+    tables = {"customer_id": customer_statistics(payments), "merchant_id": merchant_statistics(payments)}
     folder = f"{output}/profiles"
-    run_together(spark, {name: partial(replace_table, rows, f"{folder}/{name}") for name, rows in tables.items()})
+    run_together(spark, {key: partial(KeyedLog.publish, rows, f"{folder}/by_{key}", key) for key, rows in tables.items()})
     return folder
 
 
@@ -68,11 +70,17 @@ def enrich_requests(
     spark: SparkSession, requests: str, profiles: str, output: str, pacing: Pacing = CATCH_UP
 ) -> DataFrame:
     """Append each valid request, with its customer's and merchant's statistics, to `enriched_requests`."""
-    customers, merchants = (spark.read.parquet(f"{profiles}/{name}") for name in ("customers", "merchants"))
+    tables = [KeyedLog.open(spark, f"{profiles}/by_{key}") for key in ("customer_id", "merchant_id")]
+    path = f"{output}/enriched_requests"
+
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        arrivals = checkpoint(batch)
+        enriched = attach_profiles(arrivals, *(table.lookup(arrivals) for table in tables))
+        write_batch(enriched.select(*_ENRICHED), path, batch_id)
+
     valid = valid_requests(SCORE_REQUESTS.stream(spark, requests, pacing.files_per_batch))
-    enriched, path = attach_profiles(valid, customers, merchants).select(*_ENRICHED), f"{output}/enriched_requests"
-    run_queries({"enriched_requests": appending(enriched, path)}, output, pacing)
-    return read_table(spark, path, enriched.schema)
+    run_queries({"enriched_requests": valid.writeStream.foreachBatch(enrich)}, output, pacing)
+    return read_table(spark, path, ddl(_ENRICHED))
 
 
 def publish_amount_baseline(spark: SparkSession, transactions: str, output: str, training_end: datetime) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,15 +52,20 @@ def appending(rows: DataFrame, path: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", path)
 
 
-def upserting(changes: DataFrame, path: str, key: list[str], partition_by: str) -> DataStreamWriter:
-    """Keep a table current with a streaming aggregate. Its rows are totals, so a replay does no harm."""
+def updating(changes: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Hand the changed rows of a streaming aggregate to `store`."""
 
-    def store(rows: DataFrame, _: int) -> None:
+    def store_adaptively(rows: DataFrame, batch_id: int) -> None:
         # Spark turns adaptive execution off for a stateful query, but the writer needs it to size its files.
         with session_setting(rows.sparkSession, "spark.sql.adaptive.enabled", "true"):
-            upsert(rows, path, key, partition_by)
+            store(rows, batch_id)
+
+    return changes.writeStream.outputMode("update").foreachBatch(store_adaptively)
 
-    return changes.writeStream.outputMode("update").foreachBatch(store)
+
+def upserting(changes: DataFrame, path: str, key: list[str], partition_by: str) -> DataStreamWriter:
+    """Keep a table current with a streaming aggregate. Its rows are totals, so a replay does no harm."""
+    return updating(changes, lambda rows, _: upsert(rows, path, key, partition_by))
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:

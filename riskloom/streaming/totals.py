@@ -13,10 +13,11 @@ from riskloom.features.store import current_profiles
 from riskloom.functions.clock import HOUR, MINUTE, date_of, hour_start, micros
 from riskloom.functions.labels import fraud_count, fraud_rate, labelled_count
 from riskloom.functions.numbers import total
-from riskloom.sources.sinks import key_bucket, read_table
+from riskloom.sources.keyed_log import KeyedLog
+from riskloom.sources.sinks import read_table
 from riskloom.sources.tables import TRANSACTIONS
 from riskloom.streaming.deliveries import first_deliveries
-from riskloom.streaming.runner import CATCH_UP, Pacing, appending, run_queries, upserting
+from riskloom.streaming.runner import BATCH, CATCH_UP, Pacing, appending, run_queries, updating, upserting
 
 # An hour is closed this long after its end.
 CLOSING_DELAY = 5 * MINUTE
@@ -82,7 +83,17 @@ def close_hours(spark: SparkSession, transactions: str, output: str, pacing: Pac
 def maintain_profiles(spark: SparkSession, transactions: str, output: str, pacing: Pacing = CATCH_UP) -> DataFrame:
     """Keep the table `profiles` current for every customer and merchant; copies count once."""
     deliveries, payments = first_deliveries(spark, transactions, output, pacing)
-    profiles, path = current_profiles(payments).withColumn("bucket", key_bucket("entity_id")), f"{output}/profiles"
-    queries = {"payments": deliveries, "profiles": upserting(profiles, path, ["entity_type", "entity_id"], "bucket")}
-    run_queries(queries, output, pacing)
-    return read_table(spark, path, profiles.schema).drop("bucket")
+    changes = current_profiles(payments)
+    schema = f"{changes.schema.toNullable().toDDL()}, {BATCH} bigint"
+    profiles = KeyedLog(spark, f"{output}/profiles", schema, "entity_id", _latest_profiles)
+
+    def store(rows: DataFrame, batch_id: int) -> None:
+        profiles.append(rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")), batch_id)
+
+    run_queries({"payments": deliveries, "profiles": updating(changes, store)}, output, pacing)
+    return profiles.rows().drop(BATCH)
+
+
+def _latest_profiles(versions: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct(*versions.columns), BATCH).alias("latest")
+    return versions.groupBy("entity_type", "entity_id").agg(latest).select("latest.*")

@@ -6,20 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features.timeline import distinct_payments
-from riskloom.functions.clock import HOUR, date_of, micros
+from riskloom.functions.clock import HOUR, micros
 from riskloom.functions.risk import MAX_POSSIBLE_SPEED_KMH, distance_km
-from riskloom.operators.skew import KeySample, prefilter
+from riskloom.operators.skew import KeySample
 from riskloom.operators.windows import SplitWindow
 from riskloom.session import checkpoint
-from riskloom.sources.sinks import append_new, finish_upsert, key_bucket, read_table, upsert
+from riskloom.sources.keyed_log import KeyedLog
+from riskloom.sources.sinks import read_table
 from riskloom.sources.tables import TRANSACTIONS
-from riskloom.streaming.runner import CATCH_UP, Pacing, run_queries
+from riskloom.streaming.runner import CATCH_UP, Pacing, run_queries, write_batch
 
 # A sighting's columns, in the order that decides which of two is the later.
 _SIGHTING = ("tx_time", "transaction_id", "latitude", "longitude")
-_POSITION_SCHEMA = (
-    "customer_id string, tx_time timestamp_ntz, transaction_id string, latitude double, longitude double, bucket int"
-)
+_POSITION_SCHEMA = "customer_id string, tx_time timestamp_ntz, transaction_id string, latitude double, longitude double"
 _ALERT_SCHEMA = (
     "transaction_id string, customer_id string, previous_transaction_id string, distance_km double, speed_kmh double"
 )
@@ -32,21 +31,15 @@ def watch_travel(
     pacing: Pacing = CATCH_UP,
     max_speed_kmh: float = MAX_POSSIBLE_SPEED_KMH,
 ) -> DataFrame:
-    """Append to `travel_alerts`, and keep each customer's latest place in `last_positions`.
-
-    Alerts are stored before positions move on. A replayed micro-batch thus raises the same alerts
-    again or none, and neither adds a row.
-    """
-    alerts_path, positions_path = f"{output}/travel_alerts", f"{output}/last_positions"
+    """Append to `travel_alerts`, and keep each customer's latest place in `last_positions`."""
+    alerts_path = f"{output}/travel_alerts"
+    positions = KeyedLog(spark, f"{output}/last_positions", _POSITION_SCHEMA, "customer_id", _latest_positions)
 
-    def check(batch: DataFrame, _: int) -> None:
-        finish_upsert(spark, positions_path, _POSITION_SCHEMA, "bucket")
+    def check(batch: DataFrame, batch_id: int) -> None:
         arrivals = checkpoint(distinct_payments(batch, "customer_id", "ingested_at", *_SIGHTING).dropna())
-        known = prefilter(read_table(spark, positions_path, _POSITION_SCHEMA), arrivals, "customer_id")
-        sightings = arrivals.unionByName(known.drop("bucket"), allowMissingColumns=True)
-        alerts = impossible_moves(sightings, KeySample.of(arrivals), max_speed_kmh)
-        append_new(alerts, alerts_path, ["transaction_id"], "tx_month")
-        upsert(_latest_positions(sightings), positions_path, ["customer_id"], "bucket")
+        sightings = arrivals.unionByName(positions.lookup(arrivals, batch_id), allowMissingColumns=True)
+        write_batch(impossible_moves(sightings, KeySample.of(arrivals), max_speed_kmh), alerts_path, batch_id)
+        positions.append(_latest_positions(arrivals), batch_id)
 
     payments = TRANSACTIONS.stream(spark, transactions, pacing.files_per_batch)
     run_queries({"travel": payments.writeStream.foreachBatch(check)}, output, pacing)
@@ -66,17 +59,11 @@ def impossible_moves(sightings: DataFrame, sample: KeySample, max_speed_kmh: flo
         "previous_transaction_id": last["transaction_id"],
         "distance_km": distance_km(last, here),
         "speed_kmh": F.when(hours > 0, distance_km(last, here) / hours),
-        "tx_month": F.trunc(date_of("tx_time"), "month"),
     }
     moves = by_arrival.with_columns(sightings, move, sample)
     return moves.where(F.col("speed_kmh") > max_speed_kmh).select("transaction_id", "customer_id", *move)
 
 
 def _latest_positions(sightings: DataFrame) -> DataFrame:
-    """The new position of each customer who has an arrival."""
-    return (
-        sightings.groupBy("customer_id")
-        .agg(F.max(F.struct(*_SIGHTING)).alias("latest"), F.count("ingested_at").alias("arrivals"))
-        .where("arrivals > 0")
-        .select("customer_id", "latest.*", key_bucket("customer_id").alias("bucket"))
-    )
+    latest = F.max(F.struct(*_SIGHTING)).alias("latest")
+    return sightings.groupBy("customer_id").agg(latest).select("customer_id", "latest.*")

@@ -6,6 +6,7 @@ import pytest
 
 from riskloom.operators.skew import MIN_SLICE_ROWS_SETTING
 from riskloom.session import build_session, session_setting
+from riskloom.sources.keyed_log import BUCKET_ROWS_SETTING, KeyedLog
 from tests.awkward_tables import write_awkward_tables
 from tests.helpers import INPUT_TABLES, write_rows
 
@@ -27,14 +28,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -58,6 +65,21 @@ def tiny_slices(spark):
         yield
 
 
+@pytest.fixture
+def files_looked_up(spark, monkeypatch):
+    """Give keyed logs tiny buckets, and collect the files that their lookups read."""
+    files, lookup = set(), KeyedLog.lookup
+
+    def recording(*arguments):
+        rows = lookup(*arguments)
+        files.update(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(KeyedLog, "lookup", recording)
+    with session_setting(spark, BUCKET_ROWS_SETTING, "4"):
+        yield files
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")

@@ -16,7 +16,14 @@ from riskloom.monitoring.drift import DriftBaseline, baseline_path
 from riskloom.periods import TRAINING_END
 from riskloom.plans import exploration, feature_tables, ingestion, labelling, model_checks, request_intake, sql
 from riskloom.plans.velocity_refresh import refresh_velocity
-from riskloom.sources.tables import BASELINE_METRICS, PREDICTION_LOG, SCORE_REQUESTS, TRANSACTIONS, VERDICTS
+from riskloom.sources.tables import (
+    BASELINE_METRICS,
+    BATCH_REQUESTS,
+    PREDICTION_LOG,
+    SCORE_REQUESTS,
+    TRANSACTIONS,
+    VERDICTS,
+)
 from tests.helpers import assert_same_rows, data_files, read_rows, records, run_sql, write_rows
 
 
@@ -105,7 +112,19 @@ def test_verdicts_may_come_in_any_order_even_before_their_payment(spark, awkward
     known = {row["transaction_id"] for row in payments}
     set_aside = [row["verdict_id"] for row in records(spark.read.parquet(f"{output}/unmatched_verdicts"))]
     assert len(set_aside) == len(set(set_aside))
-    assert {row["verdict_id"] for row in verdicts if row["transaction_id"] not in known} <= set(set_aside)
+    assert {row["verdict_id"] for row in verdicts if row["transaction_id"] not in known} == set(set_aside)
+
+
+def test_a_verdict_reads_in_full_and_rewrites_only_its_date(spark, awkward_dir, tmp_path, output, monkeypatch):
+    labelling.store_transactions(spark, TRANSACTIONS.path(awkward_dir), output)
+    payment, before = read_rows(TRANSACTIONS, awkward_dir)[0], data_files(f"{output}/labelled_transactions")
+    verdict = {"verdict_id": 1, "transaction_id": payment["transaction_id"], "decided_at": TRAINING_END, "is_fraud": 1}
+    read, rewrite = [], labelling.rewrite
+    monkeypatch.setattr(labelling, "rewrite", lambda rows, *rest: read.extend(rows.inputFiles()) or rewrite(rows, *rest))
+    labelling.merge_verdicts(spark, write_rows(tmp_path / "one.parquet", VERDICTS, [verdict]), output)
+    rewritten = before ^ data_files(f"{output}/labelled_transactions")
+    for files in (read, rewritten):
+        assert {name.split("/")[-2] for name in files} == {f"tx_date={payment['tx_time']:%F}"}
 
 
 def test_a_late_payment_rewrites_only_the_week_after_it(spark, awkward_dir, tmp_path, output):
@@ -135,6 +154,28 @@ def test_each_call_is_stored_once_as_a_request_or_an_error(spark, awkward_dir, o
     assert sorted(stored) == sorted(row["request_id"] for row in read_rows(SCORE_REQUESTS, awkward_dir))
 
 
+def test_each_batch_is_stored_once_as_entries_or_as_an_error(spark, awkward_dir, output):
+    for _ in range(2):
+        intake = request_intake.load_batches(spark, BATCH_REQUESTS.path(awkward_dir), output)
+    expected = run_sql(sql.UNPACK_BATCH_REQUESTS, awkward_dir)
+    assert intake.accepted.count() == len(expected)
+    bodies = {row["batch_id"]: row["body"] for row in read_rows(BATCH_REQUESTS, awkward_dir)}
+    errors = records(spark.read.parquet(f"{output}/rejected_batches"))
+    assert errors and all(row["reason"] and row["body"] == bodies.pop(row["batch_id"]) for row in errors)
+    without_entries = bodies.keys() - {row["batch_id"] for row in expected}
+    assert all(json.loads(bodies[batch_id])["transactions"] == [] for batch_id in without_entries)
+
+
+def test_rebuilding_the_feature_store_changes_nothing(spark, awkward_dir, output):
+    for _ in range(2):
+        versions = feature_tables.write_feature_store(spark, TRANSACTIONS.path(awkward_dir), output)
+    assert_same_rows(versions, run_sql(sql.FEATURE_STORE_SNAPSHOTS, awkward_dir))
+
+
+def test_a_feature_without_a_baseline_has_no_drift_rows(spark, awkward_dir, output):
+    assert model_checks.check_feature_drift(spark, TRANSACTIONS.path(awkward_dir), output, datetime(2000, 1, 1)).isEmpty()
+
+
 def test_rechecking_a_day_duplicates_no_history_or_alert(spark, awkward_dir, output):
     inputs = [table.path(awkward_dir) for table in (PREDICTION_LOG, VERDICTS, BASELINE_METRICS)]
     report = records(model_checks.check_performance(spark, *inputs, output))
