@@ -29,9 +29,11 @@ class ContentArchive:
         """
         payload = F.coalesce("payload", F.lit(b""))
         addressed = records.select("head", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
-        declared = F.lower(F.regexp_extract(field(F.col("head"), "WARC-Payload-Digest"), r"^sha256:(\p{XDigit}{64})$", 1))
-        digest = _unless((declared != "") & (declared != F.col("digest")), "A head declares another digest than", "digest")
-        serial, size = F.monotonically_increasing_id().alias("serial"), F.length("payload").cast("long").alias("payload_bytes")
+        declared = F.regexp_extract(field(F.col("head"), "WARC-Payload-Digest"), r"^sha256:(\p{XDigit}{64})$", 1)
+        is_belied = (declared != "") & (F.lower(declared) != F.col("digest"))
+        digest = _unless(is_belied, "A head declares another digest than", "digest")
+        serial = F.monotonically_increasing_id().alias("serial")
+        size = F.length("payload").cast("long").alias("payload_bytes")
         heads = write_table(addressed.select(serial, "head", digest, size), f"{folder}/heads")
 
         repeated = broadcast_if_small(materialize(heads.groupBy("digest").count().where("count > 1")), 96)
@@ -57,12 +59,14 @@ class ContentArchive:
         may_revisit = field(head, "WARC-Type").eqNullSafe("response") & (F.col("payload_bytes") >= min_payload_bytes)
         named = (field(head, name).alias(name) for name in _ORIGINAL_FIELDS)
         rank = F.struct(page_id(head).isNull().alias("unnamed"), page_id(head).alias("page_id"), *named, "serial")
-        firsts = self.heads.where(may_revisit).groupBy("digest").agg(F.min(rank).alias("first"), F.count("*").alias("count"))
+        first = F.min(rank).alias("first")
+        firsts = self.heads.where(may_revisit).groupBy("digest").agg(first, F.count("*").alias("count"))
         firsts = materialize(firsts.where("count > 1"))
         marked = self.heads.join(broadcast_if_small(firsts, 160 + F.octet_length(F.to_json("first"))), "digest", "left")
         is_revisit = may_revisit & F.coalesce(F.col("serial") != F.col("first.serial"), F.lit(False))
         revisit = revisit_head(head, F.col("serial"), {name: F.col("first")[name] for name in _ORIGINAL_FIELDS})
-        return self._with_payloads(marked.where(~is_revisit)).union(marked.where(is_revisit).select(revisit, F.lit(b"")))
+        revisits = marked.where(is_revisit).select(revisit, F.lit(b""))
+        return self._with_payloads(marked.where(~is_revisit)).union(revisits)
 
     def _with_payloads(self, heads: DataFrame) -> DataFrame:
         is_damaged = ~F.sha2("payload", 256).eqNullSafe(F.col("digest"))
@@ -96,7 +100,8 @@ def capture_index(records: DataFrame) -> DataFrame:
     originals = whole.select(F.col("record_id").alias("original_id"), F.col("page_id").alias("refers_to"), *measures)
     originals = materialize(originals.dropDuplicates(["original_id"]))
     revisits = measured.where(is_revisit).drop(*measures).join(originals, "original_id", "left")
-    return whole.unionByName(revisits, allowMissingColumns=True).select("page_id", *measures, "record_type", "refers_to")
+    index = whole.unionByName(revisits, allowMissingColumns=True)
+    return index.select("page_id", *measures, "record_type", "refers_to")
 
 
 def _unless(is_wrong: Column, complaint: str, column: str) -> Column:

@@ -97,7 +97,8 @@ def canonical_turns(records: DataFrame, layouts: Mapping[str, Sequence[Turn]] =
     catalog = materialize(layout_catalog(records, layouts).where("layout is not null").select("fingerprint", "layout"))
     used = sorted(row.layout for row in catalog.select("layout").distinct().collect())
     mappings = (
-        F.when(F.col("layout") == name, F.concat(*(turn.read(F.col("parsed")) for turn in layouts[name]))) for name in used
+        F.when(F.col("layout") == name, F.concat(*(turn.read(F.col("parsed")) for turn in layouts[name])))
+        for name in used
     )
     turns = F.coalesce(*mappings, F.array().cast("array<struct<role: string, text: string>>"))
     return (

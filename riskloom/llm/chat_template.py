@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.execution import broadcast_if_small, map_batches, materialize
+from riskloom.llm.spans import covered, span_of
 
 _LAST = 2**63 - 1
 _SUMMARY = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
@@ -65,7 +66,7 @@ class ChatTemplate:
 
     def trained_text(self, formatted: Column, loss_spans: Column) -> Column:
         """All text under the loss mask, unescaped."""
-        parts = F.transform(loss_spans, lambda span: F.substring(formatted, span["start"] + 1, span["end"] - span["start"]))
+        parts = F.transform(loss_spans, lambda span: covered(formatted, span))
         return self.unescaped(F.array_join(parts, ""))
 
 
@@ -83,7 +84,8 @@ def format_conversations(
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     stretch = F.coalesce(F.floor(F.col("turn") / segment_turns), F.lit(_LAST)).alias("stretch")
-    opening = F.concat(F.lit(template.turn_start), template.escaped(F.col("role"), is_role=True), F.lit(template.role_end))
+    speaker = template.escaped(F.col("role"), is_role=True)
+    opening = F.concat(F.lit(template.turn_start), speaker, F.lit(template.role_end))
     closing = f"{template.turn_end}\n"
     in_order = Window.partitionBy("conv_id", "stretch").orderBy("turn", "step", "role", "text")
     placed = (
@@ -93,14 +95,15 @@ def format_conversations(
         .withColumn("end", F.sum(F.length("rendered")).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("start", F.col("end") - F.length("rendered"))
     )
-    text_span = F.struct((F.col("start") + F.length(opening)).alias("start"), (F.col("end") - len(closing)).alias("end"))
+    text_span = span_of(F.col("start") + F.length(opening), F.col("end") - len(closing))
     segments = placed.groupBy("conv_id", "stretch", F.floor(F.col("start") / segment_chars).alias("part")).agg(
         F.min("start").alias("origin"),
         F.array_join(F.sort_array(F.collect_list(F.struct("start", "rendered")))["rendered"], "").alias("formatted"),
         F.sort_array(F.collect_list(F.when(F.col("role") == template.trained_role, text_span))).alias("spans"),
     )
-    shifted = F.transform("spans", lambda s: F.struct(*((s[end] - F.col("origin")).alias(end) for end in ("start", "end"))))
-    return segments.select("conv_id", F.struct("stretch", "part").alias("segment"), "formatted", shifted.alias("loss_spans"))
+    origin, segment = F.col("origin"), F.struct("stretch", "part").alias("segment")
+    shifted = F.transform("spans", lambda span: span_of(span["start"] - origin, span["end"] - origin))
+    return segments.select("conv_id", segment, "formatted", shifted.alias("loss_spans"))
 
 
 def summarize_formatted(segments: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -124,8 +127,8 @@ def summarize_formatted(segments: DataFrame, template: ChatTemplate = ChatTempla
     whole = read.join(long_ones, is_long, "left_anti").select(
         "conv_id", "n_turns", F.sha2("turns", 256), F.length("trained"), F.sha2("trained", 256), "chars"
     )
-    in_order = read.join(long_ones, is_long, "left_semi").repartition("conv_id").sortWithinPartitions("conv_id", "segment")
-    return map_batches(in_order, _digest_segments, _SUMMARY).union(whole)
+    gathered = read.join(long_ones, is_long, "left_semi").repartition("conv_id")
+    return map_batches(gathered.sortWithinPartitions("conv_id", "segment"), _digest_segments, _SUMMARY).union(whole)
 
 
 def _digest_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

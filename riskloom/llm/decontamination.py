@@ -80,7 +80,8 @@ def _match(docs: DataFrame, benchmark: DataFrame, window_words: int) -> tuple[Da
     winnowed = materialize(winnowed.select("doc_id", *ROW_KEY, "document.*"))
 
     contexts = item_seeds.select("fingerprint", "item_id", "needed", F.struct("before", "onward").alias("item"))
-    context_bytes = F.aggregate(F.concat("item.before", "item.onward"), F.lit(96), lambda n, word: n + F.length(word) + 16)
+    context_words = F.concat("item.before", "item.onward")
+    context_bytes = F.aggregate(context_words, F.lit(96), lambda total, word: total + F.length(word) + 16)
     matches = (
         winnowed.select(*ROW_KEY, F.inline("seeds"))
         .join(broadcast_if_small(contexts, context_bytes), "fingerprint")

@@ -26,6 +26,9 @@ from riskloom.llm.tiles import TILE, block_count, block_of, deal_to_tiles, tile_
 _CONTENT = ["content_low", "content_high"]
 _SKETCH_BITS = 256
 _VECTORS_AT_ONCE = 2048
+_DECODED = "node long, sketch binary, filters array<long>"
+_SUSPECTS = "bucket long, low int, high int, block int, node long"
+_LINKED = "node long, n_links long, first long, root long"
 
 
 @dataclass(frozen=True)
@@ -58,11 +61,12 @@ def group_similar_vectors(vectors: DataFrame, settings: CosineSettings = CosineS
     """
     embedding = F.col("embedding")
     is_finite = F.forall(embedding, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
+    is_usable = F.isnotnull("vec_id") & is_finite & F.exists(embedding, lambda value: value != 0)
     keyed = vectors.select(
         F.col("vec_id").cast("long"),
         embedding,
         *(F.xxhash64(F.lit(name), embedding).alias(name) for name in _CONTENT),
-        F.coalesce(F.isnotnull("vec_id") & is_finite & F.exists(embedding, lambda v: v != 0), F.lit(False)).alias("usable"),
+        is_usable.eqNullSafe(True).alias("usable"),
     )
     distinct = materialize(
         keyed.where("usable")
@@ -88,17 +92,19 @@ def group_similar_vectors(vectors: DataFrame, settings: CosineSettings = CosineS
 
 def _links(distinct: DataFrame, settings: CosineSettings) -> DataFrame:
     """For each tile and each of its linked vectors: the links that it counts there, and an id that it reaches."""
-    filters = CapFilters.design(distinct.count(), settings.bucket_rows, settings.min_cosine, settings.miss_rate, settings.seed)
-    decode = partial(_decode, filters)
-    decoded = materialize(map_batches(distinct.select("node", "embedding"), decode, "node long, sketch binary, filters array<long>"))
+    demands = settings.bucket_rows, settings.min_cosine, settings.miss_rate
+    decode = partial(_decode, CapFilters.design(distinct.count(), *demands, settings.seed))
+    decoded = materialize(map_batches(distinct.select("node", "embedding"), decode, _DECODED))
+
     members = decoded.select("node", "sketch", F.explode("filters").alias("bucket"))
-    large = members.groupBy("bucket").agg(block_count(F.count("*"), settings.block_rows).alias("blocks")).where("blocks > 1")
+    sizes = members.groupBy("bucket").agg(block_count(F.count("*"), settings.block_rows).alias("blocks"))
+    members = members.join(broadcast_if_small(materialize(sizes.where("blocks > 1"))), "bucket", "left")
     blocks = F.coalesce("blocks", F.lit(1))
-    tiles = deal_to_tiles(members.join(broadcast_if_small(materialize(large)), "bucket", "left"), block_of("node", blocks), blocks)
-    screen = partial(_screen, settings.max_sketch_distance)
-    suspects = map_groups(tiles.drop("blocks"), TILE, screen, "bucket long, low int, high int, block int, node long")
+    tiles = deal_to_tiles(members, block_of("node", blocks), blocks).drop("blocks")
+
+    suspects = map_groups(tiles, TILE, partial(_screen, settings.max_sketch_distance), _SUSPECTS)
     full = suspects.join(distinct.join(decoded.drop("sketch"), "node"), "node")
-    return map_groups(full, TILE, partial(_verify, settings.min_cosine), "node long, n_links long, first long, root long")
+    return map_groups(full, TILE, partial(_verify, settings.min_cosine), _LINKED)
 
 
 def _matrix(embeddings: pa.ListArray) -> np.ndarray:
@@ -112,13 +118,14 @@ def _decode(filters: CapFilters, batches: Iterator[pa.RecordBatch]) -> Iterator[
         dimensions = batch.column("embedding").value_lengths().to_numpy()
         for dimension in np.unique(dimensions).tolist():
             alike = batch.filter(dimensions == dimension)
-            planes = np.random.default_rng([filters.seed, dimension, filters.codes]).normal(size=(dimension, _SKETCH_BITS))
+            random = np.random.default_rng([filters.seed, dimension, filters.codes])
+            planes = random.standard_normal((dimension, _SKETCH_BITS))
             for start in range(0, len(alike), _VECTORS_AT_ONCE):
                 part = alike.slice(start, _VECTORS_AT_ONCE)
                 rows = _matrix(part.column("embedding"))
                 passed, offsets = filters.passed_by(rows / np.linalg.norm(rows, axis=1, keepdims=True))
                 sketches = pa.array(map(bytes, np.packbits(rows @ planes > 0, axis=1)))
-                yield pa.record_batch({"node": part.column("node"), "sketch": sketches, "filters": lists(offsets, passed)})
+                yield pa.record_batch({"node": part["node"], "sketch": sketches, "filters": lists(offsets, passed)})
 
 
 def _screen(max_distance: float, batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -134,7 +141,7 @@ def _screen(max_distance: float, batch: pa.RecordBatch, offsets: np.ndarray) ->
 
 def _verify(min_cosine: float, batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
     bucket, node, first, copies = numbers(batch, "bucket", "node", "first", "copies")
-    filters, filter_counts = batch.column("filters").flatten().to_numpy(), batch.column("filters").value_lengths().to_numpy()
+    filters, filter_counts = batch["filters"].flatten().to_numpy(), batch["filters"].value_lengths().to_numpy()
     filter_offsets = offsets_of(filter_counts)
 
     def met_before(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -10,8 +10,10 @@ from enum import IntEnum
 from functools import lru_cache
 
 # HTML elements by their part in a page.
-_TEXT_BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "blockquote", "address", "caption",
-                "figcaption", "summary", "legend", "hgroup", "hr"}
+_TEXT_BLOCKS = {
+    *("p", "h1", "h2", "h3", "h4", "h5", "h6", "hgroup", "li", "dt", "dd", "pre", "blockquote", "address"),
+    *("caption", "figcaption", "summary", "legend", "hr"),
+}
 _PARTS_OF_TEXT = {"ul", "ol", "dl", "table", "tr", "td", "th", "figure"}
 _FURNITURE = {"nav", "aside", "footer", "form", "menu", "dialog"}
 _LAYOUT = {"div", "section", "article", "main", "header", "center", "details", "fieldset"} | _PARTS_OF_TEXT | _FURNITURE
@@ -19,7 +21,14 @@ _UNREAD = {"noscript", "template", "svg", "iframe", "object", "canvas", "audio",
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _IMPLIED = {"html", "head", "body"}
 # The open elements that a start tag ends, besides a paragraph.
-_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDS = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Words in a class, id or role by which authors mark what is not the article.
 _FURNITURE_NAME = re.compile(
@@ -75,7 +84,7 @@ class PageOutline:
         self._runs: list[str] = []
         self._in_link = False
 
-        parts = _MARKUP.split(source.removeprefix("﻿"))
+        parts = _MARKUP.split(source.removeprefix("\N{BYTE ORDER MARK}"))
         self._add_text(parts[0])
         for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if slash:
@@ -106,7 +115,8 @@ class PageOutline:
         role = self.elements[at].role
         self.elements[at].style.append(label)
         # An article's own header holds its title, and an article inside another is a comment on it.
-        if is_furniture or (tag == "article" if role == Role.ARTICLE else role < Role.MAIN and _HEADER_NAME.search(label)):
+        is_comment = tag == "article" and role == Role.ARTICLE
+        if is_furniture or is_comment or (role < Role.MAIN and _HEADER_NAME.search(label)):
             role = Role.FURNITURE
         elif tag in _TEXT_BLOCKS or (role == Role.ARTICLE and label in _PARTS_OF_TEXT):
             return at
@@ -134,7 +144,7 @@ class PageOutline:
     def _add_text(self, text: str) -> None:
         _, element, is_shown = self._open[-1]
         if is_shown:
-            text = html.unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+            text = html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
             self._runs.append(text)
             if self._in_link:
                 self.elements[element].link_chars += len(text.strip())
@@ -148,10 +158,11 @@ class PageOutline:
 
 @lru_cache(maxsize=1024)
 def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's tag with its class, id and role less their digits, and whether it is hidden or marked as furniture."""
+    """An element's tag with its class, id and role less their digits, and whether it is hidden or furniture."""
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     names = re.sub("[0-9]+", "", " ".join(values.get(name, "") for name in ("class", "id", "role"))).split()
     is_hidden = "hidden" in values or re.search(r"display:\s*none|visibility:\s*hidden", values.get("style", ""))
     # A heading's id is usually made from its words and says nothing about its part in the page.
     marks = values.get("class", "") if re.fullmatch("h[1-6]", tag) else " ".join(names)
-    return " ".join([tag, *names]), bool(is_hidden or tag in _FURNITURE or tag in _UNREAD or _FURNITURE_NAME.search(marks))
+    is_furniture = is_hidden or tag in _FURNITURE or tag in _UNREAD or _FURNITURE_NAME.search(marks)
+    return " ".join([tag, *names]), bool(is_furniture)

@@ -86,7 +86,7 @@ LOOSE = (
         r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,5}\) ?)?[0-9]{1,12}(?:[ ./-][0-9]{2,8}){0,4}(?![0-9])",
     ),
     Generator("ssn", r"(?<![0-9])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![0-9])"),
-    Generator("iban", r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4})(?: ?(?![A-Z]{4})[A-Z0-9]{4}){1,6}(?: ?[0-9]{1,3})?(?!\w)"),
+    Generator("iban", r"(?<!\w)[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}(?: ?(?![A-Z]{4})[A-Z0-9]{4}){1,6}(?: ?[0-9]{1,3})?(?!\w)"),
     Generator("secret", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{20,}+={0,2}"),
 )
 

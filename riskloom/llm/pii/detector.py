@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
@@ -52,7 +52,10 @@ class PiiDetector:
         likely = F.filter(loose, lambda span: span["score"] >= thresholds[span["kind"]])
 
         def widest(ordered: Column, reach: Column) -> Column:
-            return F.filter(ordered, lambda span, at: span["is_strict"] | (at == 0) | (span["end"] > F.get(reach, at - 1)))
+            def stays(span: Column, at: Column) -> Column:
+                return span["is_strict"] | (at == 0) | (span["end"] > F.get(reach, at - 1))
+
+            return F.filter(ordered, stays)
 
         ranked = _sorted_by(F.concat(strict, likely), lambda s: [s["start"], -s["end"], ~s["is_strict"], -s["score"]])
         chosen = _sorted_by(
@@ -86,5 +89,5 @@ def _span(candidate: Column, is_strict: bool, score: Column) -> Column:
     return F.struct(*place, F.lit(is_strict).alias("is_strict"), score.alias("score"))
 
 
-def _sorted_by(spans: Column, keys) -> Column:
+def _sorted_by(spans: Column, keys: Callable[[Column], list[Column]]) -> Column:
     return F.sort_array(F.transform(spans, lambda span: F.struct(*keys(span), span.alias("span"))))["span"]

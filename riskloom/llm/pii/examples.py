@@ -23,10 +23,16 @@ _ALPHABETS = {
 }
 # Formats that are personal unless the context says otherwise.
 _EVIDENT = {
-    "email": ("~~~~.~~~##@~~~~.~~~", "~é~~~@~~~#.~~~~.~~", "~~~~ [at] ~~~~~ [dot] ~~~", "~~~ at ~~~~ dot ~~", "~~~(at)~~~~.~~"),
+    "email": (
+        *("~~~~.~~~##@~~~~.~~~", "~é~~~@~~~#.~~~~.~~"),
+        *("~~~~ [at] ~~~~~ [dot] ~~~", "~~~ at ~~~~ dot ~~", "~~~(at)~~~~.~~"),
+    ),
     "ip": ("1##.!#.#.1##", "!#[.]1##[.]!#[.]#", "2001:db8:%%%%::%%%:%%", "2%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%"),
     "card": ("################", "0###############", "#### #### #### ####", "####-####-####-####", "3### ###### #####"),
-    "phone": ("+1 (###) ###-####", "+!# ## #### ####", "(!##) ###-####", "!##-###-####", "0! ## ## ## ##", "0!#/#######"),
+    "phone": (
+        *("+1 (###) ###-####", "+!# ## #### ####"),
+        *("(!##) ###-####", "!##-###-####", "0! ## ## ## ##", "0!#/#######"),
+    ),
     "ssn": ("###-##-####",),
     "iban": ("^^## #### #### #### #### ##", "^^##^^^^##############"),
     "secret": ("AKIA^^#^^^^#^^^^^#^^", "ghp_#" + "*" * 35, "sk-#" + "*" * 40),
@@ -56,7 +62,8 @@ def planted_examples(docs: DataFrame, count: int = 6000) -> DataFrame:
     recipe = "array<struct<kind: string, masks: array<string>, leads: array<string>, tails: array<string>>>"
     drawn = (
         docs.sparkSession.range(count)
-        .select("id", _draw(_constant(_recipes(), recipe), "recipe"), _draw(_constant(pool, "array<string>"), "snippet"))
+        .select("id", _draw(_constant(_recipes(), recipe), "recipe"))
+        .select("*", _draw(_constant(pool, "array<string>"), "snippet"))
         .select("*", *(_draw(F.col(f"recipe.{part}s"), part) for part in ("mask", "lead", "tail")))
         .select(
             F.concat(F.substring("snippet", 1, CONTEXT_CHARS), F.lit(" "), "lead").alias("before"),

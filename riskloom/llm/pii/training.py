@@ -45,7 +45,7 @@ def fit_detector(annotated: DataFrame, trees: int = 12, depth: int = 7, recall_w
     # MLlib's margin is half the log odds.
     tables = [_node_table(tree.toDebugString, 2 * weight) for tree, weight in zip(model.trees, model.treeWeights)]
     detector = PiiDetector(tables, depth)
-    scored = candidates.where("held_out").select("kind", "label", detector.probability(F.col("features")).alias("score"))
+    scored = candidates.where("held_out").withColumn("score", detector.probability(F.col("features")))
     return replace(detector, thresholds=calibrate(scored, recall_weight))
 
 

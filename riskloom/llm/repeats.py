@@ -41,7 +41,7 @@ from riskloom.llm.execution import (
     materialize,
     row_key,
 )
-from riskloom.llm.spans import gaps, merge_overlaps
+from riskloom.llm.spans import covered, gaps, merge_overlaps
 
 MAX_SHARD_BYTES = 3 << 19
 # Anchors up to this frequent are sharded by a place where they occur, so that neighbouring anchors of a copied
@@ -75,15 +75,13 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_shard_bytes: int =
     content = F.coalesce("text", F.lit("")).cast("binary").alias("content")
     texts = docs.select("doc_id", *row_key(F.col("doc_id"), F.col("text")), content)
     anchor_sizes = [max(8, round(share * min_bytes)) for share in (0.32, 0.92, 1)]
-    spans = _repeated_spans(texts.drop("doc_id").withColumn("copies", F.lit(1)), min_bytes, anchor_sizes, max_shard_bytes)
+    single = texts.drop("doc_id").withColumn("copies", F.lit(1))
+    spans = _repeated_spans(single, min_bytes, anchor_sizes, max_shard_bytes)
     runs = merge_overlaps(F.sort_array(F.collect_set(F.struct("start", "end"))), join_touching=True)
     removals = materialize(spans.groupBy(ROW_KEY).agg(runs.alias("removed")))
 
     removed, size = F.coalesce("removed", F.array()), F.length("content").cast("long")
-    remains = F.transform(
-        gaps(removed, size),
-        lambda gap: F.substring("content", gap["start"] + 1, gap["end"] - gap["start"]).cast("string"),
-    )
+    remains = F.transform(gaps(removed, size), lambda gap: covered(F.col("content"), gap).cast("string"))
     return texts.join(broadcast_if_small(removals, 48 + 32 * F.size("removed")), ROW_KEY, "left").select(
         "doc_id",
         size.alias("n_bytes"),
@@ -101,11 +99,12 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_sizes: Sequence[int],
     """
     runs = materialize(map_batches(texts, partial(_anchor_runs, window, anchor_sizes[0]), _RUNS))
     place = F.shiftleft("row_hash", 20) + F.floor(F.col("first") / _PLACE_BYTES)
+    shard = F.when(F.col("count") <= _RARE_ANCHOR, F.col("place")).otherwise(F.col("anchor"))
     shards = (
         runs.groupBy("anchor")
         .agg(F.count("*").alias("count"), F.bool_or("recurs").alias("recurs"), F.min(place).alias("place"))
         .where("count > 1 or recurs")
-        .select("anchor", F.when(F.col("count") <= _RARE_ANCHOR, F.col("place")).otherwise(F.col("anchor")).alias("shard"))
+        .select("anchor", shard.alias("shard"))
     )
     own_runs = F.sort_array(F.collect_set(F.struct("first", "stop", "shard"))).alias("runs")
     suspect = materialize(runs.join(broadcast_if_small(materialize(shards)), "anchor").groupBy(ROW_KEY).agg(own_runs))
@@ -114,7 +113,8 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_sizes: Sequence[int],
 
     merged = F.sum("copies").alias("copies"), F.any_value("content").alias("content")
     distinct = materialize(excerpts.groupBy(*ROW_KEY, "shard", "size").agg(*merged))
-    crowded = materialize(distinct.groupBy("shard").agg(F.sum("size").alias("total")).where(F.col("total") > max_shard_bytes))
+    loads = distinct.groupBy("shard").agg(F.sum("size").alias("total"))
+    crowded = materialize(loads.where(F.col("total") > max_shard_bytes))
     search = partial(map_groups, keys=["shard"], function=partial(_search_shards, window), schema=_SPANS)
     if len(anchor_sizes) > 1 and crowded.count():
         crowded = broadcast_if_small(crowded)
@@ -180,7 +180,7 @@ def _cut_excerpts(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             sizes = stop[joined[1:] - 1] - first + window - 1
             contents = [data[start : start + size].tobytes() for start, size in zip(offsets[row] + first, sizes)]
             keys = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, contents)), "<i8")
-            owner_id, owner_hash, copies = (column[row].astype(np.int64) for column in numbers(batch, *ROW_KEY, "copies"))
+            owner_id, owner_hash, copies = (column[row] for column in numbers(batch, *ROW_KEY, "copies"))
             yield pa.record_batch(
                 {
                     "owner_id": owner_id,
@@ -190,7 +190,7 @@ def _cut_excerpts(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
                     "row_hash": keys[1::2],
                     "shard": shard,
                     "size": sizes,
-                    "copies": copies,
+                    "copies": copies.astype(np.int64),
                     "content": pa.array(contents, pa.binary()),
                 }
             )

@@ -13,12 +13,21 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def span_of(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
+def covered(text: Column, span: Column) -> Column:
+    """The part of a string or of bytes that a span covers. Spans count from zero and exclude their end."""
+    return F.substring(text, span["start"] + 1, span["end"] - span["start"])
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each element combined with all before it, by doubling the reach in every pass."""
 
-    def widen(partial: Column, power: Column) -> Column:
+    def widen(sums: Column, power: Column) -> Column:
         reach = F.pow(F.lit(2), power).cast("int")
-        return F.transform(partial, lambda own, at: F.when(at < reach, own).otherwise(combine(own, partial[at - reach])))
+        return F.transform(sums, lambda own, at: F.when(at < reach, own).otherwise(combine(own, sums[at - reach])))
 
     def passes(bound: Column) -> Column:
         return F.sequence(F.lit(0), F.log2(F.greatest(F.size(bound), F.lit(1))).cast("int"))
@@ -52,7 +61,7 @@ def with_reach(spans: Column, body: Callable[[Column, Column], Column]) -> Colum
 def gaps(spans: Column, length: Column) -> Column:
     """The (start, end) before each of sorted, separate spans, and that after the last."""
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], length)
-    return F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+    return F.zip_with(starts, ends, span_of)
 
 
 def total_length(spans: Column) -> Column:

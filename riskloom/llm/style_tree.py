@@ -52,7 +52,8 @@ def extract_main_text(pages: DataFrame, min_relative_importance: float = 0.5) ->
 
     tree = broadcast_if_small(materialize(_style_tree(outlines)))
     own_nodes = outlines.select(*ROW_KEY, F.explode(F.array_distinct("seen.node")).alias("node")).join(tree, "node")
-    weights = materialize(own_nodes.groupBy(ROW_KEY).agg(F.collect_set(F.struct("node", "importance")).alias("weights")))
+    own_weights = F.collect_set(F.struct("node", "importance")).alias("weights")
+    weights = materialize(own_nodes.groupBy(ROW_KEY).agg(own_weights))
     prune = sliced_udf(spark, partial(_prune, min_relative_importance), "string")
     return keyed.join(broadcast_if_small(weights, 48 + 32 * F.size("weights")), ROW_KEY, "left").select(
         "page_id", "url", prune("html", "site", "weights.node", "weights.importance").alias("text")
@@ -100,7 +101,7 @@ def _parse(source: bytes | None, site: int) -> tuple[PageOutline, list[int]]:
         places.append(min(layouts[element.parent][element.label], _DISTINCT_SIBLINGS))
     # Only the position tells bare tags apart, so their number is part of a layout; that of named ones may vary.
     names = {
-        parent: _hash(repr([(label, " " in label or min(count, _DISTINCT_SIBLINGS)) for label, count in layout.items()]))
+        parent: _hash(repr([(label, " " in label or min(n, _DISTINCT_SIBLINGS)) for label, n in layout.items()]))
         for parent, layout in layouts.items()
     }
     nodes = [site]

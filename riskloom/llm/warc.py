@@ -47,7 +47,8 @@ def page_records(pages: DataFrame, captured_at: datetime) -> DataFrame:
     url = F.coalesce("url", F.lit("about:blank"))
     for unsafe in "\r\n\t ":
         url = F.replace(url, F.lit(unsafe), F.lit(f"%{ord(unsafe):02X}"))
-    described = pages.select("page_id", url.alias("url"), payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+    digest = F.sha2(payload, 256).alias("digest")
+    described = pages.select("page_id", url.alias("url"), payload.alias("payload"), digest)
     http_fields = {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")}
     http_head = _header(F.lit("HTTP/1.1 200 OK"), http_fields)
     fields = {
@@ -87,7 +88,8 @@ def write_warc_files(records: DataFrame, folder: str) -> None:
     """
     spark = records.sparkSession
     record = F.concat("head", F.coalesce("payload", F.lit(b"")), F.lit(_BLANK_LINE))
-    members = records.where(F.isnotnull("head")).select(sliced_udf(spark, _gzip_members, "binary")(record).cast("string"))
+    compress = sliced_udf(spark, _gzip_members, "binary")
+    members = records.where(F.isnotnull("head")).select(compress(record).cast("string"))
     members.write.text(folder, compression="none", lineSep="\0")
     file_system, pattern = locate(spark, f"{folder}/part-*.txt")
     for written in file_system.globStatus(pattern):
@@ -129,7 +131,7 @@ def _record_id(name: Column) -> Column:
 
 
 def _gzip_members(records: pa.Array) -> pa.Array:
-    """Each record as gzip without its last byte, the top of its size. From 16 MB on, an empty member makes that zero."""
+    """Each record as gzip less its last byte, the top of its size. From 16 MB on, an empty member makes that zero."""
     members = (gzip.compress(record, compresslevel=6, mtime=0) for record in records.to_pylist())
     return pa.array([(member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1] for member in members])
 

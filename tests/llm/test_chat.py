@@ -25,7 +25,7 @@ CASES = [
     ({"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]}, EXCHANGE),
     ({"contents": [{"role": "user", "parts": [{"text": "Q"}]}, {"role": "model", "parts": ["A"]}]}, EXCHANGE),
     (
-        {"messages": [{"role": "user", "content": "[1]"}, {"role": "tool", "content": [{"text": "a"}, {"url": "u"}, "b"]}]},
+        {"messages": [{"role": "user", "content": "[1]"}, {"role": "tool", "content": [{"text": "a"}, {"x": 1}, "b"]}]},
         [("user", "[1]"), ("tool", "a\nb")],
     ),
     ({"message": {"author": {"role": None}, "content": {"parts": ["é\0"]}}}, [("", "é\0")]),
@@ -36,7 +36,8 @@ CASES = [
 
 
 def test_layouts_are_recognized_by_their_fingerprint(spark):
-    rows = [(n, 0, json.dumps(record)) for n, (record, _) in enumerate(CASES)] + [(90, 0, None), (91, None, '{"prompt":')]
+    rows = [(n, 0, json.dumps(record)) for n, (record, _) in enumerate(CASES)]
+    rows += [(90, 0, None), (91, None, '{"prompt":')]
     records = frame(spark, rows, RECORDS)
     expected = [(n, 0, step, *turn) for n, (_, turns) in enumerate(CASES) for step, turn in enumerate(turns)]
     assert bag(canonical_turns(records)) == bag(expected)
@@ -68,7 +69,8 @@ def test_hostile_turns_read_back_exactly_from_split_conversations(spark):
     assert segments.where("conv_id = 7").count() > 8
 
     def summary(conv_id):
-        turns = sorted((turn is None, turn or 0, role or "", text or "") for own, turn, _, role, text in rows if own == conv_id)
+        own = [row for row in rows if row[0] == conv_id]
+        turns = sorted((turn is None, turn or 0, role or "", text or "") for _, turn, _, role, text in own)
         lines = "".join(f"{role}\n{text}\n" for *_, role, text in turns)
         trained = "".join(text for *_, role, text in turns if role == "assistant")
         digests = [hashlib.sha256(text.encode()).hexdigest() for text in (lines, trained)]

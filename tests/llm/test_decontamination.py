@@ -59,7 +59,8 @@ def test_every_window_is_found_among_ties_and_short_items(spark, monkeypatch, is
     items = [(number, few_words(count)) for number, count in enumerate([7, 8, 9, 9, 10, 11, 14, 25])]
     items += [(20, "ONE"), (21, None), (22, "?!"), (None, prose(9009, 12)), (23, prose(9108, 3)), (23, "z " * 30)]
     items += [(24, prose(9007, 20)), (24, prose(9007, 20)), (25, " ".join(prose(9010, 120_000).split()[-10:]))]
-    docs = [(number, few_words(number)) for number in range(120)] + [(200, "z " * 9), (201, "Z-" * 10)] + odd_documents()
+    docs = [(number, few_words(number)) for number in range(120)]
+    docs += [(200, "z " * 9), (201, "Z-" * 10), *odd_documents()]
     found = find_contamination(frame(spark, docs), frame(spark, items, ITEMS)).collect()
     assert bag((r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids)) for r in found) == bag(brute_force(docs, items))
 

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import math
-from itertools import product
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -30,7 +30,7 @@ def brute_force(rows):
             return np.array(vector) / math.hypot(*vector)
 
     units = {at: own for at, row in enumerate(rows) if (own := unit(*row)) is not None}
-    links = [(i, j) for (i, a), (j, b) in product(units.items(), repeat=2) if i != j and len(a) == len(b) and a @ b >= 0.9]
+    links = [(i, j) for (i, a), (j, b) in permutations(units.items(), 2) if len(a) == len(b) and a @ b >= 0.9]
     root = smallest_reachable({row[0] for row in rows} - {None}, [(rows[i][0], rows[j][0]) for i, j in links])
     counts = np.bincount([i for i, _ in links], minlength=len(rows))
     return [(vec_id, count, root.get(vec_id), root.get(vec_id) == vec_id) for (vec_id, _), count in zip(rows, counts)]
@@ -46,7 +46,8 @@ def test_list_decoding_finds_exactly_the_exceeding_filters():
 def test_pairs_at_the_threshold_share_a_filter(table_rows, dimension):
     random = np.random.default_rng(1)
     filters, units = CapFilters.design(table_rows, 64, 0.9, 1e-4), random_units(random, 1000, dimension)
-    left, right = (np.split(passed, offsets[1:-1]) for passed, offsets in map(filters.passed_by, (units, turned(units, 0.9, random))))
+    decoded = map(filters.passed_by, (units, turned(units, 0.9, random)))
+    left, right = (np.split(passed, offsets[1:-1]) for passed, offsets in decoded)
     assert np.mean([bool(set(a) & set(b)) for a, b in zip(left, right)]) >= 0.995
 
 
@@ -57,11 +58,13 @@ def test_links_match_brute_force_in_split_buckets_and_on_odd_rows(spark):
     for _ in range(12):
         chain.append(turned(chain[-1], 0.92, random))
     cluster = turned(np.tile(base[1], (60, 1)), 0.955, random)
-    vectors = [*base, *chain, *cluster, *[base[2]] * 70, *5 * turned(base[:20], 0.9001, random), *turned(base[20:40], 0.8999, random)]
+    borderline = [*5 * turned(base[:20], 0.9001, random), *turned(base[20:40], 0.8999, random)]
+    vectors = [*base, *chain, *cluster, *[base[2]] * 70, *borderline]
     rows = [(int(vec_id), vector.tolist()) for vec_id, vector in zip(random.permutation(len(vectors)), vectors)]
     odd = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [1.0], [2.0], [-1.0]]
     rows += list(enumerate([*odd, [1e300, 1e300], [1e-300, 1e-300]], 1000))
-    rows += [(None, base[3].tolist()), (2000, base[50].tolist()), (2000, base[51].tolist()), *[(2001, [1.0, 2.0, 3.0])] * 2]
+    rows += [(None, base[3].tolist()), (2000, base[50].tolist()), (2000, base[51].tolist())]
+    rows += [(2001, [1.0, 2.0, 3.0])] * 2
     found = group_similar_vectors(frame(spark, rows, VECTORS), CosineSettings(block_rows=16, miss_rate=1e-6))
     assert bag(found) == bag(brute_force(rows))
 

@@ -76,7 +76,8 @@ def test_early_stopping_gives_the_signature_of_the_full_shuffles():
 def test_estimates_are_unbiased_and_vary_less_than_independent_hashes():
     pairs, slots = 1500, 160
     unions = np.random.default_rng(1).integers(0, 2**64, (pairs, 40), np.uint64)
-    left, right = (signatures(part.ravel(), np.arange(pairs + 1) * 30, slots) for part in (unions[:, :30], unions[:, 10:]))
+    offsets = np.arange(pairs + 1) * 30
+    left, right = (signatures(part.ravel(), offsets, slots) for part in (unions[:, :30], unions[:, 10:]))
     estimates = (left == right).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.005)
     assert estimates.var() < 0.7 * 0.25 / slots

@@ -29,7 +29,8 @@ def test_samples_follow_the_exact_distribution():
     small = PieceLattice(surfaces, np.log([chances.get(s, 1e-6) for s in surfaces]), range(7, 263), b"")
 
     def segmentations(text):
-        return [(p, *rest) for p in chances if text.startswith(p) for rest in segmentations(text[len(p) :])] if text else [()]
+        firsts = filter(text.startswith, chances)
+        return [(first, *rest) for first in firsts for rest in segmentations(text[len(first) :])] if text else [()]
 
     weights = {pieces: math.prod(map(chances.get, pieces)) ** alpha for pieces in segmentations(b"ababacab")}
     sampled = small.sample(pa.array(["ababacab"] * draws), np.random.default_rng(0).integers(2**62, size=draws), alpha)
@@ -40,7 +41,7 @@ def test_samples_follow_the_exact_distribution():
 
 
 @settings(deadline=None)
-@given(st.lists(st.text() | st.text(" ▁\n\r<s>é0x").map(str) | st.binary().map(bytes.hex), min_size=1))
+@given(st.lists(st.text() | st.text(" ▁\n\r<s>é0x"), min_size=1))
 def test_any_text_survives_the_round_trip(lattice, texts):
     pieces = lattice.sample(pa.array(texts), np.arange(len(texts)), 0.1)
     assert lattice.decode(pieces).to_pylist() == [text.encode() for text in texts]

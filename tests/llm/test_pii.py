@@ -58,7 +58,8 @@ def test_query_matches_the_plain_patterns_without_python_or_shuffle(spark, mediu
 
 def test_strict_spans_on_hostile_texts(spark, detector):
     generator = random.Random(0)
-    pieces = [*"0149..  --+()@a_\n", "\U0001f600", "255", "256", "a@b.c", "4111 1111 1111 1111", "1.2.3.4", "+49 30 1234567"]
+    pieces = [*"0149..  --+()@a_\n\U0001f600", "255", "256"]
+    pieces += ["a@b.c", "4111 1111 1111 1111", "1.2.3.4", "+49 30 1234567"]
     texts = ["".join(generator.choices(pieces, k=40)) for _ in range(400)]
     texts += ["0" * 30 + "1.2.3.4", "1 " * 50_000, "x@y" + ".z" * 50_000, "a@b.cc, " * 3000]
     docs = frame(spark, list(enumerate(texts)) + odd_documents())
@@ -77,7 +78,7 @@ def test_format_and_context_decide_the_added_spans(spark, detector):
         "pay to DE00 1234 5678 9012 3456 78 now": "pay to [IBAN] now",
         f'set token = "{digest}" first': 'set token = "[SECRET]" first',
         "seen from 2001:db8:85a3::8a2e:7334 once": "seen from [IP] once",
-        "﻿\U0001f600 a@b.example﻿ or +1 (212) 555-0143": "﻿\U0001f600 [EMAIL]﻿ or [PHONE]",
+        "\ufeff\U0001f600 a@b.example\ufeff or +1 (212) 555-0143": "\ufeff\U0001f600 [EMAIL]\ufeff or [PHONE]",
     }
     impersonal = ["order number 2125550143 shipped", f"see commit {digest} first", "on 2024-03-15 at 12:30:45 sharp"]
     impersonal += ["about 1 250 000 people", "pi is 3.1415926 or so", "License, Version 2.0.", "plain words", "", None]

@@ -42,7 +42,8 @@ def test_common_prefixes_are_exact_up_to_the_limit(unit, repeats, limit):
     order = sorted_rotations(data, limit)
     rows = [(text * (limit + 1))[start : start + limit] for start in order]
     assert rows == sorted(rows)
-    assert common_prefixes(data[order - 1], limit).tolist() == [len(os.path.commonprefix(p)) for p in zip([b"", *rows], rows)]
+    expected = [len(os.path.commonprefix(pair)) for pair in zip([b"", *rows], rows)]
+    assert common_prefixes(data[order - 1], limit).tolist() == expected
 
 
 def test_query_matches_brute_force(spark, small_dir):

@@ -14,6 +14,7 @@ from riskloom.llm.tables import read_table
 from tests.llm.samples import bag, frame, prose
 
 PAGES = "page_id long, url string, html string"
+FRAGMENTS = "<p>|</p>|<div>|</div>|</body>|<b hidden>|</b>|<td>|<tr>|<hr class=ad>|<form>|<h1>|<|>|'|&#|x".split("|")
 
 
 def extracted(spark, rows):
@@ -28,14 +29,14 @@ def extracted(spark, rows):
         ("<div title='a > b'>1 < 2</div></span>tail<ul><li>x<li>y</ul>", ["1 < 2", "tail", "x", "y"]),
         ("<p>a<span hidden><span>b</span>c</span>d<svg/>e<button>f</button><img hidden>g", ["adeg"]),
         ("<p>cut<a href='", ["cut"]),
-        ("<p>&#" + "9" * 5000 + ";", ["�"]),
+        ("<p>&#" + "9" * 5000 + ";", ["\N{REPLACEMENT CHARACTER}"]),
     ],
 )
 def test_blocks(source, blocks):
     assert [text for _, text in PageOutline(source).blocks] == blocks
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> </body> <b hidden> </b> <td> <tr> <hr class=ad> < > ' &# x".split(" "))))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_is_accepted(parts):
     assert all(text == text.strip() != "" for _, text in PageOutline(" ".join(parts)).blocks)
 
@@ -67,9 +68,10 @@ def test_entropy_alone_removes_each_hosts_own_template(spark):
 def test_a_lone_page_is_judged_by_its_markup_and_odd_rows_are_defined(spark):
     source = (
         "<body class='has-sidebar'><header>Site</header><div><a href=/>Home</a> <a href=/x>More</a></div>"
-        "<div id='cookie-bar'>We use cookies</div><main><article><header><h1>Title</h1></header><p>First <a href=/y>link"
-        "</a>.<ul><li>Item</ul><div class='ad-slot'>Buy</div><h2 id='related-work'>Part</h2><table><tr><td>1<td>2</table>"
-        f"<p>{prose(1, 30)}<footer>Tags</footer></article><section class='comments'><article><p>{prose(2, 200)}</article>"
+        "<div id='cookie-bar'>We use cookies</div><main><article><header><h1>Title</h1></header>"
+        "<p>First <a href=/y>link</a>.<ul><li>Item</ul><div class='ad-slot'>Buy</div><h2 id='related-work'>Part</h2>"
+        f"<table><tr><td>1<td>2</table><p>{prose(1, 30)}<footer>Tags</footer></article>"
+        f"<section class='comments'><article><p>{prose(2, 200)}</article>"
         "</section><form>Name</form></main><aside>More</aside><footer>Legal</footer>"
     )
     long = prose(3, 100_000)
