@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.catalog import named_queries
-from riskloom.models.settings import FULL_SIZE
+from riskloom.models.settings import TrainingSettings
 from riskloom.plans import (
     batch_scoring,
     exploration,
@@ -27,7 +28,7 @@ from riskloom.plans import (
 from riskloom.session import build_session
 from riskloom.sources.sinks import replace_table
 from riskloom.sources.tables import MissingColumnsError
-from riskloom.streaming import deliveries, performance, requests, scoring, totals, travel, velocity
+from riskloom.streaming import deliveries, live_history, performance, requests, scoring, totals, travel, velocity
 from riskloom.streaming.runner import Pacing
 
 PREVIEW_ROWS = 25
@@ -57,6 +58,7 @@ COMMANDS: dict[str, Callable] = {
     "refresh-velocity": velocity_refresh.refresh_velocity,
     "train": training.train_for_production,
     "train-quick": training.train_model,
+    "train-on-features": training.train_on_features,
     "train-member": training.train_member,
     "learning-curve": training.train_with_patience,
     "select-features": training.select_features,
@@ -66,7 +68,7 @@ COMMANDS: dict[str, Callable] = {
     "rescore": batch_scoring.rescore_history,
     "check-performance": model_checks.check_performance,
     "check-drift": model_checks.check_feature_drift,
-    "publish-history": scoring.publish_history,
+    "publish-history": live_history.publish_history,
     "publish-profiles": requests.publish_profiles,
     "publish-baseline": requests.publish_amount_baseline,
     "stream-score": scoring.score_stream,
@@ -89,6 +91,10 @@ def utc_time(text: str) -> datetime:
     return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
 
 
+def training_settings(text: str) -> TrainingSettings:
+    return TrainingSettings(**json.loads(text))
+
+
 _CONVERTERS = {"str": str, "int": int, "float": float, "datetime": utc_time}
 
 
@@ -124,8 +130,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--files-per-batch", type=int, help="the most input files in one micro-batch")
         command.add_argument("--interval", help='keep running, with a micro-batch this often, such as "1 minute"')
     elif parameter.annotation == "TrainingSettings":
-        full_size = {"action": "store_const", "const": FULL_SIZE, "default": parameter.default}
-        command.add_argument("--full-size", dest="settings", help="300 trees of depth 8 and 300 passes", **full_size)
+        about = """training settings to change, such as '{"max_depth": 6}'"""
+        command.add_argument("--settings", type=training_settings, default=parameter.default, help=about)
     elif parameter.name == "name":
         command.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
     else:

@@ -78,7 +78,8 @@ class KeyedLog:
             bucket_rows = int(self.spark.conf.get(BUCKET_ROWS_SETTING, str(BUCKET_ROWS)))
             buckets = min(MAX_BUCKETS, 1 << (size // bucket_rows).bit_length())
             slot = next(slot for slot in count() if all(segment.slot != slot for segment in protected))
-            written = replace_table(self.merge(rows).select("*", self._bucket(buckets)), f"{self.path}/{slot}", "bucket")
+            bucketed = self.merge(rows).select("*", self._bucket(buckets))
+            written = replace_table(bucketed, f"{self.path}/{slot}", "bucket")
             kept.append(_Segment(slot, size if len(kept) == len(protected) else written.count(), buckets))
         manifest = {"schema": self.schema, "key": self.key, "batch_id": batch_id, "before": protected, "after": kept}
         files.write_json(self.spark, f"{self.path}/segments.json", manifest)

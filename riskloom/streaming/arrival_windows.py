@@ -50,14 +50,15 @@ def _events(payments: DataFrame, sample: KeySample | None) -> DataFrame:
     """Forgetting is left out unless a very late payment follows whose window could still hold the forgotten one."""
     time, order = F.col("time"), SplitWindow(["customer_id"], _ARRIVAL)
     events = (
-        payments.withColumns({"time": micros("tx_time")})
+        payments.withColumn("time", micros("tx_time"))
         .withColumn("is_forgotten", F.explode(F.lit([False, True])))
         .withColumn("arrival", F.when(F.col("is_forgotten"), time + _KEPT).otherwise(micros("ingested_at")))
         .withColumn("is_new", F.col("is_new") & ~F.col("is_forgotten"))
     )
     is_needed = order.following(F.when(_reaches_past_retention(), F.col("arrival"))) <= F.col("arrival") + _WIDEST
+    is_overtaken = time < order.max_before(F.when(F.col("is_new"), time))
     facts = {
-        "is_overtaken": ~F.col("is_forgotten") & (time < order.max_before(F.when(F.col("is_new"), time))).eqNullSafe(True),
+        "is_overtaken": ~F.col("is_forgotten") & is_overtaken.eqNullSafe(True),
         "is_needed": ~F.col("is_forgotten") | is_needed,
     }
     return order.with_columns(events, facts, sample).where("is_needed").drop("is_needed")
@@ -67,8 +68,10 @@ def _with_neighbours(events: DataFrame, sample: KeySample | None) -> DataFrame:
     """Add the times of the visits to the same merchant just `before` and `after`, among those then on hand."""
     pair, is_visit = ["customer_id", "merchant_id"], F.isnotnull("merchant_id") & ~F.col("is_forgotten")
     rounds = in_rounds(events, pair, _ARRIVAL, sample, is_mark=is_visit, is_held=is_visit, asks=F.lit(True))
-    by_time, visit = SplitWindow([*pair, ROUND], ["time", "transaction_id", "is_forgotten"]), F.when(is_visit, given("time"))
-    nearest = by_time.with_columns(rounds, {"before": by_time.previous(visit), "after": by_time.following(visit)}, sample)
+    by_time = SplitWindow([*pair, ROUND], ["time", "transaction_id", "is_forgotten"])
+    visit = F.when(is_visit, given("time"))
+    in_round = {"before": by_time.previous(visit), "after": by_time.following(visit)}
+    nearest = by_time.with_columns(rounds, in_round, sample)
     still_on_hand = F.when(~F.col("is_forgotten") & (F.col("before") >= F.col("arrival") - _KEPT), F.col("before"))
     neighbours = {"before": F.max(still_on_hand), "after": F.min("after")}
     return nearest.where(ASKS).groupBy(*events.columns).agg(*named(neighbours))
@@ -78,7 +81,8 @@ def _run_changes() -> Column:
     """What a visit changes at its own time and at its neighbours': in each window, runs that begin and end there."""
 
     def apart(first: str, last: str) -> list[Column]:
-        return [F.coalesce(F.col(last) - F.col(first) > hours * HOUR, F.lit(True)).cast("int") for hours in WINDOW_HOURS]
+        gap = F.col(last) - F.col(first)
+        return [(gap.isNull() | (gap > hours * HOUR)).cast("int") for hours in WINDOW_HOURS]
 
     def change(at: str, begins: list[Column], ends: list[Column]) -> Column:
         fields = {"at": F.col(at), "is_own": F.lit(at == "time"), "begins": F.array(*begins), "ends": F.array(*ends)}
@@ -123,7 +127,8 @@ def _add_up(events: DataFrame, columns: list[str], sample: KeySample | None) ->
 
     features = {}
     for hours in WINDOW_HOURS:
-        count, start = F.col(f"count_{hours}"), F.greatest(micros("tx_time") - hours * HOUR, micros("ingested_at") - _KEPT)
+        count = F.col(f"count_{hours}")
+        start = F.greatest(micros("tx_time") - hours * HOUR, micros("ingested_at") - _KEPT)
         parts = {name: F.col(f"{name}_{hours}") for name in spend_parts()}
         spend = spend_of(parts, {name: F.col(f"latest_{name}") for name in outliers}, start)
         features[f"tx_count_{hours}h"] = count

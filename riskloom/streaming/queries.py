@@ -12,14 +12,14 @@ from riskloom.periods import SERVING_START, TRAINING_END
 from riskloom.plans.training import train_model
 from riskloom.session import scratch_folder
 from riskloom.sources.tables import PREDICTION_LOG, SCORE_REQUESTS, TRANSACTIONS, VERDICTS
-from riskloom.streaming import deliveries, performance, requests, scoring, totals, travel, velocity
+from riskloom.streaming import deliveries, live_history, performance, requests, scoring, totals, travel, velocity
 
 
 def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save an ensemble, then answer the stream of single calls with it."""
     transactions, output = TRANSACTIONS.path(data_dir), scratch_folder(spark, "stream-scoring")
     model = train_model(spark, transactions, output, TRAINING_END)
-    history = scoring.publish_history(spark, transactions, output, TRAINING_END)
+    history = live_history.publish_history(spark, transactions, output, TRAINING_END)
     return scoring.score_stream(spark, SCORE_REQUESTS.path(data_dir), history, model, output)
 
 

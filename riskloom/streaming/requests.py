@@ -20,7 +20,7 @@ from riskloom.session import checkpoint, run_together
 from riskloom.sources.keyed_log import KeyedLog
 from riskloom.sources.sinks import read_table
 from riskloom.sources.tables import SCORE_REQUESTS, TRANSACTIONS
-from riskloom.streaming.runner import CATCH_UP, Carryover, Pacing, appending, run_queries, upserting, write_batch
+from riskloom.streaming.runner import CATCH_UP, Carryover, Pacing, run_queries, upserting, write_batch
 
 _PASSED_SCHEMA = "request_id bigint, received_at timestamp_ntz, transaction_id string, amount double"
 _ENRICHED = {
@@ -62,7 +62,8 @@ def publish_profiles(spark: SparkSession, transactions: str, output: str, as_of:
     payments = checkpoint(distinct_payments(arrived, "customer_id", "merchant_id", "amount", "is_fraud"))
     tables = {"customer_id": customer_statistics(payments), "merchant_id": merchant_statistics(payments)}
     folder = f"{output}/profiles"
-    run_together(spark, {key: partial(KeyedLog.publish, rows, f"{folder}/by_{key}", key) for key, rows in tables.items()})
+    steps = {key: partial(KeyedLog.publish, rows, f"{folder}/by_{key}", key) for key, rows in tables.items()}
+    run_together(spark, steps)
     return folder
 
 

@@ -10,43 +10,35 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.features.serving_history import ServingHistory
 from riskloom.functions.clock import date_of, hour_start, moment
 from riskloom.models.ensemble import FraudEnsemble
-from riskloom.monitoring.drift import DriftBaseline, baseline_path
+from riskloom.monitoring.drift import BIN_COUNTS, DriftBaseline, baseline_path
 from riskloom.serving.cache import add_cache_answers, still_cached
 from riskloom.serving.requests import accepted_requests, check_requests, rejected_requests
 from riskloom.serving.scoring import ANSWER_COLUMNS, ANSWER_SCHEMA, score_requests
 from riskloom.session import checkpoint, run_together
-from riskloom.sources.sinks import read_table
-from riskloom.sources.tables import SCORE_REQUESTS, TRANSACTIONS
+from riskloom.sources.sinks import read_table, replace_table
+from riskloom.sources.tables import SCORE_REQUESTS
+from riskloom.streaming.live_history import LiveHistory
 from riskloom.streaming.runner import CATCH_UP, Carryover, Pacing, run_queries, write_batch
 
 _RESPONSE_SCHEMA = f"request_id bigint, transaction_id string, cache_hit boolean, {ANSWER_SCHEMA}"
 _CACHE_SCHEMA = f"request_id bigint, transaction_id string, received_at timestamp_ntz, {ANSWER_SCHEMA}"
 
 
-def publish_history(spark: SparkSession, transactions: str, output: str, training_end: datetime) -> str:
-    """Store the payment history in the compact form that `score_stream` reads; return its folder.
-
-    Payments before `training_end` are added up, and only their labels are used.
-    """
-    folder = f"{output}/serving_history"
-    ServingHistory.of(TRANSACTIONS.read(spark, transactions), training_end, exact_from=training_end).save(folder)
-    return folder
-
-
 def score_stream(
     spark: SparkSession, requests: str, history: str, model: str, output: str, pacing: Pacing = CATCH_UP
 ) -> DataFrame:
     """Answer each valid request in `responses`, from a published history and a saved ensemble.
 
-    Every micro-batch also adds to `errors`, `prediction_log`, `counters` and `feature_drift`.
+    A transaction that the history doesn't know joins it with its first request, so later requests see
+    a burst however the stream is cut. Every micro-batch also adds to `errors`, `prediction_log`,
+    `served_features` and `counters`, and brings each day's stability in `feature_drift` up to date.
     """
     service = _ScoringService(
         spark,
         output,
-        ServingHistory.load(spark, history),
+        history,
         FraudEnsemble.load(spark, model),
         DriftBaseline.load(spark, baseline_path(model)),
         Carryover(spark, f"{output}/answer_cache", _CACHE_SCHEMA),
@@ -60,7 +52,7 @@ def score_stream(
 class _ScoringService:
     spark: SparkSession
     output: str
-    history: ServingHistory
+    published_history: str
     model: FraudEnsemble
     baseline: DriftBaseline
     cache: Carryover
@@ -71,23 +63,35 @@ class _ScoringService:
         arrivals = accepted_requests(calls).withColumn("is_new", F.lit(True))
         requests = arrivals.unionByName(cached.drop(*ANSWER_COLUMNS), allowMissingColumns=True)
         requests = checkpoint(add_cache_answers(requests))
-        scored = checkpoint(score_requests(requests.where("is_new and not cache_hit"), self.history, self.model))
+        history = LiveHistory(self.spark, self.published_history, f"{self.output}/live_history", batch_id)
+        fresh = checkpoint(history.mark_new_payments(requests.where("is_new and not cache_hit")))
+        scored = checkpoint(score_requests(fresh, history.of(fresh), self.model))
 
         answers = scored.select(*cached.columns).unionByName(cached)
         answers = answers.select(F.col("request_id").alias("answered_by"), *ANSWER_COLUMNS)
         answered, errors = requests.join(answers, "answered_by"), rejected_requests(calls)
-        served = scored.withColumn("request_date", date_of("received_at"))
         tables = {
             "responses": answered.where("is_new").select("request_id", "transaction_id", "cache_hit", *ANSWER_COLUMNS),
             "errors": errors,
             "prediction_log": _log_entries(scored, time.monotonic() - started),
             "counters": _counters(requests.where("is_new"), errors),
-            "feature_drift": self.baseline.stability(served, self.model.features, "request_date"),
+            "served_features": scored.select("request_id", *self.model.features),
         }
         writes = {name: partial(write_batch, rows, f"{self.output}/{name}", batch_id) for name, rows in tables.items()}
         writes["cache"] = partial(self.cache.leave, still_cached(answered).select(*cached.columns), batch_id)
+        writes["history"] = partial(history.remember, fresh)
+        writes["drift"] = partial(self.update_drift, scored, batch_id)
         run_together(self.spark, writes)
 
+    def update_drift(self, scored: DataFrame, batch_id: int) -> None:
+        """A day is judged on all its requests so far. The counters grow with the calendar only."""
+        served = scored.withColumn("request_date", date_of("received_at"))
+        added = self.baseline.bin_counts(served, self.model.features, "request_date")
+        counts = Carryover(self.spark, f"{self.output}/drift_counts", added.schema.toNullable().toDDL())
+        sums = [F.sum(name).alias(name) for name in ("current_count", *BIN_COUNTS)]
+        counts.leave(added.union(counts.before(batch_id)).groupBy("feature", "request_date").agg(*sums), batch_id)
+        replace_table(self.baseline.stability_of(counts.before(batch_id + 1)), f"{self.output}/feature_drift")
+
 
 def _log_entries(scored: DataFrame, seconds: float) -> DataFrame:
     """Rows in the form that the monitoring jobs read. Each request waited for its whole micro-batch."""

@@ -120,7 +120,7 @@ def test_a_verdict_reads_in_full_and_rewrites_only_its_date(spark, awkward_dir,
     payment, before = read_rows(TRANSACTIONS, awkward_dir)[0], data_files(f"{output}/labelled_transactions")
     verdict = {"verdict_id": 1, "transaction_id": payment["transaction_id"], "decided_at": TRAINING_END, "is_fraud": 1}
     read, rewrite = [], labelling.rewrite
-    monkeypatch.setattr(labelling, "rewrite", lambda rows, *rest: read.extend(rows.inputFiles()) or rewrite(rows, *rest))
+    monkeypatch.setattr(labelling, "rewrite", lambda rows, *to: read.extend(rows.inputFiles()) or rewrite(rows, *to))
     labelling.merge_verdicts(spark, write_rows(tmp_path / "one.parquet", VERDICTS, [verdict]), output)
     rewritten = before ^ data_files(f"{output}/labelled_transactions")
     for files in (read, rewritten):
@@ -173,7 +173,8 @@ def test_rebuilding_the_feature_store_changes_nothing(spark, awkward_dir, output
 
 
 def test_a_feature_without_a_baseline_has_no_drift_rows(spark, awkward_dir, output):
-    assert model_checks.check_feature_drift(spark, TRANSACTIONS.path(awkward_dir), output, datetime(2000, 1, 1)).isEmpty()
+    report = model_checks.check_feature_drift(spark, TRANSACTIONS.path(awkward_dir), output, datetime(2000, 1, 1))
+    assert report.isEmpty()
 
 
 def test_rechecking_a_day_duplicates_no_history_or_alert(spark, awkward_dir, output):

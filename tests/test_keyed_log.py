@@ -19,7 +19,10 @@ NEW_PAYMENT = {
 
 
 def test_segments_stay_few_and_a_replay_replaces_only_its_own_rows(spark, output):
-    log = KeyedLog(spark, output, "id bigint, batch int", "id", lambda rows: rows.groupBy("id").max("batch").toDF("id", "batch"))
+    def latest(rows):
+        return rows.groupBy("id").agg(F.max("batch").alias("batch"))
+
+    log = KeyedLog(spark, output, "id bigint, batch int", "id", latest)
     for batch in [*range(6), 5]:
         log.append(spark.range(3 * batch, 3 * batch + 4).withColumn("batch", F.lit(batch)), batch)
     assert dict(log.rows().collect()) == {key: min(key // 3, 5) for key in range(19)}
@@ -28,7 +31,7 @@ def test_segments_stay_few_and_a_replay_replaces_only_its_own_rows(spark, output
 
 
 @pytest.mark.parametrize("name", ["profiles", "last_positions", "predictions", "enrichment"])
-def test_a_small_batch_after_a_large_one_leaves_most_rows_alone(spark, awkward_dir, tmp_path, output, files_looked_up, name):
+def test_a_small_batch_leaves_most_stored_rows_alone(spark, awkward_dir, tmp_path, output, files_looked_up, name):
     job, tables, stored = {
         "profiles": (totals.maintain_profiles, [TRANSACTIONS], f"{output}/profiles"),
         "last_positions": (travel.watch_travel, [TRANSACTIONS], f"{output}/last_positions"),
