@@ -1,7 +1,7 @@
 """Locality-sensitive filters from random product codes (Becker, Ducas, Gama and Laarhoven, 2016).
 
 A filter is a direction, and a vector passes it if their inner product exceeds a threshold, that is, if the
-vector lies in the filter's spherical cap. A code's directions are all sums of one word from each of three small
+vector lies in the filter's spherical cap. A code's directions are all sums of one word from each of a few small
 Gaussian codebooks, so the few filters that a vector passes can be listed without trying them all. Every codebook
 spans all coordinates, which makes the chance that two vectors share a filter depend on their angle alone.
 """
@@ -14,7 +14,8 @@ from statistics import NormalDist
 
 import numpy as np
 
-CODEBOOKS = 3
+# Fewer codebooks give less correlated filters, so more are used only to keep each within this size.
+_MAX_WORDS = 512
 _FILTERS_PER_CODE = 2
 _TRIAL_PAIRS = 4000
 
@@ -41,6 +42,7 @@ class CapFilters:
     """Several independent codes. Tasks rebuild their codebooks from the seed."""
 
     codes: int
+    codebooks: int
     words: int
     threshold: float
     seed: int
@@ -50,15 +52,17 @@ class CapFilters:
         """Size the caps for about `bucket_rows` unrelated vectors each, then add codes until a pair at
         `min_cosine` is missed with less than `miss_rate`. One code's chance is measured on random pairs."""
         cap_share = min(bucket_rows / max(vectors, 1), 0.01)
-        words = math.ceil((_FILTERS_PER_CODE / cap_share) ** (1 / CODEBOOKS))
-        threshold = -NormalDist().inv_cdf(cap_share) * math.sqrt(CODEBOOKS)
+        codebooks = max(2, math.ceil(math.log(_FILTERS_PER_CODE / cap_share, _MAX_WORDS)))
+        words = math.ceil((_FILTERS_PER_CODE / cap_share) ** (1 / codebooks))
+        threshold = -NormalDist().inv_cdf(cap_share) * math.sqrt(codebooks)
         random, found = np.random.default_rng(seed), 0
         for _ in range(_TRIAL_PAIRS // 100):
-            first, noise = random.standard_normal((2, 100, CODEBOOKS, words))
+            first, noise = random.standard_normal((2, 100, codebooks, words))
             second = min_cosine * first + math.sqrt(1 - min_cosine**2) * noise
             left, right = (set(zip(*list_decode(side, threshold))) for side in (first, second))
             found += len({pair for pair, _ in left & right})
-        return cls(math.ceil(math.log(miss_rate) / math.log1p(-max(found, 1) / _TRIAL_PAIRS)), words, threshold, seed)
+        codes = math.ceil(math.log(miss_rate) / math.log1p(-max(found, 1) / _TRIAL_PAIRS))
+        return cls(codes, codebooks, words, threshold, seed)
 
     def passed_by(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The filters that unit vectors pass, all in a row, and each vector's offset. Dimensions share no filter."""
@@ -66,9 +70,9 @@ class CapFilters:
         found = []
         for code in range(self.codes):
             random = np.random.default_rng([self.seed, dimension, code])
-            scores = units @ random.standard_normal((dimension, CODEBOOKS * self.words))
-            vectors, filters = list_decode(scores.reshape(count, CODEBOOKS, self.words), self.threshold)
-            found.append((vectors, filters + (dimension * self.codes + code) * self.words**CODEBOOKS))
+            scores = units @ random.standard_normal((dimension, self.codebooks * self.words))
+            vectors, filters = list_decode(scores.reshape(count, self.codebooks, self.words), self.threshold)
+            found.append((vectors, filters + (dimension * self.codes + code) * self.words**self.codebooks))
         vectors, filters = np.hstack(found)
         order = np.argsort(vectors, kind="stable")
         return filters[order], np.searchsorted(vectors[order], np.arange(count + 1))

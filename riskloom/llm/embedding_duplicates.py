@@ -132,7 +132,9 @@ def _screen(max_distance: float, batch: pa.RecordBatch, offsets: np.ndarray) ->
     lanes = flat_bytes(batch.column("sketch"))[0].view(np.uint64).reshape(len(batch), -1).T.copy()
     has_partner = np.zeros(len(batch), bool)
     for left, right in tile_sides(batch, offsets):
-        distances = np.bitwise_count(lanes[:, left, None] ^ lanes[:, None, right]).sum(axis=0, dtype=np.uint16)
+        distances = np.zeros((len(left), len(right)), np.uint16)
+        for lane in lanes:
+            distances += np.bitwise_count(lane[left, None] ^ lane[right])
         is_near = (distances <= int(max_distance)) & (left[:, None] != right)
         has_partner[left] = is_near.any(axis=1)
         has_partner[right] = is_near.any(axis=0)
@@ -146,20 +148,25 @@ def _verify(min_cosine: float, batch: pa.RecordBatch, offsets: np.ndarray) -> It
 
     def met_before(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """A pair is counted only in the first filter that it shares."""
-        rows = np.concatenate([left, right])
+        rows = left if left is right else np.concatenate([left, right])
         passed = filters[ranges(filter_offsets[rows], filter_counts[rows])]
-        member = np.repeat(np.arange(len(rows)), filter_counts[rows])
-        names, column, uses = np.unique(passed, return_inverse=True, return_counts=True)
-        matters = (names < bucket[left[0]]) & (uses > 1)
-        incidence = np.zeros((len(rows), matters.sum()), np.float32)
-        incidence[member[matters[column]], (np.cumsum(matters) - 1)[column[matters[column]]]] = 1
-        return incidence[: len(left)] @ incidence[len(left) :].T > 0
+        is_earlier = passed < bucket[left[0]]
+        _, column, uses = np.unique(passed[is_earlier], return_inverse=True, return_counts=True)
+        if uses.max(initial=0) == len(rows):
+            return np.ones((len(left), len(right)), bool)
+        member, is_shared = np.repeat(np.arange(len(rows)), filter_counts[rows])[is_earlier], uses[column] > 1
+        incidence = np.zeros((len(rows), (uses > 1).sum()), np.float32)
+        incidence[member[is_shared], (np.cumsum(uses > 1) - 1)[column[is_shared]]] = 1
+        return incidence[: len(left)] @ incidence[-len(right) :].T > 0
 
     n_links, root = np.zeros(len(batch), np.int64), np.arange(len(batch))
     for left, right in tile_sides(batch, offsets):
+        is_due = ~met_before(left, right) & (left[:, None] != right)
+        if not is_due.any():
+            continue
         a, b = (_matrix(batch.column("embedding").take(side)) for side in (left, right))
         cosines = a @ b.T / np.outer(np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1))
-        is_link = (cosines >= min_cosine) & (left[:, None] != right) & ~met_before(left, right)
+        is_link = (cosines >= min_cosine) & is_due
         n_links[left], n_links[right] = is_link @ copies[right], copies[left] @ is_link
         at_left, at_right = np.nonzero(is_link)
         start, end = min(left[0], right[0]), max(left[-1], right[-1]) + 1
