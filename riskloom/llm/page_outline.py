@@ -32,12 +32,13 @@ _ENDS = {
 
 # Words in a class, id or role by which authors mark what is not the article.
 _FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?<!has.)(?<!with.)(?<!no.)"
+    r"(?<![a-z])(?<!has.)(?<!with.)(?<!no.)(?<!tag.)(?<!category.)"
     r"(?:ad|advert|advertisement|sponsor|sponsored|promo|banner|nav|navbar|navigation|menu|breadcrumb|pagination"
     r"|sidebar|complementary|footer|contentinfo|copyright|cookie|consent|notice|popup|modal|newsletter|subscribe"
     r"|share|social|related|comment|reply|replies)s?(?![a-z])"
 )
 _HEADER_NAME = re.compile(r"(?<![a-z])(?:header|masthead)(?![a-z])")
+_ARTICLE_NAME = re.compile(r"(?<![a-z])(?:article|entry|post|story)(?![a-z])")
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:-->|\Z))"
     r"|<(script|style|title|textarea)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
@@ -83,6 +84,7 @@ class PageOutline:
         self._depths: Counter[str] = Counter()
         self._runs: list[str] = []
         self._in_link = False
+        self._roles_but_for_form: dict[int, Role] = {}
 
         parts = _MARKUP.split(source.removeprefix("\N{BYTE ORDER MARK}"))
         self._add_text(parts[0])
@@ -112,11 +114,17 @@ class PageOutline:
     def _element_for(self, tag: str, label: str, is_furniture: bool) -> int:
         """Paragraphs, and an article's lists and tables, are judged with the element around them."""
         at = self._open[-1][1]
+        if tag in ("h1", "article", "main") and self._depths["form"]:
+            self._excuse_form(at)
         role = self.elements[at].role
         self.elements[at].style.append(label)
         # An article's own header holds its title, and an article inside another is a comment on it.
         is_comment = tag == "article" and role == Role.ARTICLE
-        if is_furniture or is_comment or (role < Role.MAIN and _HEADER_NAME.search(label)):
+        is_banner = role < Role.MAIN and _HEADER_NAME.search(label)
+        is_banner = is_banner and not _ARTICLE_NAME.search(f"{self.elements[at].label} {label}")
+        if is_furniture or is_comment or is_banner:
+            if tag == "form" and role != Role.FURNITURE and not _FURNITURE_NAME.search(label):
+                self._roles_but_for_form[len(self.elements)] = role
             role = Role.FURNITURE
         elif tag in _TEXT_BLOCKS or (role == Role.ARTICLE and label in _PARTS_OF_TEXT):
             return at
@@ -124,9 +132,17 @@ class PageOutline:
             role = max(role, Role.MAIN)
         elif tag == "article" and role != Role.FURNITURE:
             role = Role.ARTICLE
+        elif at in self._roles_but_for_form:
+            self._roles_but_for_form[len(self.elements)] = self._roles_but_for_form[at]
         self.elements.append(Element(at, label, role))
         return len(self.elements) - 1
 
+    def _excuse_form(self, at: int) -> None:
+        """Some sites wrap the whole page in a form, which shows once the title turns up inside it."""
+        while at in self._roles_but_for_form:
+            self.elements[at].role = self._roles_but_for_form.pop(at)
+            at = self.elements[at].parent
+
     def _push(self, tag: str, element: int, is_shown: bool) -> None:
         if tag not in _VOID:
             self._open.append((tag, element, is_shown and self._open[-1][2]))

@@ -81,5 +81,11 @@ def test_a_lone_page_is_judged_by_its_markup_and_odd_rows_are_defined(spark):
     assert extracted(spark, rows) == bag([(1, article), (2, ""), (None, "plain"), (3, ""), (3, ""), (4, long)])
 
 
+def test_markup_that_only_resembles_furniture_keeps_its_article(spark):
+    post = "<div class='post tag-social'><header><h1>Title</h1></header><p>Text</div>"
+    rows = [(1, None, f"<header>Site</header>{post}"), (2, None, f"<form><div>Search</div><div>{post}</div></form>")]
+    assert extracted(spark, rows) == bag([(1, "Title\nText"), (2, "Title\nText")])
+
+
 def test_no_pages(spark):
     assert not extracted(spark, [])
