@@ -59,7 +59,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """The rows in which `find_contamination` hits no word, with all their columns."""
-    hit = broadcast_if_small(materialize(_match(docs, benchmark, window_words)[1].select(ROW_KEY)))
+    hit = broadcast_if_small(_match(docs, benchmark, window_words)[1].select(ROW_KEY))
     own_key = row_key(docs["doc_id"], docs["text"])
     return docs.join(hit, [own == hit[name] for own, name in zip(own_key, ROW_KEY)], "left_anti")
 
@@ -89,10 +89,11 @@ def _match(docs: DataFrame, benchmark: DataFrame, window_words: int) -> tuple[Da
         .withColumn("end", F.col("position") + _common_prefix("onward", "item.onward"))
         .where(F.col("end") - F.col("start") >= F.col("needed"))
     )
-    return winnowed, matches.groupBy(ROW_KEY).agg(
+    hits = matches.groupBy(ROW_KEY).agg(
         merge_overlaps(F.sort_array(F.collect_set(F.struct("start", "end")))).alias("hit_spans"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
+    return winnowed, materialize(hits)
 
 
 def _common_prefix(left: str, right: str) -> Column:
