@@ -62,7 +62,9 @@ def correlations(activity: DataFrame) -> DataFrame:
             "row_count": F.count("*"),
         }
 
-    complete = activity.withColumn("hour", F.hour("tx_time")).select(*CORRELATED).dropna()
+    # A row with an amount has a sum, and a filter on that large expression would keep the optimizer busy for long.
+    may_lack = [name for name in CORRELATED if name != "amount_sum_24h"]
+    complete = activity.withColumn("hour", F.hour("tx_time")).select(*CORRELATED).dropna(subset=may_lack)
     return fixed_rows(complete, (line(*pair) for pair in combinations(CORRELATED, 2)))
 
 

@@ -3,8 +3,8 @@
 A request is fresh unless its transaction was freshly scored less than five minutes before. Hits
 don't prolong that time, so each fresh request depends on the one before it. But a pause of five
 minutes always ends with a fresh request, which answers all of its burst's first five minutes. That
-settles ordinary retries in one window. What is left of longer bursts is resolved by joins, so that
-no task has to hold the flood from a stuck client.
+settles ordinary retries in one window. What is left of longer bursts is walked through in an array,
+or, if one is too long for that, resolved by joins, so that no task has to hold a stuck client's flood.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from riskloom.operators.windows import SplitWindow
 from riskloom.session import checkpoint
 
 CACHE_LIFETIME = 300 * SECOND
+MAX_WALKED_INSTANTS = 20_000
 _ARRIVAL = ["transaction_id", "_at"]
 
 
@@ -34,7 +35,7 @@ def add_cache_answers(requests: DataFrame) -> DataFrame:
 
     answered, rest = rows.where(F.isnotnull("answered_by")), rows.where(F.isnull("answered_by")).drop("answered_by")
     if not rest.isEmpty():
-        answered = answered.unionByName(_answer_by_joins(checkpoint(rest.hint("rebalance")), sample))
+        answered = answered.unionByName(_answer_long_bursts(rest, sample))
     cache_hit = (F.col("answered_by") != F.col("request_id")).alias("cache_hit")
     return answered.select(*requests.columns, cache_hit, "answered_by")
 
@@ -49,21 +50,34 @@ def _by_arrival() -> SplitWindow:
     return SplitWindow(["transaction_id"], ["_at", "request_id"])
 
 
-def _answer_by_joins(arrivals: DataFrame, sample: KeySample) -> DataFrame:
+def _answer_long_bursts(arrivals: DataFrame, sample: KeySample) -> DataFrame:
     """The marks of fresh requests have no request id, so they sort before the requests of their instant."""
     in_order = _by_arrival()
     latest_mark = in_order.max(F.when(F.isnull("request_id"), F.struct("_at", "_fresh_id")))
-    marked = arrivals.unionByName(_fresh_by_jumping(arrivals, sample), allowMissingColumns=True)
+    instants = checkpoint(arrivals.groupBy(*_ARRIVAL).agg(F.min("request_id").alias("_fresh_id")))
+    [longest] = instants.groupBy("transaction_id").count().agg(F.max("count")).first()
+    is_flooded = longest > MAX_WALKED_INSTANTS or sample.heavy(["transaction_id"])
+    fresh = _fresh_by_jumping(instants, sample) if is_flooded else _fresh_by_walking(instants)
+    marked = arrivals.unionByName(fresh, allowMissingColumns=True)
     answered = in_order.with_columns(marked, {"answered_by": latest_mark["_fresh_id"]}, sample)
     return answered.where(F.col("request_id").isNotNull()).drop("_fresh_id")
 
 
-def _fresh_by_jumping(arrivals: DataFrame, sample: KeySample) -> DataFrame:
+def _fresh_by_walking(instants: DataFrame) -> DataFrame:
+    def extended(chain: Column, instant: Column) -> Column:
+        has_expired = instant["_at"] - F.element_at(chain, -1)["_at"] >= CACHE_LIFETIME
+        return F.when(has_expired, F.array_append(chain, instant)).otherwise(chain)
+
+    in_order = F.sort_array(F.collect_list(F.struct("_at", "_fresh_id"))).alias("instants")
+    fresh = F.aggregate("instants", F.slice("instants", 1, 1), extended)
+    return instants.groupBy("transaction_id").agg(in_order).select("transaction_id", F.inline(fresh))
+
+
+def _fresh_by_jumping(instants: DataFrame, sample: KeySample) -> DataFrame:
     """Pointer doubling: every instant points to the first one a lifetime later, then two such steps, four, ...
 
     Each pass doubles the known part of the chain, so a month of retries takes 14 passes.
     """
-    instants = checkpoint(arrivals.groupBy(*_ARRIVAL).agg(F.min("request_id").alias("_fresh_id")))
     backwards = SplitWindow(["transaction_id"], [-F.col("_at")])
     successor = {"_to": -backwards.max(-F.col("_at"), delay=CACHE_LIFETIME)}
     jumps = backwards.with_columns(instants.select(*_ARRIVAL), successor, sample).dropna()
