@@ -20,10 +20,13 @@ from riskloom.sources.files import locate, write_bytes
 
 # Functions see about this much text at a time, which keeps their working arrays in the processor's cache.
 SLICE_BYTES = 1 << 19
+# Spark's default batch is far larger, and the JVM and the worker each hold on to buffers of several times that size.
+ARROW_BATCH_BYTES = 2 << 20
 MAX_BROADCAST_BYTES = 32 << 20
 # Two numbers that name a row by its id and content, also where ids are null or repeat.
 ROW_KEY = ["row_id", "row_hash"]
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _applications_served: set[str] = set()
 
@@ -66,7 +69,14 @@ def bounded_sample(rows: DataFrame, key: Column, size: int) -> DataFrame:
     return rows.where(ticket <= 2 * size / max(rows.count(), 1) * (1 << 62)).orderBy(ticket).limit(size)
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the workers this library, and from now on small Arrow batches, unless the session has chosen a size."""
+    _ship_package(spark)
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make this library importable on the executors. A zipped one came by `--py-files` and already is."""
     context = spark.sparkContext
     if context.applicationId in _applications_served or not _PACKAGE.is_dir():
@@ -83,7 +93,7 @@ def ship_package(spark: SparkSession) -> None:
 
 def sliced_udf(spark: SparkSession, function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """An Arrow UDF that calls `function` on slices of rows, cut by the size of its first argument."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     def over_slices(*columns):
         first = columns[0]
@@ -100,7 +110,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """`mapInArrow` with this library on the executors."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def over_batches(batches):
         yield from function(batches)
