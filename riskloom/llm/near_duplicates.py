@@ -75,7 +75,7 @@ def group_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSe
     members = materialize(_shared_buckets(sets, settings))
     pivot_links = _links_within(_pivot_tiles(members, settings), sets, texts, settings)
     groups = connected_components(pivot_links.union(copies.select("doc_id", "first")))
-    other_links = materialize(_links_within(_remaining_tiles(members, groups, settings), sets, texts, settings))
+    other_links = _links_within(_remaining_tiles(members, groups, settings), sets, texts, settings)
     if other_links.count():
         groups = connected_components(groups.union(other_links))
 
@@ -166,7 +166,7 @@ def _links_within(tiles: DataFrame, sets: DataFrame, texts: DataFrame, settings:
     version = ["doc_id", "text_key"]
     wanted = texts.join(broadcast_if_small(suspects.select(version)), version, "left_semi").dropDuplicates(version)
     cells = suspects.join(wanted, version)
-    return map_groups(cells, [*TILE, "cell"], partial(_verify, settings), "doc_id long, other long")
+    return materialize(map_groups(cells, [*TILE, "cell"], partial(_verify, settings), "doc_id long, other long"))
 
 
 def _screen(settings: MinHashSettings, batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
