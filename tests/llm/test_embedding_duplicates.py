@@ -51,7 +51,7 @@ def test_pairs_at_the_threshold_share_a_filter(table_rows, dimension):
     assert np.mean([bool(set(a) & set(b)) for a, b in zip(left, right)]) >= 0.995
 
 
-def test_links_match_brute_force_in_split_buckets_and_on_odd_rows(spark):
+def test_links_match_brute_force_in_split_buckets_and_on_odd_rows(spark, no_broadcasts):
     random = np.random.default_rng(2)
     base = random_units(random, 60, 32)
     chain = [base[0]]

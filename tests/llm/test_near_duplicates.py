@@ -33,7 +33,7 @@ def test_query_matches_brute_force(spark, small_dir):
     assert bag(near_duplicate_documents(spark, small_dir)) == bag(brute_force(rows, 4))
 
 
-def test_split_buckets_lose_no_link_near_the_threshold(spark):
+def test_split_buckets_lose_no_link_near_the_threshold(spark, no_broadcasts):
     texts = [edited(prose(1, 150), seed, 1 + seed % 4) for seed in range(150)] + [prose(2, 50)] * 80
     texts.append(prose(3, 100))
     for seed in range(30):

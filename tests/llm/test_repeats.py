@@ -63,7 +63,7 @@ def test_lengths_at_the_limit_overlaps_and_odd_rows(spark):
     assert found(spark, rows) == bag(brute_force(rows, 200))
 
 
-def test_crowded_shards_are_split_without_losing_a_repeat(spark):
+def test_crowded_shards_are_split_without_losing_a_repeat(spark, no_broadcasts):
     generator, line = random.Random(0), prose(7, 8)
 
     def noise():

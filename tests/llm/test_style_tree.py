@@ -51,7 +51,7 @@ def test_query_returns_exactly_the_articles(spark, medium_dir):
     assert bag(page_main_text(spark, medium_dir)) == bag(expected)
 
 
-def test_entropy_alone_removes_each_hosts_own_template(spark):
+def test_entropy_alone_removes_each_hosts_own_template(spark, no_broadcasts):
     """Nothing in this markup says which part is the article, and the two hosts put it in different places."""
     long_notice, common_line = prose(1, 300), prose(2, 8)
     rows, expected = [], []
