@@ -86,7 +86,7 @@ def decision(probability: ColumnLike) -> dict[str, Column]:
     }
 
 
-def blend(weights: Mapping[str, float]) -> Column:
+def blend(weights: Mapping[str, float | Column]) -> Column:
     """Weighted mean of the member columns; members without a score don't take part."""
     votes = sum(F.coalesce(F.col(member) * weight, F.lit(0.0)) for member, weight in weights.items())
     present = sum(flag(F.col(member).isNotNull()) * weight for member, weight in weights.items())

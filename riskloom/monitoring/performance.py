@@ -27,11 +27,16 @@ def confusion_by(predictions: DataFrame, *keys: str) -> DataFrame:
     return predictions.groupBy(*keys).agg(*named(confusion_counts("risk_score", label == 1, label == 0)))
 
 
-def member_aucs(member_scores: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The exact AUC of each member of each ensemble, against the transactions' own labels."""
+def labelled_member_scores(member_scores: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The member scores of known and labelled transactions, with those transactions' own `is_fraud`."""
     labels = transactions.select("transaction_id", "is_fraud").dropna().dropDuplicates(["transaction_id"])
     sample = KeySample.of(member_scores.select("transaction_id"))
-    labelled = lookup(member_scores, labels, "transaction_id", sample, salt_by="score_id", how="inner")
+    return lookup(member_scores, labels, "transaction_id", sample, salt_by="score_id", how="inner")
+
+
+def member_aucs(member_scores: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The exact AUC of each member of each ensemble, against the transactions' own labels."""
+    labelled = labelled_member_scores(member_scores, transactions)
     scores = labelled.unpivot(["model_version", "is_fraud"], list(MEMBER_WEIGHTS), "member_name", "score")
     keys = ["model_version", "member_name"]
     return evaluate(scores, keys, "score").select(*keys, "fraud_count", "normal_count", "auc_roc")

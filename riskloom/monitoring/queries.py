@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.features.scaling import KEY_INPUTS, key_inputs
 from riskloom.features.timeline import made_before
 from riskloom.functions.labels import confusion_metrics
-from riskloom.monitoring import drift, outcomes, performance, rollout, service
+from riskloom.monitoring import blend_search, drift, outcomes, performance, rollout, service, serving_skew
 from riskloom.operators import curves
 from riskloom.periods import TRAINING_END
 from riskloom.sources.tables import (
@@ -33,6 +33,11 @@ def member_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.member_aucs(MEMBER_SCORES.load(spark, data_dir), TRANSACTIONS.load(spark, data_dir))
 
 
+def tune_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out AUC of every way to weigh an ensemble's members in tenths, and its gain over the default."""
+    return blend_search.compare_blends(MEMBER_SCORES.load(spark, data_dir), TRANSACTIONS.load(spark, data_dir))
+
+
 def approx_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's AUC to within 0.002, without sorting its scores."""
     return curves.approx_auc(_predictions(spark, data_dir), "model_version", "risk_score", MAX_AUC_ERROR)
@@ -100,5 +105,10 @@ def feature_drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.ks_distances(inputs, list(KEY_INPUTS), made_before(TRAINING_END))
 
 
+def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and feature, how far late arrivals make served values differ from those used in training."""
+    return serving_skew.skew_by_day(TRANSACTIONS.load(spark, data_dir))
+
+
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.labelled_predictions(PREDICTION_LOG.load(spark, data_dir), VERDICTS.load(spark, data_dir))

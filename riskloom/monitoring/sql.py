@@ -166,3 +166,56 @@ SELECT feature, count(*) FILTER (is_training) AS baseline_count, count(*) FILTER
        max(abs(gap)) AS ks_distance
 FROM (SELECT unnest(['amount', 'transaction_hour', 'seconds_since_last_transaction', 'tx_count_24h']) AS feature)
 LEFT JOIN shares USING (feature) GROUP BY feature"""
+
+_MIX = "model_version, weighted_trees_tenths, balanced_trees_tenths, neural_net_tenths"
+
+TUNE_BLEND_WEIGHTS = f"""
+WITH {TRANSACTIONS},
+shares AS (SELECT w, unnest(range(11 - w)) AS b FROM range(11) AS first_share(w)),
+mixed AS (
+    SELECT model_version, is_fraud, w::INT AS weighted_trees_tenths, b::INT AS balanced_trees_tenths,
+           (10 - w - b)::INT AS neural_net_tenths,
+           {number("weighted_trees")} AS x, {number("balanced_trees")} AS y, {number("neural_net")} AS z,
+           round((coalesce(x * w, 0) + coalesce(y * b, 0) + coalesce(z * neural_net_tenths, 0))
+                 / nullif(if(x IS NULL, 0, w) + if(y IS NULL, 0, b) + if(z IS NULL, 0, neural_net_tenths), 0), 9)
+               AS risk_score
+    FROM member_scores JOIN payments USING (transaction_id), shares WHERE is_fraud IS NOT NULL),
+blended AS (SELECT * FROM mixed WHERE risk_score IS NOT NULL)
+SELECT {_MIX}, coalesce(row_count, 0) AS row_count, auc_roc,
+       auc_roc - max(auc_roc) FILTER (weighted_trees_tenths = 4 AND balanced_trees_tenths = 4)
+                     OVER (PARTITION BY model_version) AS auc_gain,
+       auc_roc IS NOT NULL AND row_number() OVER best_first = 1 AS is_best
+FROM (SELECT DISTINCT {_MIX} FROM mixed) LEFT JOIN ({measured("blended", _MIX)}) USING ({_MIX})
+WINDOW best_first AS (
+    PARTITION BY model_version ORDER BY auc_roc DESC, weighted_trees_tenths DESC, balanced_trees_tenths DESC)"""
+
+TRAINING_SERVING_SKEW = f"""
+WITH {TRANSACTIONS},
+asked AS (SELECT *, unnest([false, true]) AS is_served FROM payments),
+of_customer AS (
+    SELECT a.transaction_id, a.is_served,
+           coalesce((epoch_us(a.tx_time) - epoch_us(max(h.tx_time))) / 1e6, 0) AS seconds_since_last_transaction,
+           count(*) FILTER (h.tx_time >= a.tx_time - INTERVAL 1 HOUR)::DOUBLE AS tx_count_1h,
+           count(*) FILTER (h.tx_time >= a.tx_time - INTERVAL 24 HOUR)::DOUBLE AS tx_count_24h,
+           {number("a.amount / nullif(avg(h.amount) + 1, 0)")} AS amount_vs_personal_avg
+    FROM asked a LEFT JOIN payments h
+      ON h.customer_id = a.customer_id AND h.tx_time < a.tx_time AND (NOT a.is_served OR h.ingested_at < a.tx_time)
+    WHERE a.customer_id IS NOT NULL GROUP BY a.transaction_id, a.is_served, a.tx_time, a.amount),
+of_merchant AS (
+    SELECT a.transaction_id, a.is_served, avg(h.is_fraud) AS merchant_fraud_rate
+    FROM asked a JOIN payments h
+      ON h.merchant_id = a.merchant_id AND h.tx_time < a.tx_time AND (NOT a.is_served OR h.ingested_at < a.tx_time)
+    GROUP BY ALL),
+features AS (
+    SELECT * FROM asked LEFT JOIN of_customer USING (transaction_id, is_served)
+                        LEFT JOIN of_merchant USING (transaction_id, is_served)),
+compared AS (
+    SELECT feature, tx_time::DATE AS tx_date, max(x) FILTER (NOT is_served) AS trained,
+           max(x) FILTER (is_served) AS served, if(trained = served, 0, abs(trained - served)) AS difference
+    FROM features UNPIVOT INCLUDE NULLS (x FOR feature IN (
+        seconds_since_last_transaction, tx_count_1h, tx_count_24h, amount_vs_personal_avg, merchant_fraud_rate))
+    GROUP BY feature, transaction_id, tx_time)
+SELECT feature, tx_date, count(*) AS tx_count,
+       count(*) FILTER ((trained IS NULL) != (served IS NULL) OR difference > 1e-6) AS skewed_count,
+       avg(difference) AS mean_abs_difference, max(difference) AS max_abs_difference
+FROM compared GROUP BY ALL"""
