@@ -52,6 +52,7 @@ COMMANDS: dict[str, Callable] = {
     "undersample": exploration.undersample,
     "features": feature_tables.write_feature_table,
     "flags": feature_tables.write_flag_table,
+    "flag-training-set": feature_tables.write_flag_training_set,
     "training-set": feature_tables.write_training_set,
     "feature-store": feature_tables.write_feature_store,
     "standardize": feature_tables.standardize_inputs,
@@ -61,6 +62,7 @@ COMMANDS: dict[str, Callable] = {
     "train-on-features": training.train_on_features,
     "train-member": training.train_member,
     "learning-curve": training.train_with_patience,
+    "network-curve": training.train_network_with_patience,
     "select-features": training.select_features,
     "retrain": retraining.retrain,
     "roll-out": gradual_rollout.roll_out,

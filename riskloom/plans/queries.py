@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import periods
+from riskloom.features import flags
 from riskloom.functions.clock import moment
 from riskloom.models.cross_validation import cross_validate
 from riskloom.models.inputs import TrainingData
@@ -139,6 +140,18 @@ def boosting_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_on_history(training.train_with_patience, spark, data_dir)
 
 
+def neural_net_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The net's loss, held-back accuracy and validation AUC pass by pass, until 20 in a row have added nothing."""
+    return _run_on_history(training.train_network_with_patience, spark, data_dir)
+
+
+def train_on_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the rule-based features, train the ensemble on those and the amount, and score the validation payments."""
+    inputs, output = (TRANSACTIONS.path(data_dir), RISK_THRESHOLDS.path(data_dir)), scratch_folder(spark, "training")
+    table = feature_tables.write_flag_training_set(spark, *inputs, output)
+    return training.train_on_features(spark, table, output, TRAINING_END, ",".join(["amount", *flags.FEATURES]))
+
+
 def cross_validate_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's AUC on five stratified folds of the training period."""
     return cross_validate(TrainingData.from_transactions(TRANSACTIONS.load(spark, data_dir), TRAINING_END))
