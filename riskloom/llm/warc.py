@@ -80,8 +80,10 @@ def revisit_head(head: Column, serial: Column, original: Mapping[str, Column]) -
     return F.concat(_header(F.regexp_replace(warc_header(head), replaced, ""), fields), http_head)
 
 
-def write_warc_files(records: DataFrame, folder: str) -> None:
-    """Write a new folder with one .warc.gz file for each partition and one gzip member for each record.
+def write_warc_files(records: DataFrame, folder: str, records_per_file: int = 20_000) -> None:
+    """Write a new folder of .warc.gz files with one gzip member for each record.
+
+    A partition is cut into files of `records_per_file`, as a reading task holds a whole compressed file.
 
     The bytes go through Spark's text writer, which reaches every file system and commits retried tasks once.
     It insists on ending each row with a separator, so it is left to write the zero that ends each member.
@@ -90,11 +92,13 @@ def write_warc_files(records: DataFrame, folder: str) -> None:
     record = F.concat("head", F.coalesce("payload", F.lit(b"")), F.lit(_BLANK_LINE))
     compress = sliced_udf(spark, _gzip_members, "binary")
     members = records.where(F.isnotnull("head")).select(compress(record).cast("string"))
-    members.write.text(folder, compression="none", lineSep="\0")
-    file_system, pattern = locate(spark, f"{folder}/part-*.txt")
-    for written in file_system.globStatus(pattern):
-        path = written.getPath()
-        file_system.rename(path, locate(spark, path.toString().removesuffix(".txt") + ".warc.gz")[1])
+    members.write.option("maxRecordsPerFile", records_per_file).text(folder, compression="none", lineSep="\0")
+    file_system, location = locate(spark, folder)
+    for path in (written.getPath() for written in file_system.listStatus(location)):
+        final = locate(spark, path.toString().removesuffix(".txt") + ".warc.gz")[1]
+        # Hadoop reports a refused rename only by its result, and readers would pass over the file.
+        if path.getName().endswith(".txt") and not file_system.rename(path, final):
+            raise OSError(f"Could not rename {path.toString()} to {final.getName()}.")
 
 
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:

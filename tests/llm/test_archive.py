@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import zlib
 from datetime import datetime
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.archive import ContentArchive, capture_index
 from riskloom.llm.warc import page_records, read_warc_files, write_warc_files
+from riskloom.sources.files import locate
 from tests.llm.samples import bag, frame, prose
 
 PAGES = "page_id long, url string, html string"
@@ -79,6 +81,23 @@ def test_damage_is_reported(spark, tmp_path):
         read_warc_files(spark, f"{tmp_path}/cut.warc").collect()
 
 
+def test_a_large_partition_is_cut_into_several_files(spark, tmp_path):
+    records = page_records(frame(spark, [(n, None, str(n)) for n in range(5)], PAGES), CAPTURED_AT)
+    write_warc_files(records.coalesce(1), f"{tmp_path}/warc", records_per_file=2)
+    assert len(list(tmp_path.glob("warc/*.warc.gz"))) == 3
+    assert bag(read_warc_files(spark, f"{tmp_path}/warc")) == bag(records)
+
+
+def test_a_file_that_cannot_be_renamed_is_reported(spark, tmp_path, monkeypatch):
+    def refusing_renames(session, path):
+        file_system, location = locate(session, path)
+        return SimpleNamespace(listStatus=file_system.listStatus, rename=lambda *_: False), location
+
+    monkeypatch.setattr("riskloom.llm.warc.locate", refusing_renames)
+    with pytest.raises(OSError, match="Could not rename"):
+        write_warc_files(page_records(frame(spark, [(1, None, "x")], PAGES), CAPTURED_AT), f"{tmp_path}/warc")
+
+
 def test_no_pages(spark, tmp_path):
     archive = ContentArchive.create(page_records(frame(spark, [], PAGES), CAPTURED_AT), str(tmp_path))
     write_warc_files(archive.deduplicated_records(), f"{tmp_path}/warc")
