@@ -91,10 +91,10 @@ def canonical_turns(records: DataFrame, layouts: Mapping[str, Sequence[Turn]] =
     """From (conv_id, turn, record) to (conv_id, turn, step, role, text); `step` numbers the turns of one record.
 
     A text may be a string or a list of strings and text parts, which become lines. Null roles and texts are empty.
-    Records that are null, are not JSON objects with unique keys, or fit no layout give no turns; `layout_catalog`
-    counts them. Repeated rows give repeated turns, and other columns are ignored.
+    Records that are null, are not JSON objects with unique keys, or fit no layout give no turns; `unmatched_records`
+    returns them. Repeated rows give repeated turns, and other columns are ignored.
     """
-    catalog = materialize(layout_catalog(records, layouts).where("layout is not null").select("fingerprint", "layout"))
+    catalog = _known_fingerprints(records, layouts)
     used = sorted(row.layout for row in catalog.select("layout").distinct().collect())
     mappings = (
         F.when(F.col("layout") == name, F.concat(*(turn.read(F.col("parsed")) for turn in layouts[name])))
@@ -110,6 +110,20 @@ def canonical_turns(records: DataFrame, layouts: Mapping[str, Sequence[Turn]] =
     )
 
 
+def unmatched_records(records: DataFrame, layouts: Mapping[str, Sequence[Turn]] = LAYOUTS) -> DataFrame:
+    """The rows of (conv_id, turn, record) that fit no layout, with the `paths` from which to declare one.
+
+    Null and malformed records are among them and have no paths. Repeated rows all stay, and other columns are ignored.
+    """
+    known = broadcast_if_small(_known_fingerprints(records, layouts), 64)
+    unmatched = _fingerprinted(records.select("conv_id", "turn", "record")).join(known, "fingerprint", "left_anti")
+    return unmatched.select("conv_id", "turn", "record", "paths")
+
+
+def _known_fingerprints(records: DataFrame, layouts: Mapping[str, Sequence[Turn]]) -> DataFrame:
+    return materialize(layout_catalog(records, layouts).where("layout is not null").select("fingerprint", "layout"))
+
+
 def _text_at(holder: Column, path: str) -> Column:
     def text_of(part: Column) -> Column:
         is_plain = F.schema_of_variant(part) == "STRING"

@@ -8,7 +8,7 @@ import random
 
 import pytest
 
-from riskloom.llm.chat_layouts import canonical_turns, layout_catalog
+from riskloom.llm.chat_layouts import canonical_turns, layout_catalog, unmatched_records
 from riskloom.llm.chat_template import ChatTemplate, format_conversations, summarize_formatted
 from tests.llm.samples import bag, frame
 
@@ -86,3 +86,12 @@ def test_ambiguous_markers_are_refused():
 
 def test_no_records(spark):
     assert summarize_formatted(format_conversations(canonical_turns(frame(spark, [], RECORDS)))).collect() == []
+
+
+def test_every_record_is_either_converted_or_handed_back(spark):
+    # These records are made up for the test, and one is cut off on purpose.
+    texts = ['{"prompt": "hi", "completion": "hello"}', '{"ask": {"text": "hi"}}', '{"prompt": ', None, None]
+    records = spark.createDataFrame([(1, 0, text) for text in texts], "conv_id long, turn int, record string")
+    assert sorted(row.text for row in canonical_turns(records).collect()) == ["hello", "hi"]
+    unmatched = sorted((row.record or "", row.paths) for row in unmatched_records(records).collect())
+    assert unmatched == [("", []), ("", []), (texts[1], ["ask", "ask.text"]), (texts[2], [])]
