@@ -7,15 +7,24 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.bucketed import read_bucketed, write_distinct
 from riskloom.llm.execution import broadcast_if_small, materialize, write_table
+from riskloom.llm.tiles import block_count, block_of
 from riskloom.llm.warc import PAGE_ID_FIELD, field, revisit_head
+from riskloom.session import shuffle_partitions
+
+# A task rebuilds about this many bytes of records: those of one bucket, or a share of those of one popular payload.
+TASK_BYTES = 32 << 20
 
 _ORIGINAL_FIELDS = ("WARC-Record-ID", "WARC-Target-URI", "WARC-Date")
 
 
 @dataclass(frozen=True)
 class ContentArchive:
-    """The tables `heads` (serial, head, digest, payload_bytes) and `payloads` (digest, payload)."""
+    """The tables `heads` (serial, head, digest, payload_bytes) and `payloads` (digest, payload).
+
+    Payloads lie in buckets by digest. Rebuilding records moves only the heads, and a filter on a digest reads one file.
+    """
 
     heads: DataFrame
     payloads: DataFrame
@@ -24,8 +33,8 @@ class ContentArchive:
     def create(cls, records: DataFrame, folder: str) -> ContentArchive:
         """Store records (head, payload) in a new folder. A payload that belies its declared SHA-256 is an error.
 
-        A null payload is empty, repeated records all stay, and no records give an empty archive. Only payloads that
-        occur more than once are shuffled, and every task first drops its own copies of them.
+        A null payload is empty, repeated records all stay, and no records give an empty archive. Payloads are
+        shuffled this once, and every task first drops its own copies of them.
         """
         payload = F.coalesce("payload", F.lit(b""))
         addressed = records.select("head", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
@@ -36,14 +45,14 @@ class ContentArchive:
         size = F.length("payload").cast("long").alias("payload_bytes")
         heads = write_table(addressed.select(serial, "head", digest, size), f"{folder}/heads")
 
-        repeated = broadcast_if_small(materialize(heads.groupBy("digest").count().where("count > 1")), 96)
-        contents = addressed.select("digest", "payload")
-        once = contents.join(repeated, "digest", "left_semi").dropDuplicates(["digest"])
-        return cls(heads, write_table(contents.join(repeated, "digest", "left_anti").union(once), f"{folder}/payloads"))
+        buckets = heads.agg(_tasks_needed()).first()[0] or 1
+        write_distinct(addressed.select("digest", "payload"), f"{folder}/payloads", "digest", buckets)
+        return cls.open(records.sparkSession, folder)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> ContentArchive:
-        return cls(spark.read.parquet(f"{folder}/heads"), spark.read.parquet(f"{folder}/payloads"))
+        payloads = read_bucketed(spark, f"{folder}/payloads", "digest", "digest string, payload binary")
+        return cls(spark.read.parquet(f"{folder}/heads"), payloads)
 
     def records(self) -> DataFrame:
         """The original records, byte for byte. A payload that is missing or doesn't match its digest is an error."""
@@ -69,9 +78,22 @@ class ContentArchive:
         return self._with_payloads(marked.where(~is_revisit)).union(revisits)
 
     def _with_payloads(self, heads: DataFrame) -> DataFrame:
+        """Heads go to their payload's bucket, unless they would overfill its task; then the payload goes to them."""
+        shares = F.least(_tasks_needed(), F.count("*")).alias("shares")
+        popular = broadcast_if_small(materialize(heads.groupBy("digest").agg(shares).where("shares > 1")), 96)
+        whole = heads.join(popular, "digest", "left_anti").join(self.payloads, "digest", "left")
+        if popular.count():
+            whole = whole.unionByName(self._join_in_shares(heads, popular))
         is_damaged = ~F.sha2("payload", 256).eqNullSafe(F.col("digest"))
-        payload = _unless(is_damaged, "The archive has lost or damaged the payload", "payload")
-        return heads.select("head", "digest").join(self.payloads, "digest", "left").select("head", payload)
+        return whole.select("head", _unless(is_damaged, "The archive has lost or damaged the payload", "payload"))
+
+    def _join_in_shares(self, heads: DataFrame, popular: DataFrame) -> DataFrame:
+        shares, keys = F.col("shares"), ["digest", "share"]
+        copies = self.payloads.join(popular, "digest").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+        dealt = heads.join(popular, "digest").withColumn("share", block_of("serial", shares).cast("long"))
+        # Heads are so small that adaptive execution would merge the shares again, unless their number is given.
+        dealt = dealt.repartition(shuffle_partitions(heads.sparkSession), *keys)
+        return dealt.join(copies, keys, "left").drop("share", "shares")
 
 
 def page_id(head: Column) -> Column:
@@ -104,6 +126,10 @@ def capture_index(records: DataFrame) -> DataFrame:
     return index.select("page_id", *measures, "record_type", "refers_to")
 
 
+def _tasks_needed() -> Column:
+    return block_count(F.sum(F.zeroifnull(F.length("head")) + F.col("payload_bytes")), TASK_BYTES)
+
+
 def _unless(is_wrong: Column, complaint: str, column: str) -> Column:
     failure = F.raise_error(F.concat_ws(" ", F.lit(complaint), "digest"))
     return F.when(is_wrong, failure).otherwise(F.col(column)).alias(column)

@@ -6,12 +6,13 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import byte_lengths, numbers, run_offsets, slices_within
@@ -44,12 +45,18 @@ def temporary_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+@contextmanager
+def table_writer(rows: DataFrame) -> Iterator[DataFrameWriter]:
+    """A Parquet writer whose shuffle files are released as soon as it has written, as nothing needs them."""
+    with session_setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        yield rows.write.format("parquet").option("parquet.block.size", 16 << 20).option("compression", "zstd")
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and read it back. Its shuffle files are released at once, as nothing needs them."""
-    spark = rows.sparkSession
-    with session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    """Write a new Parquet table and read it back."""
+    with table_writer(rows) as writer:
+        writer.save(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import re
 import zlib
+from collections import Counter
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -11,6 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from riskloom.llm.archive import ContentArchive, capture_index
+from riskloom.llm.bucketed import write_distinct
 from riskloom.llm.warc import page_records, read_warc_files, write_warc_files
 from riskloom.sources.files import locate
 from tests.llm.samples import bag, frame, prose
@@ -58,6 +61,40 @@ def test_revisits_and_exact_reconstruction_on_odd_rows(spark, tmp_path):
     assert sum(hot.encode() in member for member in written) == 1
 
 
+def test_rebuilding_records_leaves_the_payloads_in_place(spark, tmp_path, monkeypatch, no_broadcasts):
+    monkeypatch.setattr("riskloom.llm.archive.TASK_BYTES", 10_000)
+    records = page_records(frame(spark, [(n, None, prose(n, 100)) for n in range(50)], PAGES), CAPTURED_AT)
+    folder = tmp_path / "it's an archive"
+    ContentArchive.create(records, str(folder))
+    archive = ContentArchive.open(spark, str(folder))
+    assert bag(archive.records()) == bag(records)
+    plan = archive.records()._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and not re.search(r"Exchange.*\n.*(Filter.*\n.*)?FileScan.*Bucketed: true", plan)
+    buckets = [re.search(r"_(\d+)\.c000", file.name)[1] for file in folder.glob("payloads/*.parquet")]
+    assert len(buckets) == len(set(buckets)) > 3
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_the_records_of_a_popular_payload_are_rebuilt_by_many_tasks(spark, tmp_path, monkeypatch, no_broadcasts):
+    monkeypatch.setattr("riskloom.llm.archive.TASK_BYTES", 10_000)
+    hot = prose(0, 100)
+    records = page_records(frame(spark, [(n, None, hot if n % 4 else str(n)) for n in range(400)], PAGES), CAPTURED_AT)
+    archive = ContentArchive.create(records, str(tmp_path))
+    rebuilt = archive.records().withColumn("task", F.spark_partition_id()).collect()
+    assert bag(row[:2] for row in rebuilt) == bag(records)
+    assert max(Counter(row.task for row in rebuilt if row.payload == hot.encode()).values()) < 100
+
+
+def test_an_existing_archive_is_never_replaced(spark, tmp_path):
+    records = page_records(frame(spark, [(1, None, "first")], PAGES), CAPTURED_AT)
+    ContentArchive.create(records, str(tmp_path))
+    with pytest.raises(PySparkException, match="already exists"):
+        ContentArchive.create(records, str(tmp_path))
+    with pytest.raises(PySparkException, match="non-empty"):
+        write_distinct(spark.range(1), f"{tmp_path}/payloads", "id", 1)
+    assert bag(ContentArchive.open(spark, str(tmp_path)).records()) == bag(records)
+
+
 def test_foreign_records_come_back_byte_for_byte(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/plain.warc").write_bytes(b"".join(FOREIGN))
