@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.arrays import changes, lists, owners, ranges, sliding_argmin, structs
 from riskloom.llm.execution import ROW_KEY, broadcast_if_small, materialize, row_key, sliced_udf
 from riskloom.llm.spans import merge_overlaps, total_length
+from riskloom.llm.sparse_join import join_sparse
 from riskloom.llm.words import AT_PUNCTUATION, Words
 
 # The Bloom filter that keeps hopeless fingerprints out of the join never exceeds this many 64-bit cells.
@@ -59,9 +60,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """The rows in which `find_contamination` hits no word, with all their columns."""
-    hit = broadcast_if_small(_match(docs, benchmark, window_words)[1].select(ROW_KEY))
-    own_key = row_key(docs["doc_id"], docs["text"])
-    return docs.join(hit, [own == hit[name] for own, name in zip(own_key, ROW_KEY)], "left_anti")
+    _, hits = _match(docs, benchmark, window_words)
+    return join_sparse(docs, hits, dict(zip(ROW_KEY, row_key(docs["doc_id"], docs["text"]))), "left_anti")
 
 
 def _match(docs: DataFrame, benchmark: DataFrame, window_words: int) -> tuple[DataFrame, DataFrame]:

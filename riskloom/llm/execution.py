@@ -64,10 +64,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, f"{temporary_folder(rows.sparkSession, 'corpus')}/rows")
 
 
+def fits_broadcast(rows: DataFrame, row_bytes: Column | int) -> bool:
+    return (rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame, row_bytes: Column | int = 32) -> DataFrame:
     """Measure stored rows and mark them for a broadcast if they fit; otherwise their join shuffles."""
-    total = rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
-    return F.broadcast(rows) if total <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if fits_broadcast(rows, row_bytes) else rows
 
 
 def bounded_sample(rows: DataFrame, key: Column, size: int) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.arrays import byte_lengths, flat_bytes, lists, numbers, offsets_of, slices_within, structs
 from riskloom.llm.components import connected_components
 from riskloom.llm.execution import SLICE_BYTES, broadcast_if_small, map_groups, materialize, sliced_udf
+from riskloom.llm.sparse_join import join_sparse
 from riskloom.llm.superminhash import shingle_sets, signatures
 from riskloom.llm.tiles import TILE, block_count, block_of, deal_to_tiles, tile_sides
 
@@ -95,12 +96,12 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSet
         .agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
         .where("doc_id is not null and (not kept or rows > 1)")
     )
-    ordinary = docs.join(broadcast_if_small(verdicts.select("doc_id")), "doc_id", "left_anti").to(docs.schema)
+    ordinary = join_sparse(docs, verdicts, ["doc_id"], "left_anti")
     repeated_ids = verdicts.where("kept").select("doc_id")
     if not repeated_ids.count():
         return ordinary
     row = F.struct(*(docs[position] for position in range(len(docs.columns))))
-    repeated = docs.join(broadcast_if_small(repeated_ids), "doc_id", "left_semi").select(row.alias("row"))
+    repeated = join_sparse(docs, repeated_ids, ["doc_id"], "left_semi").select(row.alias("row"))
     least = F.min_by("row", F.struct(F.isnull("row.text"), "row.text", F.to_json("row"))).alias("row")
     return ordinary.union(repeated.groupBy("row.doc_id").agg(least).select("row.*"))
 
@@ -164,7 +165,7 @@ def _links_within(tiles: DataFrame, sets: DataFrame, texts: DataFrame, settings:
     signed = tiles.select(*TILE, "block", "band", "group", "doc_id").join(sets.drop("set_key"), "doc_id")
     suspects = materialize(map_groups(signed, TILE, partial(_screen, settings), _SUSPECTS))
     version = ["doc_id", "text_key"]
-    wanted = texts.join(broadcast_if_small(suspects.select(version)), version, "left_semi").dropDuplicates(version)
+    wanted = join_sparse(texts, suspects, version, "left_semi").dropDuplicates(version)
     cells = suspects.join(wanted, version)
     return materialize(map_groups(cells, [*TILE, "cell"], partial(_verify, settings), "doc_id long, other long"))
 

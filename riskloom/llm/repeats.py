@@ -42,6 +42,7 @@ from riskloom.llm.execution import (
     row_key,
 )
 from riskloom.llm.spans import covered, gaps, merge_overlaps
+from riskloom.llm.sparse_join import join_sparse
 
 MAX_SHARD_BYTES = 3 << 19
 # Anchors up to this frequent are sharded by a place where they occur, so that neighbouring anchors of a copied
@@ -82,7 +83,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_shard_bytes: int =
 
     removed, size = F.coalesce("removed", F.array()), F.length("content").cast("long")
     remains = F.transform(gaps(removed, size), lambda gap: covered(F.col("content"), gap).cast("string"))
-    return texts.join(broadcast_if_small(removals, 48 + 32 * F.size("removed")), ROW_KEY, "left").select(
+    return join_sparse(texts, removals, ROW_KEY, "left", 48 + 32 * F.size("removed")).select(
         "doc_id",
         size.alias("n_bytes"),
         removed.alias("removed"),
@@ -108,7 +109,7 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_sizes: Sequence[int],
     )
     own_runs = F.sort_array(F.collect_set(F.struct("first", "stop", "shard"))).alias("runs")
     suspect = materialize(runs.join(broadcast_if_small(materialize(shards)), "anchor").groupBy(ROW_KEY).agg(own_runs))
-    suspect_texts = texts.join(broadcast_if_small(suspect.select(ROW_KEY)), ROW_KEY, "left_semi").join(suspect, ROW_KEY)
+    suspect_texts = join_sparse(texts, suspect, ROW_KEY, "left_semi").join(suspect, ROW_KEY)
     excerpts = materialize(map_batches(suspect_texts, partial(_cut_excerpts, window), _EXCERPTS))
 
     merged = F.sum("copies").alias("copies"), F.any_value("content").alias("content")
