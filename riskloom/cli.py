@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,10 +100,14 @@ def training_settings(text: str) -> TrainingSettings:
 _CONVERTERS = {"str": str, "int": int, "float": float, "datetime": utc_time}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="riskloom", description="Card-fraud risk analytics on Apache Spark.")
+def build_parser(
+    jobs: Mapping[str, Callable] = COMMANDS,
+    program: str = "riskloom",
+    purpose: str = "Card-fraud risk analytics on Apache Spark.",
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -112,8 +116,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
-    job = COMMANDS[options.pop("command")]
+    run_command(COMMANDS, build_parser().parse_args(argv))
+
+
+def run_command(jobs: Mapping[str, Callable], arguments: argparse.Namespace) -> None:
+    options = dict(vars(arguments))
+    job = jobs[options.pop("command")]
     if "interval" in options:
         options["pacing"] = Pacing(options.pop("files_per_batch"), options.pop("interval"))
     try:
