@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.pii.candidates import KINDS, LOOSE, STRICT, TRIGGER, propose
 from riskloom.llm.pii.features import describe
 from riskloom.llm.spans import gaps, let, merge_overlaps, with_reach
+from riskloom.sources.files import read_json, write_json
 
 _TREES = "array<array<struct<feature: int, limit: double, left: int, right: int, value: double>>>"
 _BYTE_ORDER_MARK = bytes.fromhex("0000feff")
@@ -25,6 +26,13 @@ class PiiDetector:
     depth: int
     thresholds: Mapping[str, float] = field(default_factory=dict)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        write_json(spark, path, asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PiiDetector:
+        return cls(**read_json(spark, path))
+
     def probability(self, features: Column) -> Column:
         def log_odds(values: Column) -> Column:
             def leaf(tree: Column) -> Column:
@@ -84,6 +92,12 @@ class PiiDetector:
         return F.coalesce(let(merge_overlaps(self.spans(text)), rewritten), text)
 
 
+def redact_documents(docs: DataFrame, detector: PiiDetector) -> DataFrame:
+    """All rows and columns, with `text` redacted and `n_chars`, if there is one, brought up to date."""
+    redacted = docs.withColumn("text", detector.redacted(F.col("text")))
+    return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
+
+
 def _span(candidate: Column, is_strict: bool, score: Column) -> Column:
     place = (candidate[name].alias(name) for name in ("start", "end", "kind"))
     return F.struct(*place, F.lit(is_strict).alias("is_strict"), score.alias("score"))

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import io
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.byte_network import CHUNK_BYTES, STRIDE, ByteNetwork, Schedule, padded, train
 from riskloom.llm.execution import bounded_sample, materialize, sliced_udf
+from riskloom.sources.files import read_bytes, write_bytes
 
 MIN_SCORE = 0.3
 
@@ -54,6 +56,18 @@ def fit_quality(
     return train(chunks, np.array([row.label for row in rows]), schedule)
 
 
+def save_network(spark: SparkSession, network: ByteNetwork, path: str) -> None:
+    """Write the weights as one NumPy archive, on any file system that Spark reaches."""
+    content = io.BytesIO()
+    np.savez(content, *network.weights)
+    write_bytes(spark, path, content.getvalue())
+
+
+def load_network(spark: SparkSession, path: str) -> ByteNetwork:
+    with np.load(io.BytesIO(read_bytes(spark, path))) as weights:
+        return ByteNetwork(*weights.values())
+
+
 def quality_score(docs: DataFrame, network: ByteNetwork) -> Column:
     """The probability that a row is good, from its whole text and nothing else. Null scores like an empty text."""
     return sliced_udf(docs.sparkSession, partial(_score, ByteNetwork(*network.weights)), "double")(docs["text"])
