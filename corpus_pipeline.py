@@ -7,23 +7,28 @@ every stage; the operators' docstrings say what becomes of null and repeated ids
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.llm.decontamination import drop_contaminated
-from riskloom.llm.execution import materialize
+from riskloom.llm.execution import temporary_folder, write_table
 from riskloom.llm.near_duplicates import drop_near_duplicates
 from riskloom.llm.pieces import encode_documents, read_model
+from riskloom.llm.pii.detector import redact_documents
 from riskloom.llm.pii.examples import planted_examples
 from riskloom.llm.pii.training import fit_detector
 from riskloom.llm.quality import drop_low_quality, fit_quality, is_held_out
 from riskloom.llm.tables import read_table
+from riskloom.sources.files import remembered
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality network rejects."""
-    labels = read_table(spark, sf_dir, "labels").where(~is_held_out(F.col("doc_id")))
-    return drop_low_quality(docs, fit_quality(docs, labels))
+    labels = read_table(spark, sf_dir, "labels")
+    return drop_low_quality(docs, fit_quality(docs, labels.where(~is_held_out(labels["doc_id"]))))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +43,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders, and bring `n_chars` up to date."""
-    redacted = docs.withColumn("text", fit_detector(planted_examples(docs)).redacted(F.col("text")))
-    return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
+    return redact_documents(docs, fit_detector(planted_examples(docs)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +62,22 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the `documents` table. Each result is written to the shared folder and read from there."""
+    return run_into(spark, sf_dir, temporary_folder(spark, "pipeline"))
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like `run`, but keep every stage's result in `output`, so that a failed run resumes after its last whole stage.
+
+    A finished stage leaves NAME.json, with its table and its number of rows. Every attempt writes a table of its own,
+    so nothing is overwritten and no partial table is ever read. Use a new folder for other input.
+    """
+
+    def store(name: str, stage: Callable[..., DataFrame], docs: DataFrame) -> dict:
+        table = f"{name}-{uuid.uuid4().hex}"
+        return {"table": table, "rows": write_table(stage(spark, docs, sf_dir), f"{output}/{table}").count()}
+
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        finished = remembered(spark, f"{output}/{name}.json", partial(store, name, stage, docs))
+        docs = spark.read.parquet(f"{output}/{finished['table']}")
     return docs
