@@ -1,5 +1,9 @@
 from __future__ import annotations
 
+import json
+
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -36,6 +40,27 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
     assert bag(decode_documents(encoded, read_model())) == bag(docs.select("doc_id", F.coalesce("text", F.lit(""))))
 
 
+def test_a_failed_run_resumes_after_its_last_whole_stage(spark, tmp_path, output, monkeypatch):
+    write_tables(spark, tmp_path, [(n, "text") for n in range(10)], [], [])
+    started = []
+
+    def keeping(name, condition):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, stage
+
+    even, failing = keeping("even", "doc_id % 2 = 0"), keeping("small", "isnull(assert_true(doc_id < 5, 'halfway'))")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [even, failing])
+    with pytest.raises(PySparkException, match="halfway"):
+        corpus_pipeline.run_into(spark, str(tmp_path), output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [even, keeping("small", "doc_id < 5")])
+    assert bag(corpus_pipeline.run_into(spark, str(tmp_path), output).select("doc_id")) == bag([(0,), (2,), (4,)])
+    assert started == ["even", "small", "small"]
+    assert json.loads((tmp_path / "output/even.json").read_text())["rows"] == 5
+
+
 def test_empty_tables_pass_through(spark, tmp_path):
     write_tables(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
