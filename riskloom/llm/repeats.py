@@ -78,8 +78,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_shard_bytes: int =
     anchor_sizes = [max(8, round(share * min_bytes)) for share in (0.32, 0.92, 1)]
     single = texts.drop("doc_id").withColumn("copies", F.lit(1))
     spans = _repeated_spans(single, min_bytes, anchor_sizes, max_shard_bytes)
-    runs = merge_overlaps(F.sort_array(F.collect_set(F.struct("start", "end"))), join_touching=True)
-    removals = materialize(spans.groupBy(ROW_KEY).agg(runs.alias("removed")))
+    removals = materialize(_maximal_runs(spans))
 
     removed, size = F.coalesce("removed", F.array()), F.length("content").cast("long")
     remains = F.transform(gaps(removed, size), lambda gap: covered(F.col("content"), gap).cast("string"))
@@ -123,11 +122,19 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_sizes: Sequence[int],
         spans = search(distinct.join(crowded, "shard", "left_anti")).union(again)
     else:
         spans = search(distinct)
-    return excerpts.join(spans, ROW_KEY).selectExpr(
+    # Longer anchors report an excerpt in many overlapping pieces, which must not be repeated for each of its copies.
+    found = excerpts.join(_maximal_runs(spans), ROW_KEY).select("owner_id", "owner_hash", "offset", F.inline("removed"))
+    return found.selectExpr(
         "owner_id as row_id", "owner_hash as row_hash", "offset + start as start", "offset + end as end"
     )
 
 
+def _maximal_runs(spans: DataFrame) -> DataFrame:
+    """One row per text, with its spans as `removed`, joined wherever they overlap or touch."""
+    runs = merge_overlaps(F.sort_array(F.collect_set(F.struct("start", "end"))), join_touching=True)
+    return spans.groupBy(ROW_KEY).agg(runs.alias("removed"))
+
+
 def _anchor_runs(window: int, anchor_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of consecutive windows with one anchor. It `recurs` if the run alone shows that it is not unique."""
     for batch in batches:

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from riskloom.llm.burrows_wheeler import common_prefixes, sorted_rotations
 from riskloom.llm.queries import repeated_substrings
-from riskloom.llm.repeats import remove_repeats
+from riskloom.llm.repeats import _repeated_spans, remove_repeats
 from riskloom.llm.tables import read_table
 from tests.llm.samples import bag, edited, frame, odd_documents, prose
 
@@ -73,5 +73,16 @@ def test_crowded_shards_are_split_without_losing_a_repeat(spark, no_broadcasts):
     assert found(spark, rows, min_bytes=40, max_shard_bytes=300) == bag(brute_force(rows, 40))
 
 
+def test_copies_of_a_crowded_excerpt_get_its_spans_already_merged(spark):
+    generator = random.Random(1)
+    passage = "".join(generator.choices("abcdefgh", k=120))
+    texts = [passage] * 200 + [f"{passage[:at]}#{passage[at + 1 :]}" for at in range(len(passage))]
+    rows = frame(spark, list(enumerate(texts))).selectExpr(
+        "doc_id as row_id", "xxhash64(text) as row_hash", "cast(text as binary) as content", "1 as copies"
+    )
+    whole, split = (_repeated_spans(rows, 40, [13, 40], limit).where("row_id < 200").count() for limit in (10**6, 300))
+    assert 200 <= split == whole
+
+
 def test_no_documents(spark):
     assert not found(spark, [])
