@@ -24,6 +24,8 @@ MAX_SLICES = 10_000
 SAMPLED_ROWS_PER_SLICE = 32
 # A key is heavy when it alone would fill more than a partition.
 HEAVY_ABOVE_SLICES = SLICES_PER_PARTITION
+# The rows of light keys that one task gets. It holds them once for each sort, however well they compress in a shuffle.
+TASK_ROWS = 250_000
 
 # Key hashes take 8 bytes each, so a broadcast of this many stays within tens of megabytes.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -57,24 +59,33 @@ class HeavyKeys:
 
 @dataclass(frozen=True)
 class KeySample:
-    """About `rows_per_slice` rows for each slice of a table; no rows if no key can be heavy."""
+    """About `rows_per_slice` rows for each slice of a table; no rows if no key can be heavy.
+
+    `tasks` is how many the table needs. Small tables leave that to adaptive execution.
+    """
 
     rows: DataFrame | None = None
     rows_per_slice: int = SAMPLED_ROWS_PER_SLICE
+    tasks: int | None = None
     _found: dict[tuple[str, ...], HeavyKeys] = field(default_factory=dict)
 
     @classmethod
     def of(cls, rows: DataFrame) -> KeySample:
         """Sample `rows`, which are read twice: pass a narrow scan or a checkpoint."""
         spark, row_count = rows.sparkSession, rows.count()
+        tasks = max(spark.sparkContext.defaultParallelism, math.ceil(row_count / TASK_ROWS))
         slice_rows = max(
             int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))),
-            math.ceil(row_count / min(shuffle_partitions(spark) * SLICES_PER_PARTITION, MAX_SLICES)),
+            math.ceil(row_count / min(max(tasks, shuffle_partitions(spark)) * SLICES_PER_PARTITION, MAX_SLICES)),
         )
         if row_count <= HEAVY_ABOVE_SLICES * slice_rows:
             return cls()
         per_slice = min(SAMPLED_ROWS_PER_SLICE, slice_rows)
-        return cls(checkpoint(rows.sample(per_slice / slice_rows, seed=1).hint("rebalance")), per_slice)
+        return cls(checkpoint(rows.sample(per_slice / slice_rows, seed=1).hint("rebalance")), per_slice, tasks)
+
+    def spread(self, rows: DataFrame, key: str) -> DataFrame:
+        """Bring each key's rows together, in enough partitions that their size doesn't grow with the table."""
+        return rows.repartition(self.tasks, key) if self.tasks else rows.repartition(key)
 
     def heavy(self, keys: Sequence[str]) -> HeavyKeys:
         keys = tuple(keys)
@@ -97,8 +108,8 @@ def per_key(
     """
     heavy = sample.heavy([key])
     if not heavy:
-        return compute(rows.repartition(key), KeySample())
-    light = compute(rows.where(~heavy.match).repartition(key), KeySample())
+        return compute(sample.spread(rows, key), KeySample())
+    light = compute(sample.spread(rows.where(~heavy.match), key), KeySample())
     return light.unionByName(compute(rows.where(heavy.match), sample))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import ColumnLike, as_column, named
 from riskloom.operators.skew import KeySample, per_key
 from riskloom.operators.slices import Cuts
-from riskloom.session import checkpoint, shuffle_partitions
+from riskloom.session import checkpoint
 
 _SLICE = "_slice"
 _START = Window.unboundedPreceding
@@ -179,8 +179,9 @@ class SplitWindow:
             forwarded = placed.withColumn(_SLICE, F.explode(other_slices)).withColumns(inputs)
             entries = entries.unionByName(self._only_delayed(forwarded, cuts.splits_ties), allowMissingColumns=True)
 
-        # Dealt out in turn, slices neither collide by hash nor get merged again for compressing well.
-        dealt = entries.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
+        # With a partition each, slices neither collide by hash nor get merged again for compressing well.
+        # Spare ones would do harm: a join that turns into a broadcast shares out partitions by number, not by size.
+        dealt = entries.repartitionById(cuts.size + 1, _SLICE)
         carried = F.col("_carried")
         results = {name: measure.merge(F.col(name), carried[name]) for name, measure in self._measures.items()}
         return (
