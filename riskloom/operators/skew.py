@@ -70,12 +70,15 @@ class KeySample:
     _found: dict[tuple[str, ...], HeavyKeys] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, rows: DataFrame) -> KeySample:
-        """Sample `rows`, which are read twice: pass a narrow scan or a checkpoint."""
+    def of(cls, rows: DataFrame, fan_out: int = 1) -> KeySample:
+        """Sample `rows`, which are read twice: pass a narrow scan or a checkpoint.
+
+        If a task will make about `fan_out` rows of each, tasks and slices are that much smaller.
+        """
         spark, row_count = rows.sparkSession, rows.count()
-        tasks = max(spark.sparkContext.defaultParallelism, math.ceil(row_count / TASK_ROWS))
+        tasks = max(spark.sparkContext.defaultParallelism, math.ceil(row_count * fan_out / TASK_ROWS))
         slice_rows = max(
-            int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))),
+            int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS // fan_out))),
             math.ceil(row_count / min(max(tasks, shuffle_partitions(spark)) * SLICES_PER_PARTITION, MAX_SLICES)),
         )
         if row_count <= HEAVY_ABOVE_SLICES * slice_rows:

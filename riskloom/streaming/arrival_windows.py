@@ -26,6 +26,8 @@ RETENTION = timedelta(days=8)
 _KEPT = RETENTION // timedelta(microseconds=1)
 _WIDEST = max(WINDOW_HOURS) * HOUR
 _ARRIVAL = ["arrival", "is_forgotten", "transaction_id"]
+# Room for the rows that a payment turns into, through its events, their rounds and their changes to runs.
+_FAN_OUT = 4
 
 
 def windows_at_arrival(arrivals: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -37,7 +39,8 @@ def windows_at_arrival(arrivals: DataFrame, earlier: DataFrame) -> DataFrame:
         sample = sample_for_rounds(sample, "customer_id")
         return _add_up(_with_neighbours(_events(payments, sample), sample), arrivals.columns, sample)
 
-    answered = per_key(rows.where(is_usable), "customer_id", KeySample.of(rows.select("customer_id")), compute)
+    customers = KeySample.of(rows.select("customer_id"), _FAN_OUT)
+    answered = per_key(rows.where(is_usable), "customer_id", customers, compute)
     nothing = only_with("customer_id", {name: F.lit(0).cast(kind) for name, kind in WINDOW_FEATURES.items()})
     return answered.unionByName(arrivals.where(~is_usable).withColumns(nothing))
 

@@ -36,6 +36,12 @@ def small_tasks(spark, monkeypatch):
         yield
 
 
+def test_arrival_windows_leave_room_for_the_rows_that_they_add(spark, small_tasks):
+    rows = payments(spark, 600)
+    sizes = task_sizes(windows_at_arrival(rows, rows.limit(0)))
+    assert sum(sizes) == 600 and max(sizes) < 60
+
+
 def test_a_split_key_leaves_no_spare_partitions(spark, small_tasks):
     rows, order = spark.range(2000).selectExpr("0 AS key", "id"), SplitWindow(["key"], ["id"])
     with session_setting(spark, "spark.sql.shuffle.partitions", "200"):
