@@ -36,6 +36,12 @@ def small_tasks(spark, monkeypatch):
         yield
 
 
+@pytest.mark.parametrize("build", [add_velocity_features, add_features, history_features])
+def test_windows_get_as_many_tasks_as_the_table_needs(spark, small_tasks, build):
+    sizes = task_sizes(build(payments(spark, 2400)))
+    assert sum(sizes) == 2400 and max(sizes) < 200
+
+
 def test_arrival_windows_leave_room_for_the_rows_that_they_add(spark, small_tasks):
     rows = payments(spark, 600)
     sizes = task_sizes(windows_at_arrival(rows, rows.limit(0)))
