@@ -23,9 +23,9 @@ def made_before(end: datetime) -> Column:
     return F.col("tx_time") < moment(end)
 
 
-def sample_payments(transactions: DataFrame) -> KeySample:
+def sample_payments(transactions: DataFrame, fan_out: int = 1) -> KeySample:
     """One sample that serves every customer and merchant window over these transactions."""
-    return KeySample.of(transactions.select(*PAYMENT_COLUMNS))
+    return KeySample.of(transactions.select(*PAYMENT_COLUMNS), fan_out)
 
 
 def timeline(*keys: str) -> SplitWindow:

@@ -21,6 +21,7 @@ from riskloom.operators.windows import SplitWindow
 # Two values that differ by no more than this count as the same.
 TOLERANCE = 1e-6
 _COUNT_HOURS = (1, 24)
+_EVENTS_PER_PAYMENT = 2
 
 # Features by name, each with its value in training and in serving.
 _Versions = dict[str, tuple[Column, Column]]
@@ -32,7 +33,7 @@ def skew_by_day(transactions: DataFrame, tolerance: float = TOLERANCE) -> DataFr
     Copies count once. A value on one side only is a disagreement without a difference. Payments without the id that
     a feature needs have no value on either side.
     """
-    sample = sample_payments(transactions)
+    sample = sample_payments(transactions, fan_out=_EVENTS_PER_PAYMENT)
     by_customer = _compare(transactions, "customer_id", "amount", _customer_features, sample)
     by_merchant = _compare(transactions, "merchant_id", "is_fraud", _merchant_features, sample)
     trained, served = F.col("versions.trained"), F.col("versions.served")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.features.point_in_time import history_features
 from riskloom.features.velocity import add_velocity_features
 from riskloom.features.wide import add_features
+from riskloom.monitoring import serving_skew
 from riskloom.operators import skew
 from riskloom.operators.windows import SplitWindow
 from riskloom.session import checkpoint, session_setting
@@ -54,3 +55,11 @@ def test_a_split_key_leaves_no_spare_partitions(spark, small_tasks):
         ranked = checkpoint(order.with_columns(rows, {"rank": order.count()}))
     assert ranked.where("rank = id + 1").count() == 2000
     assert ranked.rdd.getNumPartitions() <= len(task_sizes(ranked)) + 2
+
+
+def test_the_skew_audit_leaves_room_for_both_events_of_a_payment(spark, small_tasks, monkeypatch):
+    parts, events = [], serving_skew._events
+    monkeypatch.setattr(serving_skew, "_events", lambda rows: parts.append(rows) or events(rows))
+    serving_skew.skew_by_day(payments(spark, 1200))
+    sizes = [size for part in parts for size in task_sizes(events(part))]
+    assert sum(sizes) == 4800 and max(sizes) < 200
