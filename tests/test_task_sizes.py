@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.features.point_in_time import history_features
+from riskloom.features.store import features_as_known
 from riskloom.features.velocity import add_velocity_features
 from riskloom.features.wide import add_features
 from riskloom.monitoring import serving_skew
@@ -63,3 +64,10 @@ def test_the_skew_audit_leaves_room_for_both_events_of_a_payment(spark, small_ta
     serving_skew.skew_by_day(payments(spark, 1200))
     sizes = [size for part in parts for size in task_sizes(events(part))]
     assert sum(sizes) == 4800 and max(sizes) < 200
+
+
+def test_lookups_get_as_many_tasks_as_requests_and_history_need(spark, small_tasks):
+    history = payments(spark, 1200)
+    requests = history.withColumn("request_id", F.col("transaction_id").cast("long"))
+    sizes = task_sizes(features_as_known(requests, history))
+    assert sum(sizes) == 1200 and max(sizes) < 100
