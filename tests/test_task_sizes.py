@@ -23,6 +23,7 @@ def payments(spark, count):
         "timestampadd(MINUTE, id, timestamp_ntz '2025-01-01') AS tx_time",
         "double(id) AS amount",
         "int(id % 2) AS is_fraud",
+        "'grocery' AS merchant_category",
     )
     return checkpoint(rows.withColumn("ingested_at", F.col("tx_time")))
 
