@@ -7,14 +7,19 @@ import numpy as np
 from riskloom.llm.arrays import changes, offsets_of, ranges, run_offsets
 
 
-def occurrence_counts(data: np.ndarray, weights: np.ndarray, length: int) -> np.ndarray:
-    """For each position, the total weight of all positions at which the same `length` bytes start, read in a ring."""
+def occurrences(data: np.ndarray, weights: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each position, the total weight of all positions at which the same `length` bytes start, read in a ring.
+
+    The second array marks the earliest position with a weight of each distinct string.
+    """
     order = sorted_rotations(data, length)
     classes = np.flatnonzero(common_prefixes(data[order - 1], length) < length)
     counts = np.empty(len(data), np.int64)
     totals = np.add.reduceat(weights[order], classes, dtype=np.int64)
     counts[order] = np.repeat(totals, np.diff(classes, append=len(data)))
-    return counts
+    is_first = np.zeros(len(data) + 1, bool)
+    is_first[np.minimum.reduceat(np.where(weights[order] > 0, order, len(data)), classes)] = True
+    return counts, is_first[:-1]
 
 
 def sorted_rotations(data: np.ndarray, depth: int) -> np.ndarray:

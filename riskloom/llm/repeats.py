@@ -25,13 +25,14 @@ from riskloom.llm.arrays import (
     flat_bytes,
     mix,
     numbers,
+    offsets_of,
     owners,
     ranges,
     run_offsets,
     slices_within,
     sliding_argmin,
 )
-from riskloom.llm.burrows_wheeler import occurrence_counts
+from riskloom.llm.burrows_wheeler import occurrences
 from riskloom.llm.execution import (
     ROW_KEY,
     SLICE_BYTES,
@@ -93,8 +94,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_shard_bytes: int =
 def _repeated_spans(texts: DataFrame, window: int, anchor_sizes: Sequence[int], max_shard_bytes: int) -> DataFrame:
     """The byte ranges that repeated windows cover, for texts that each stand for a number of `copies`.
 
-    Equal excerpts are indexed once, with their number as weight. The excerpts of a shard that is still too
-    large, such as those around a very common line, are sharded again by longer anchors. The last anchor is
+    Equal excerpts are indexed once, with their number as weight. A shard that is still too large, such as that
+    of a very common line, is searched in parts and then sharded again by longer anchors. The last anchor is
     the window itself.
     """
     runs = materialize(map_batches(texts, partial(_anchor_runs, window, anchor_sizes[0]), _RUNS))
@@ -118,10 +119,33 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_sizes: Sequence[int],
     search = partial(map_groups, keys=["shard"], function=partial(_search_shards, window), schema=_SPANS)
     if len(anchor_sizes) > 1 and crowded.count():
         crowded = broadcast_if_small(crowded)
-        again = _repeated_spans(distinct.join(crowded, "shard", "left_semi"), window, anchor_sizes[1:], max_shard_bytes)
+        again = _crowded_spans(distinct.join(crowded, "shard"), window, anchor_sizes[1:], max_shard_bytes)
         spans = search(distinct.join(crowded, "shard", "left_anti")).union(again)
     else:
         spans = search(distinct)
+    return _in_owners(excerpts, spans)
+
+
+def _crowded_spans(excerpts: DataFrame, window: int, anchor_sizes: Sequence[int], max_shard_bytes: int) -> DataFrame:
+    """The repeated spans of excerpts whose shards, of `total` bytes, are too large for one index.
+
+    A shard is crowded because its excerpts are alike, so most of its windows already repeat within any part of it.
+    Only one occurrence of each window per part goes on to longer anchors, which find the repeats between parts.
+    """
+    parts = excerpts.withColumn("part", F.pmod("row_hash", F.ceil(F.col("total") / max_shard_bytes)))
+    sift = partial(_sift_parts, window)
+    sifted = materialize(map_groups(parts, ["shard", "part"], sift, f"{_SPANS}, content binary"))
+    firsts = (
+        sifted.where("content is not null")
+        .selectExpr("row_id as owner_id", "row_hash as owner_hash", "start as offset", "content", "1 as copies")
+        .selectExpr("*", "owner_id as row_id", "owner_hash ^ offset as row_hash")
+    )
+    between = _repeated_spans(firsts.select(*ROW_KEY, "content", "copies"), window, anchor_sizes, max_shard_bytes)
+    return sifted.where("content is null").drop("content").union(_in_owners(firsts, between))
+
+
+def _in_owners(excerpts: DataFrame, spans: DataFrame) -> DataFrame:
+    """The spans of excerpts, as spans of the texts that these were cut from."""
     # Longer anchors report an excerpt in many overlapping pieces, which must not be repeated for each of its copies.
     found = excerpts.join(_maximal_runs(spans), ROW_KEY).select("owner_id", "owner_hash", "offset", F.inline("removed"))
     return found.selectExpr(
@@ -205,22 +229,45 @@ def _cut_excerpts(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def _search_shards(window: int, batch: pa.RecordBatch, shard_offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Index a few whole shards at a time. Windows that run from one excerpt into the next weigh nothing."""
+    for excerpts, is_repeated, _ in _indexed(window, batch, shard_offsets):
+        yield _spans_of(window, excerpts, is_repeated)[0]
+
+
+def _sift_parts(window: int, batch: pa.RecordBatch, part_offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The spans that repeat within a part and, with their `content`, spans that hold each of its windows once."""
+    for excerpts, is_repeated, is_first in _indexed(window, batch, part_offsets):
+        repeated, _ = _spans_of(window, excerpts, is_repeated)
+        yield repeated.append_column("content", pa.nulls(len(repeated), pa.binary()))
+        data, _ = flat_bytes(excerpts.column("content"))
+        firsts, places = _spans_of(window, excerpts, is_first)
+        yield firsts.append_column("content", pa.array([data[place].tobytes() for place in places], pa.binary()))
+
+
+def _indexed(
+    window: int, batch: pa.RecordBatch, shard_offsets: np.ndarray
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """A few whole shards at a time, with where a repeated window starts and where one starts for the first time.
+
+    Windows that run from one excerpt into the next weigh nothing.
+    """
     shard_bytes = np.add.reduceat(batch.column("size").to_numpy(), shard_offsets[:-1])
     for first, last in slices_within(shard_bytes, _INDEX_BYTES):
         excerpts = batch[shard_offsets[first] : shard_offsets[last]]
         data, offsets = flat_bytes(excerpts.column("content"))
-        row_id, row_hash, sizes, copies = numbers(excerpts, *ROW_KEY, "size", "copies")
+        sizes, copies = numbers(excerpts, "size", "copies")
         weights = np.zeros(len(data), np.int8)
         weights[ranges(offsets[:-1], sizes - window + 1)] = np.repeat(np.minimum(copies, 2), sizes - window + 1)
-        is_repeated = (occurrence_counts(data, weights, window) > 1) & (weights > 0)
-        starts, stops = np.flatnonzero(np.diff(is_repeated, prepend=False)).reshape(-1, 2).T
-        row = owners(offsets, starts)
-        yield pa.record_batch(
-            {
-                "row_id": row_id[row],
-                "row_hash": row_hash[row],
-                "start": starts - offsets[row],
-                "end": stops + window - 1 - offsets[row],
-            }
-        )
+        counts, is_first = occurrences(data, weights, window)
+        yield excerpts, (counts > 1) & (weights > 0), is_first
+
+
+def _spans_of(window: int, excerpts: pa.RecordBatch, is_start: np.ndarray) -> tuple[pa.RecordBatch, Iterator[slice]]:
+    """What each run of marked windows covers: as `_SPANS` of its excerpt, and as a place in all excerpts' bytes."""
+    row_id, row_hash, sizes = numbers(excerpts, *ROW_KEY, "size")
+    starts, stops = np.flatnonzero(np.diff(is_start, prepend=False)).reshape(-1, 2).T
+    offsets, ends = offsets_of(sizes), stops + window - 1
+    row = owners(offsets, starts)
+    spans = pa.record_batch(
+        {"row_id": row_id[row], "row_hash": row_hash[row], "start": starts - offsets[row], "end": ends - offsets[row]}
+    )
+    return spans, map(slice, starts, ends)

@@ -10,6 +10,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from riskloom.llm import repeats as operator
 from riskloom.llm.burrows_wheeler import common_prefixes, sorted_rotations
 from riskloom.llm.queries import repeated_substrings
 from riskloom.llm.repeats import _repeated_spans, remove_repeats
@@ -84,5 +85,22 @@ def test_copies_of_a_crowded_excerpt_get_its_spans_already_merged(spark):
     assert 200 <= split == whole
 
 
+def test_near_copies_are_not_cut_into_a_piece_for_every_few_windows(spark, monkeypatch):
+    """Made-up texts: one random passage, with a different number put into each copy."""
+    passage = "".join(random.Random(2).choices("abcdefgh", k=600))
+    rows = [(n, f"{passage[:n]}<{n}>{passage[n:]}") for n in range(600)]
+    cut, materialize = [], operator.materialize
+
+    def recording(table):
+        stored = materialize(table)
+        if "owner_id" in stored.columns:
+            cut.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(operator, "materialize", recording)
+    assert found(spark, rows, max_shard_bytes=20_000) == bag(brute_force(rows, 200))
+    assert len(cut) > 1 and sum(cut[1:]) < 2 * cut[0], cut
+
+
 def test_no_documents(spark):
     assert not found(spark, [])
