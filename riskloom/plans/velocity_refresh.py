@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.features.timeline import PAYMENT_COLUMNS, distinct_payments
 from riskloom.features.velocity import WINDOW_FEATURES, WINDOW_HOURS, WINDOW_SCHEMA, add_velocity_features
 from riskloom.functions.clock import date_of
-from riskloom.operators.skew import prefilter
+from riskloom.operators.skew import KeySample, prefilter
 from riskloom.session import checkpoint
 from riskloom.sources.sinks import distinct_values, finish_upsert, read_partitions, read_table, upsert
 from riskloom.sources.tables import TRANSACTIONS
@@ -41,7 +41,11 @@ def merge_load(load: DataFrame, output: str, load_id: str) -> DataFrame:
     dates = sorted({date + shift for date in distinct_values(load, "tx_date") for shift in reach})
     nearby = read_partitions(spark, path, VELOCITY_SCHEMA, "tx_date", dates)
 
-    new = distinct_payments(load, *PAYMENT_COLUMNS, "tx_date").join(nearby, "transaction_id", "left_anti")
+    # Copies and stored payments are both dropped by id, in tasks that are sized for the rows of both tables.
+    key = "transaction_id"
+    ids = KeySample.of(load.select(key).union(nearby.select(key)))
+    unseen = ids.spread(load, key).join(ids.spread(nearby, key), key, "left_anti")
+    new = distinct_payments(unseen, *PAYMENT_COLUMNS, "tx_date")
     new = checkpoint(new.withColumn("inserted_by", F.lit(load_id)))
     context = prefilter(nearby, new, "customer_id").select(*new.columns, F.col(_WIDEST_COUNT).alias("stored_count"))
     # Rows at the early edge miss part of their window here, so their count can't have grown.

@@ -10,6 +10,8 @@ from riskloom.features.wide import add_features
 from riskloom.monitoring import serving_skew
 from riskloom.operators import skew
 from riskloom.operators.windows import SplitWindow
+from riskloom.periods import TRAINING_END
+from riskloom.plans import feature_tables, velocity_refresh
 from riskloom.session import checkpoint, session_setting
 from riskloom.streaming.arrival_windows import windows_at_arrival
 
@@ -72,3 +74,13 @@ def test_lookups_get_as_many_tasks_as_requests_and_history_need(spark, small_tas
     requests = history.withColumn("request_id", F.col("transaction_id").cast("long"))
     sizes = task_sizes(features_as_known(requests, history))
     assert sum(sizes) == 1200 and max(sizes) < 100
+
+
+def test_a_load_is_checked_against_the_stored_ids_in_small_tasks(spark, small_tasks, output, monkeypatch):
+    new = []
+    monkeypatch.setattr(velocity_refresh, "checkpoint", lambda rows: new.append(checkpoint(rows)) or new[-1])
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        for load_id, count in (("first", 1200), ("second", 2400)):
+            assert velocity_refresh.merge_load(payments(spark, count), output, load_id).count() == count
+            sizes = task_sizes(new[-1])
+            assert sum(sizes) == 1200 and max(sizes) < 140
