@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.features import wide
 from riskloom.features.point_in_time import history_features
 from riskloom.features.store import features_as_known
 from riskloom.features.velocity import add_velocity_features
@@ -84,3 +85,13 @@ def test_a_load_is_checked_against_the_stored_ids_in_small_tasks(spark, small_ta
             assert velocity_refresh.merge_load(payments(spark, count), output, load_id).count() == count
             sizes = task_sizes(new[-1])
             assert sum(sizes) == 1200 and max(sizes) < 140
+
+
+def test_many_merchants_are_joined_in_small_tasks(spark, small_tasks, monkeypatch):
+    joined = []
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(wide, "per_key", lambda rows, *rest: joined.append(rows) or skew.per_key(rows, *rest))
+    merchant = F.when(F.col("amount") < 600, "market").otherwise(F.col("merchant_id"))
+    features = add_features(payments(spark, 2400).withColumn("merchant_id", merchant))
+    assert dict(features.groupBy("merchant_tx_count").count().collect()) == {600: 600, 3: 1800}
+    assert len(task_sizes(joined[0])) >= 24
