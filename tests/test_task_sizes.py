@@ -95,3 +95,10 @@ def test_many_merchants_are_joined_in_small_tasks(spark, small_tasks, monkeypatc
     features = add_features(payments(spark, 2400).withColumn("merchant_id", merchant))
     assert dict(features.groupBy("merchant_tx_count").count().collect()) == {600: 600, 3: 1800}
     assert len(task_sizes(joined[0])) >= 24
+
+
+def test_the_training_set_is_written_by_its_small_window_tasks(spark, small_tasks, output):
+    payments(spark, 2400).write.parquet(f"{output}/payments")
+    stored = feature_tables.write_training_set(spark, f"{output}/payments", output, TRAINING_END)
+    sizes = [size for _, size in stored.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 2400 and max(sizes) < 200
