@@ -77,6 +77,14 @@ def test_lookups_get_as_many_tasks_as_requests_and_history_need(spark, small_tas
     assert sum(sizes) == 1200 and max(sizes) < 100
 
 
+def test_a_merchant_of_a_few_slices_does_not_come_on_top_of_a_full_task(spark, small_tasks):
+    merchant = F.when(F.col("amount") < 160, "market").otherwise(F.col("merchant_id"))
+    history = payments(spark, 1200).withColumn("merchant_id", merchant)
+    requests = history.withColumn("request_id", F.col("transaction_id").cast("long"))
+    sizes = task_sizes(features_as_known(requests, history))
+    assert sum(sizes) == 1200 and max(sizes) < 100
+
+
 def test_a_load_is_checked_against_the_stored_ids_in_small_tasks(spark, small_tasks, output, monkeypatch):
     new = []
     monkeypatch.setattr(velocity_refresh, "checkpoint", lambda rows: new.append(checkpoint(rows)) or new[-1])
